@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from flightlens.operators import profiling as pf
 from flightlens.operators import quality as qa
 from flightlens.operators.relational import sample_rows
+from flightlens.plans import deliveries as dl
 from flightlens.plans import features as ft
 from flightlens.plans import reports as rp
+from flightlens.plans import segments as sgm
 from flightlens.plans import warehouse as wh
 from flightlens.plans.pipeline import AirlineTables
 
@@ -273,3 +275,71 @@ def connection_share_by_station(spark: SparkSession, data_dir: str) -> DataFrame
 
 def customer_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.customer_revenue_share(_tables(spark, data_dir).customer_travel_features)
+
+
+# ---------------------------------------------------------------- deliveries
+
+def customer_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of accepted customer delivery files, after the birth-day fix."""
+    rows = dl.load_customer_deliveries(_tables(spark, data_dir).feed_lines).rows
+    return rows.select("file_name", "line_no", *dl.CUSTOMER_FIELDS)
+
+
+def booking_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of accepted booking delivery files, with leg and segment ids."""
+    rows = dl.load_booking_deliveries(_tables(spark, data_dir).feed_lines).rows
+    return rows.select("file_name", "line_no", *wh.BOOKING_COLUMNS, "flight_leg_id", "psj_id")
+
+
+def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dl.feed_file_audit(_tables(spark, data_dir).feed_lines)
+
+
+def customer_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return dl.customer_delivery_diff(t.traveler, dl.load_customer_deliveries(t.feed_lines).rows)
+
+
+def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return dl.customer_upsert(t.traveler, dl.load_customer_deliveries(t.feed_lines).rows)
+
+
+def merge_booking_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return dl.merge_booking_versions(t.fact_booking, dl.load_booking_deliveries(t.feed_lines).rows)
+
+
+# --------------------------------------------------------------- segmentation
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sgm.assemble_features(_tables(spark, data_dir).customer_features_treated)
+
+
+def kmeans_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sgm.kmeans_customer_segments(_tables(spark, data_dir).customer_features_treated).labelled
+
+
+def kmeans_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sgm.kmeans_segment_profile(_tables(spark, data_dir).customer_features_treated)
+
+
+def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sgm.kmeans_k_sweep(_tables(spark, data_dir).customer_features_treated)
+
+
+def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sgm.pca_project(_tables(spark, data_dir).customer_features_treated)
+
+
+def pca_kmeans_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    treated = _tables(spark, data_dir).customer_features_treated
+    return sgm.pca_kmeans_customer_segments(treated).labelled
+
+
+def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sgm.assign_fixed_segments(_tables(spark, data_dir).customer_features_treated)
+
+
+def segment_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sgm.segment_tier_crosstab(_tables(spark, data_dir).customer_features_treated)
