@@ -21,6 +21,8 @@ from flightlens.plans import reports as rp
 from flightlens.plans import segments as sgm
 from flightlens.plans import warehouse as wh
 from flightlens.plans.pipeline import AirlineTables
+from flightlens.sources.tables import table_path
+from flightlens.streaming import airline as st
 
 
 def _tables(spark: SparkSession, data_dir: str) -> AirlineTables:
@@ -343,3 +345,26 @@ def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return sgm.segment_tier_crosstab(_tables(spark, data_dir).customer_features_treated)
+
+
+# ------------------------------------------------------------------ streaming
+
+def leg_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leg counts per station and day from the leg snapshots read as a stream."""
+    return st.leg_delay_stream(spark, table_path(data_dir, "flight_leg_snapshot"))
+
+
+def checkin_source_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-ins per departure date and channel from check-ins read as a stream."""
+    return st.checkin_source_stream(spark, table_path(data_dir, "checkin"))
+
+
+def booking_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest booking version per segment from delivered lines read as a stream."""
+    latest, _dropped = st.booking_stream_latest(spark, table_path(data_dir, "feed_lines"))
+    return latest
+
+
+def feed_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival report per feed and day from delivered lines read as a stream."""
+    return st.feed_arrival_monitor(spark, table_path(data_dir, "feed_lines"))

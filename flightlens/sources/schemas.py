@@ -7,25 +7,42 @@ headerless CSV, so each schema lists its columns in file order.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
     FloatType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
-    TimestampType,
+    TimestampNTZType,
 )
 
 
-def _schema(spec: str) -> StructType:
-    types = {"string": StringType(), "long": LongType(), "float": FloatType(),
-             "timestamp": TimestampType()}
+_TYPES = {"string": StringType(), "long": LongType(), "bigint": LongType(), "int": IntegerType(),
+          "float": FloatType(), "double": DoubleType(), "timestamp_ntz": TimestampNTZType()}
+
+
+def schema_of(spec: str) -> StructType:
+    """A schema from ``"name type, ..."`` text, without needing a session.
+
+    Types are the simple names above, or ``array<type>`` of one of them.
+    """
     fields = []
     for item in spec.split(","):
         name, kind = item.split()
-        fields.append(StructField(name, types[kind], True))
+        if kind.startswith("array<"):
+            dtype = ArrayType(_TYPES[kind[6:-1]], True)
+        else:
+            dtype = _TYPES[kind]
+        fields.append(StructField(name, dtype, True))
     return StructType(fields)
 
 
+def _schema(spec: str) -> StructType:
+    return schema_of(spec)
+
+
 # Customer feed: one row per customer record.
 CUSTOMER = _schema(
     "cust_id string, birth_mm long, birth_dd long, birth_yyyy long, gender_cd string, "
@@ -75,7 +92,7 @@ GEO = _schema(
 # Raw lines of later feed deliveries.
 FEED_LINES = _schema(
     "line_id long, feed string, file_name string, line_no long, line string, "
-    "arrived_at timestamp")
+    "arrived_at timestamp_ntz")
 
 # Table name of each feed as stored in a data folder, with its schema.
 FEEDS: dict[str, StructType] = {

@@ -1,0 +1,61 @@
+"""Per-segment version state for the streaming latest-booking job.
+
+This module holds the only Python code that runs on executors: the function
+that folds newly delivered versions of one booked segment into the versions
+already seen. It depends only on pandas, and it is shipped to the Python
+workers by value, so executors need nothing of this library installed.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+VERSION_FIELDS = ["file_name", "line_no", "line_id", "bk_active_tm", "bk_inactive_tm", "action_cd",
+                   "cabin"]
+
+
+def _version_rank(v: dict) -> tuple:
+    # Greatest inactive time (null lowest), then greatest active time, then smallest line id.
+    return (v["bk_inactive_tm"] is not None, v["bk_inactive_tm"] or "",
+            v["bk_active_tm"] is not None, v["bk_active_tm"] or "", -v["line_id"])
+
+
+def merge_versions(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold new delivered versions of one segment into its stored versions.
+
+    Versions are kept per (file, line number) with the smallest line id, so
+    re-sent lines count once; the segment's current best version and its
+    version count are emitted.
+    """
+    (psj_id,) = key
+    versions: dict[tuple, dict] = {}
+    ident = {}
+    if state.exists:
+        stored = state.get
+        ident = {"pnr": stored[0], "pnr_creation_dt": stored[1], "cust_id": stored[2]}
+        for values in zip(*[list(stored[3 + i]) for i in range(len(VERSION_FIELDS))]):
+            v = dict(zip(VERSION_FIELDS, values))
+            versions[(v["file_name"], v["line_no"])] = v
+    for pdf in batches:
+        for rec in pdf.to_dict("records"):
+            ident = ident or {k: rec[k] for k in ("pnr", "pnr_creation_dt", "cust_id")}
+            v = {f: rec[f] for f in VERSION_FIELDS}
+            v = {k: (None if isinstance(x, float) and pd.isna(x) else x) for k, x in v.items()}
+            slot = (v["file_name"], v["line_no"])
+            if slot not in versions or v["line_id"] < versions[slot]["line_id"]:
+                versions[slot] = v
+    ordered = list(versions.values())
+    state.update((ident["pnr"], ident["pnr_creation_dt"], ident["cust_id"],
+                  *[[v[f] for v in ordered] for f in VERSION_FIELDS]))
+    best = max(ordered, key=_version_rank)
+    yield pd.DataFrame([{
+        "psj_id": psj_id, **ident, "bk_active_tm": best["bk_active_tm"],
+        "bk_inactive_tm": best["bk_inactive_tm"], "action_cd": best["action_cd"],
+        "cabin": best["cabin"], "n_versions": len(ordered)}])
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
