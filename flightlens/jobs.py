@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from flightlens.operators import profiling as pf
 from flightlens.operators import quality as qa
 from flightlens.operators.relational import sample_rows
+from flightlens.plans import batch, roundtrip
 from flightlens.plans import deliveries as dl
 from flightlens.plans import features as ft
 from flightlens.plans import reports as rp
 from flightlens.plans import segments as sgm
 from flightlens.plans import warehouse as wh
 from flightlens.plans.pipeline import AirlineTables
+from flightlens.sources import schemas
+from flightlens.sources.sinks import fresh_dir
 from flightlens.sources.tables import table_path
 from flightlens.streaming import airline as st
 
@@ -368,3 +371,33 @@ def booking_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival report per feed and day from delivered lines read as a stream."""
     return st.feed_arrival_monitor(spark, table_path(data_dir, "feed_lines"))
+
+
+# -------------------------------------------------------------------- graphs
+
+def companion_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped with everyone they share a reservation with, transitively."""
+    return rp.companion_groups(_tables(spark, data_dir).booking)
+
+
+# ------------------------------------------------------------------ batch run
+
+def feed_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven feeds written as headerless CSV and read back with their schemas."""
+    t = _tables(spark, data_dir)
+    tables = {name: getattr(t, name) for name in schemas.FEEDS}
+    return roundtrip.feed_csv_round_trip(spark, tables, schemas.FEEDS, fresh_dir(spark, "csv-round-trip"))
+
+
+def run_app_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch run into a new output folder; returns the output manifest."""
+    return batch.run_batch(spark, data_dir, fresh_dir(spark, "batch-runs"))
+
+
+def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch run into this data folder's standing output folder.
+
+    Outputs already written with the same code and inputs are reused; the
+    rest (after an interruption, or after inputs or code changed) are built.
+    """
+    return batch.run_batch(spark, data_dir, batch.standing_dir(spark, data_dir))

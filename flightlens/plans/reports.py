@@ -18,6 +18,7 @@ from flightlens.functions.columns import (
     is_late,
     parse_date,
 )
+from flightlens.operators.graph import component_sizes, connected_components
 from flightlens.operators.relational import global_rank
 from flightlens.plans.warehouse import SEGMENT_KEY
 from flightlens.settings import DEFAULTS, Settings
@@ -336,3 +337,15 @@ def leg_snapshot_conflicts(legs: DataFrame) -> DataFrame:
         (F.col("_nd") + F.when(F.col("_has_null"), 1).otherwise(0)).alias("n_delay_values"),
         "min_delay", "max_delay")
 
+
+
+def companion_groups(bookings: DataFrame) -> DataFrame:
+    """Customers linked by shared reservations, grouped into connected groups.
+
+    ``group_id`` is the least customer id of the group and ``group_size`` its
+    number of customers; a customer who shares no reservation is alone.
+    """
+    comps = connected_components(bookings, "cust_id", ["pnr", "pnr_creation_dt"])
+    sized = component_sizes(comps, "cust_id")
+    return sized.select("cust_id", F.col("component").alias("group_id"),
+                        F.col("_size").alias("group_size"))
