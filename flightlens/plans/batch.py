@@ -20,6 +20,7 @@ import hashlib
 import inspect
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,39 +156,69 @@ class StopRun(Exception):
     """Raised to stop a run after a number of steps (used to rehearse restarts)."""
 
 
+def _waves(steps: list[Step]) -> list[list[Step]]:
+    """Steps grouped so that every step's inputs come from earlier groups."""
+    done = set(FEED_TABLES)
+    left = list(steps)
+    waves = []
+    while left:
+        ready = [s for s in left if all(i in done for i in s.inputs)]
+        if not ready:
+            raise ValueError(f"unresolvable inputs: {[s.name for s in left]}")
+        waves.append(ready)
+        done.update(s.name for s in ready)
+        left = [s for s in left if s not in ready]
+    return waves
+
+
 def run_batch(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings = DEFAULTS,
-              steps: list[Step] | None = None, stop_after: int | None = None) -> DataFrame:
+              steps: list[Step] | None = None, stop_after: int | None = None,
+              parallelism: int = 4) -> DataFrame:
     """Build every output of the batch run into ``out_dir``; return a manifest.
 
     The manifest has one row per output: ``table_name``, ``fingerprint``,
-    ``path``, ``status`` (``computed`` or ``reused``) and ``rows``. With
-    ``stop_after`` the run stops (raising ``StopRun``) after that many steps
+    ``path``, ``status`` (``computed`` or ``reused``) and ``rows``. Steps
+    whose inputs are ready run as concurrent Spark jobs (up to
+    ``parallelism`` at a time), wave after wave in dependency order. With
+    ``stop_after`` the run stops (raising ``StopRun``) once that many steps
     have been computed, as an interrupted run would.
     """
     steps = steps or STEPS
     run_id = uuid.uuid4().hex[:12]
     prints: dict[str, str] = {t: _files_fingerprint(spark, table_path(data_dir, t)) for t in FEED_TABLES}
     paths: dict[str, str] = {t: table_path(data_dir, t) for t in FEED_TABLES}
-    outputs: list[Output] = []
+    outputs: dict[str, Output] = {}
     computed = 0
-    for step in steps:
-        digest = hashlib.sha256("|".join([step.name, _code_fingerprint(step), settings.__repr__(),
+
+    def plan(step: Step) -> tuple[Step, str, str | None]:
+        digest = hashlib.sha256("|".join([step.name, _code_fingerprint(step), repr(settings),
                                           *[prints[i] for i in step.inputs]]).encode()).hexdigest()[:24]
-        existing = _completed(spark, f"{out_dir}/{step.name}/{digest}-*")
-        if existing:
-            outputs.append(Output(step.name, digest, existing, "reused"))
-        else:
-            if stop_after is not None and computed >= stop_after:
-                raise StopRun(f"stopped before {step.name}")
-            inputs = [spark.read.parquet(paths[i]) for i in step.inputs]
-            target = f"{out_dir}/{step.name}/{digest}-{run_id}"
-            step.build(*inputs, settings=settings).write.mode("error").parquet(target)
-            existing = target
-            computed += 1
-            outputs.append(Output(step.name, digest, target, "computed"))
-        prints[step.name] = digest
-        paths[step.name] = existing
-    rows = [(o.name, o.fingerprint, o.path, o.status, spark.read.parquet(o.path).count()) for o in outputs]
+        return step, digest, _completed(spark, f"{out_dir}/{step.name}/{digest}-*")
+
+    def build(step: Step, digest: str) -> str:
+        inputs = [spark.read.parquet(paths[i]) for i in step.inputs]
+        target = f"{out_dir}/{step.name}/{digest}-{run_id}"
+        step.build(*inputs, settings=settings).write.mode("error").parquet(target)
+        return target
+
+    for wave in _waves(steps):
+        planned = [plan(step) for step in wave]
+        todo = [(step, digest) for step, digest, existing in planned if not existing]
+        stopping = stop_after is not None and computed + len(todo) > stop_after
+        if stopping:
+            todo = todo[:stop_after - computed]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            built = dict(zip([s.name for s, _ in todo], pool.map(lambda sd: build(*sd), todo)))
+        computed += len(built)
+        if stopping:
+            raise StopRun(f"stopped after {computed} computed steps")
+        for step, digest, existing in planned:
+            status = "reused" if existing else "computed"
+            outputs[step.name] = Output(step.name, digest, existing or built[step.name], status)
+            prints[step.name] = digest
+            paths[step.name] = outputs[step.name].path
+    ordered = [outputs[s.name] for s in steps]
+    rows = [(o.name, o.fingerprint, o.path, o.status, spark.read.parquet(o.path).count()) for o in ordered]
     return spark.createDataFrame(
         rows, "table_name string, fingerprint string, path string, status string, rows bigint")
 

@@ -10,6 +10,8 @@ themselves.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -64,8 +66,11 @@ def round_trip_table(spark: SparkSession, name: str, table: DataFrame, schema: S
 def feed_csv_round_trip(spark: SparkSession, tables: dict[str, DataFrame],
                         schemas: dict[str, StructType], out_dir: str) -> DataFrame:
     """Round trip of every feed through CSV files under ``out_dir``."""
-    parts = [round_trip_table(spark, name, tables[name], schemas[name], f"{out_dir}/{name}")
-             for name in schemas]
+    # The tables are written and read back by concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(schemas)) as pool:
+        parts = list(pool.map(
+            lambda name: round_trip_table(spark, name, tables[name], schemas[name], f"{out_dir}/{name}"),
+            list(schemas)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
