@@ -7,6 +7,7 @@ shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,19 @@ def write_table(df: DataFrame, path: str, format: str = "parquet", mode: str = "
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: a machine-local folder would not
-    survive the loss of an executor, so there is no silent fallback.
+    On a cluster the setting is required: a machine-local folder would not
+    survive the loss of an executor, so a missing setting raises. In local
+    mode every executor is a thread of this one process, so when the setting
+    is missing a new folder on this machine is created and recorded in the
+    session.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="flightlens-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
