@@ -6,7 +6,7 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.settings import DEFAULTS
@@ -90,3 +90,34 @@ def is_late(delay_minutes: ColumnOrName) -> Column:
 
 def in_range(c: ColumnOrName, low: int, high: int) -> Column:
     return _col(c).between(low, high)
+
+
+def route_distance(df: DataFrame, origin: tuple[str, str] = ("latitude", "longitude"),
+                   dest: tuple[str, str] = ("latitude_dest", "longitude_dest"),
+                   long_haul: float = DEFAULTS.long_haul_miles, distance: str = "orig_dest_dist",
+                   haul: str = "haul_type") -> DataFrame:
+    """Add the great-circle distance between two coordinate pairs and its haul class."""
+    miles = great_circle_miles(origin[0], origin[1], dest[0], dest[1])
+    return df.withColumn(distance, miles).withColumn(haul, haul_type(distance, long_haul))
+
+
+def lookback_flags(df: DataFrame, date: ColumnOrName, periods: dict[str, tuple[str, int]],
+                   as_of: str = DEFAULTS.as_of) -> DataFrame:
+    """Add one boolean column per look-back period.
+
+    ``periods`` maps a column name to ``("days", n)`` or ``("months", n)``
+    (the row's date moved forward lies after the as-of date) or
+    ``("months_before", n)`` (the date lies after the as-of date moved back).
+    Look-backs have no upper bound, so later dates are flagged too.
+    """
+    flags = {}
+    for name, (unit, n) in periods.items():
+        if unit == "days":
+            flags[name] = within_days(date, n, as_of)
+        elif unit == "months":
+            flags[name] = within_months(date, n, as_of)
+        elif unit == "months_before":
+            flags[name] = after_months_before_as_of(date, n, as_of)
+        else:
+            raise ValueError(f"unknown period unit {unit!r}")
+    return df.withColumns(flags)

@@ -96,17 +96,40 @@ def value_histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counts.withColumn("share", F.try_divide(F.col("n_rows").cast("double"), _rows(df)))
 
 
-def frequency_ranking(df: DataFrame, col: str) -> DataFrame:
-    """Values of ``col`` by falling count: rows, share and a gap-free rank.
-
-    Equal counts rank by value in code-point order with null first. The rank
-    is computed over the distinct values with a range-partitioned sort.
+def frequency_ranking(df: DataFrame, col: str | Sequence[str], top: int | None = None,
+                      dropna: bool = False) -> DataFrame:
+    """Values of one column, or of each of several, by falling count.
+
+    For one column: the value, ``n_rows``, ``share`` of all rows and a
+    gap-free ``rank`` (equal counts rank by value in code-point order, null
+    first). For several columns the rows are stacked with ``column_name`` and
+    the value as text. ``top`` keeps the first ranks; ``dropna`` leaves out
+    the null value. Ranks come from a range-partitioned sort of the distinct
+    values, never a single-partition window.
     """
+    if not isinstance(col, str):
+        long = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
+            for c in col])).alias("_kv")).select("_kv.*")
+        counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+        if dropna:
+            counts = counts.filter(F.col("value").isNotNull())
+        ranked = global_rank(counts, [F.col("column_name"), F.col("n_rows").desc(),
+                                      F.col("value").asc_nulls_first()], "_order")
+        first = ranked.groupBy("column_name").agg(F.min("_order").alias("_first"))
+        out = ranked.join(first, "column_name").select(
+            "column_name", "value", "n_rows",
+            F.try_divide(F.col("n_rows").cast("double"), _rows(df)).alias("share"),
+            (F.col("_order") - F.col("_first") + 1).cast("int").alias("rank"))
+        return out.filter(F.col("rank") <= top) if top else out
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
+    if dropna:
+        counts = counts.filter(F.col(col).isNotNull())
     ranked = global_rank(counts, [F.col("n_rows").desc(), F.col(col).asc_nulls_first()], "rank")
-    return ranked.select(col, "n_rows",
-                         F.try_divide(F.col("n_rows").cast("double"), _rows(df)).alias("share"),
-                         F.col("rank").cast("int").alias("rank"))
+    out = ranked.select(col, "n_rows",
+                        F.try_divide(F.col("n_rows").cast("double"), _rows(df)).alias("share"),
+                        F.col("rank").cast("int").alias("rank"))
+    return out.filter(F.col("rank") <= top) if top else out
 
 
 def binned_histogram(df: DataFrame, widths: dict[str, float]) -> DataFrame:

@@ -130,3 +130,13 @@ def table_diff(old: DataFrame, new: DataFrame, keys: Sequence[str],
         .otherwise(F.concat_ws(",", *differs))
     return (both.select(*keys, change.alias("change"), cols.alias("changed_columns"))
             .filter((F.col("change") != "changed") | (F.col("changed_columns") != "")))
+
+
+def check_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Violations per named rule; a rule without a rate threshold fails on any."""
+    return quality_report(df, rules)
+
+
+def check_rule_rates(df: DataFrame, rules: Sequence[Rule], fail_at: float) -> DataFrame:
+    """Violation rates per rule; a rule fails when its rate reaches ``fail_at``."""
+    return quality_report(df, [Rule(r.name, r.predicate, fail_at) for r in rules])

@@ -52,6 +52,21 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     return joined.select(*[F.col(f"_fact.`{c}`") for c in fact.columns], *attrs)
 
 
+def role_lookup(fact: DataFrame, dim: DataFrame, dim_key: str,
+                roles: Sequence[tuple[str, str]]) -> DataFrame:
+    """Join one dimension in several roles.
+
+    ``roles`` lists ``(fact_key, suffix)`` pairs; each role attaches the
+    dimension's attributes (all columns but ``dim_key``) with ``suffix``
+    appended (use ``""`` for plain names).
+    """
+    out = fact
+    for fact_key, suffix in roles:
+        out = lookup(out, dim, fact_key, dim_key,
+                     rename={c: f"{c}{suffix}" for c in dim.columns if c != dim_key})
+    return out
+
+
 def dedup_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  latest: bool = True) -> DataFrame:
     """One whole row per key: the greatest (or least) by ``order``.

@@ -118,6 +118,12 @@ def station_locations(legs: DataFrame, geo: DataFrame) -> DataFrame:
     return stations.join(places, "station_cd", "left")
 
 
+def locate_stations(geo: DataFrame, codes) -> DataFrame:
+    """City and country of the given station codes (codes without a row are absent)."""
+    return (geo.filter(F.col("location_id").isin(list(codes)))
+            .select(F.col("location_id").alias("station_cd"), "city_desc", "country_desc"))
+
+
 def route_distances(legs: DataFrame, geo: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Distance and haul class of every route in the leg snapshot, with legs."""
     routes = (legs.filter(F.col("sch_leg_orig_cd").isNotNull() & F.col("sch_leg_dest_cd").isNotNull())
