@@ -401,3 +401,17 @@ def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     rest (after an interruption, or after inputs or code changed) are built.
     """
     return batch.run_batch(spark, data_dir, batch.standing_dir(spark, data_dir))
+
+
+# -------------------------------------------------------------- more reports
+
+def cabin_mix_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.cabin_mix_by_route(_tables(spark, data_dir).fact_booking)
+
+
+def enrollment_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.enrollment_cohorts(_tables(spark, data_dir).customer_features_treated)
+
+
+def monthly_route_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.monthly_route_revenue(_tables(spark, data_dir).segment_master)

@@ -532,3 +532,20 @@ SELECT column_name, count(*) AS rows, count(coalesce(v, CAST(x AS VARCHAR))) AS
        coalesce(max(v), CAST(max(x) AS VARCHAR)) AS max_value,
        avg(x)::DOUBLE AS mean, stddev_samp(x)::DOUBLE AS stddev
 FROM long GROUP BY column_name"""
+
+CABIN_MIX_BY_ROUTE_SQL = _with(_SEGMENT_MASTER_CTE + """,
+counts AS (SELECT sch_leg_orig_cd, sch_leg_dest_cd, cabin, count(*) AS n_segments
+           FROM latest WHERE psj_id IS NOT NULL GROUP BY 1, 2, 3)""", """
+SELECT *, n_segments::DOUBLE / sum(n_segments) OVER (PARTITION BY sch_leg_orig_cd, sch_leg_dest_cd) AS share
+FROM counts""")
+
+ENROLLMENT_COHORTS_SQL = _with(_TREATED_CTE, """
+SELECT CAST(year(DATE '2014-07-31' - cmcnt_days_enroll_now) AS INTEGER) AS enroll_year, count(*) AS n_rows,
+       count(*) FILTER (WHERE cmcnt_seg_tvl_p1y > 0) AS n_flown_p1y,
+       avg(cmsum_rev_tvl_p1y) AS avg_rev_tvl_p1y
+FROM treated GROUP BY 1""")
+
+MONTHLY_ROUTE_REVENUE_SQL = _with(_SEGMENT_MASTER_CTE, """
+SELECT sch_leg_orig_cd, sch_leg_dest_cd, strftime(flt_leg_dprt_ts, '%Y-%m') AS month, count(*) AS n_segments,
+       sum(rev_amt::DOUBLE) AS revenue
+FROM segment_master WHERE travel_flag GROUP BY 1, 2, 3""")

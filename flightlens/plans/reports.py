@@ -21,6 +21,7 @@ from flightlens.functions.columns import (
 from flightlens.operators.graph import component_sizes, connected_components
 from flightlens.operators.relational import global_rank
 from flightlens.plans.warehouse import SEGMENT_KEY
+from flightlens.plans.warehouse import latest_versions as wh_latest_versions
 from flightlens.settings import DEFAULTS, Settings
 
 
@@ -355,3 +356,39 @@ def companion_groups(bookings: DataFrame) -> DataFrame:
     sized = component_sizes(comps, "cust_id")
     return sized.select("cust_id", F.col("component").alias("group_id"),
                         F.col("_size").alias("group_size"))
+
+
+def cabin_mix_by_route(bookings: DataFrame) -> DataFrame:
+    """Latest-version booked segments per route and cabin, with the cabin's share.
+
+    ``bookings`` is the booking fact; each segment counts once, in the cabin
+    of its latest version (null cabin is its own value). The share divides by
+    the route's segments, summed over the small per-route cabin rows.
+    """
+    latest = wh_latest_versions(bookings).filter(F.col("psj_id").isNotNull())
+    counts = latest.groupBy("sch_leg_orig_cd", "sch_leg_dest_cd", "cabin").agg(
+        F.count(F.lit(1)).alias("n_segments"))
+    route = Window.partitionBy("sch_leg_orig_cd", "sch_leg_dest_cd")
+    return counts.withColumn("share", F.col("n_segments") / F.sum("n_segments").over(route))
+
+
+def enrollment_cohorts(treated: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per enrolment year: profiles, those who flew in the past year, mean revenue.
+
+    The enrolment year is recovered from the days enrolled at the as-of
+    date; non-members and unknown dates form the null cohort.
+    """
+    year = F.year(F.date_sub(as_of_date(settings.as_of), F.col("cmcnt_days_enroll_now")))
+    return treated.groupBy(year.alias("enroll_year")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("cmcnt_seg_tvl_p1y") > 0).alias("n_flown_p1y"),
+        F.avg("cmsum_rev_tvl_p1y").alias("avg_rev_tvl_p1y"))
+
+
+def monthly_route_revenue(segments: DataFrame) -> DataFrame:
+    """Flown segments and ticket revenue per route and departure month."""
+    month = F.date_format("flt_leg_dprt_ts", "yyyy-MM")
+    return (segments.filter(F.col("travel_flag"))
+            .groupBy("sch_leg_orig_cd", "sch_leg_dest_cd", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_segments"),
+                 F.sum(F.col("rev_amt").cast("double")).alias("revenue")))
