@@ -30,7 +30,6 @@ from flightlens.operators.relational import (
     attach_global_stats,
     avg_where,
     count_where,
-    first_last_by,
     join_by_key,
     last_n_sum,
     mean_of_rates,
@@ -236,8 +235,3 @@ def customer_features_treated(joined: DataFrame) -> DataFrame:
 
 MODEL_FEATURES = ["cmcnt_seg_tvl_p1y", "cmcnt_lh_seg_tvl_p1y", "cmsum_rev_tvl_p1y", "cmint_age_now"]
 
-__all__ = [
-    "customer_profile_features", "flown_segments", "trip_summary", "customer_travel_features",
-    "pnr_features", "station_features", "customer_features_joined", "encode_indicators", "impute",
-    "customer_features_treated", "first_last_by",
-]

@@ -223,11 +223,18 @@ def no_show_rate_by_station(segments: DataFrame, settings: Settings = DEFAULTS)
 
 
 def checkin_channel_by_tier(segments: DataFrame, members: DataFrame) -> DataFrame:
-    """Flown segments per tier and check-in channel."""
-    flown = segments.filter(F.col("travel_flag")).select("cust_id", "ckin_source")
+    """Flown segments per tier and check-in channel.
+
+    Every member row of a customer counts the customer's segments once more,
+    and non-members fall in the null tier. Segments are counted per customer
+    and channel before the join, so the join sees one row per pair instead of
+    one per segment, and a customer holding many segments is not a hot key.
+    """
+    per_customer = (segments.filter(F.col("travel_flag"))
+                    .groupBy("cust_id", "ckin_source").agg(F.count(F.lit(1)).alias("_n")))
     tiers = members.select("cust_id", "curr_lvl")
-    return (flown.join(tiers, "cust_id", "left")
-            .groupBy("curr_lvl", "ckin_source").agg(F.count(F.lit(1)).alias("n_segments")))
+    return (per_customer.join(tiers, "cust_id", "left")
+            .groupBy("curr_lvl", "ckin_source").agg(F.sum("_n").alias("n_segments")))
 
 
 def connection_share_by_station(segments: DataFrame) -> DataFrame:
