@@ -21,7 +21,7 @@ from flightlens.plans import features as ft
 from flightlens.plans import reports as rp
 from flightlens.plans import segments as sgm
 from flightlens.plans import warehouse as wh
-from flightlens.plans.pipeline import AirlineTables
+from flightlens.plans.airline_tables import AirlineTables
 from flightlens.sources import schemas
 from flightlens.sources.sinks import fresh_dir
 from flightlens.sources.tables import table_path

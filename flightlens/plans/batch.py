@@ -7,9 +7,9 @@ the shared folder that survives the loss of executors.
 
 Every output is written under a fingerprint of the step's code and of its
 inputs (feed files with their sizes and modification times, or the
-fingerprints of upstream outputs). Running again over the same output folder
-reuses any output whose fingerprint already has a completed write and
-recomputes the rest: a run stopped half-way resumes where it stopped, and a
+fingerprints of upstream outputs), and recorded in a manifest once its write
+has completed. Running again over the same output folder reuses any output
+whose fingerprint is in the manifest and recomputes the rest: a run stopped half-way resumes where it stopped, and a
 changed feed or step recomputes exactly the outputs that depend on it.
 Nothing is deleted; an interrupted write is simply never used.
 """
@@ -23,7 +23,9 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import flightlens
 from flightlens.plans import features as ft
@@ -113,35 +115,41 @@ def _code_fingerprint(step: Step) -> str:
     return hashlib.sha256(f"{flightlens.__version__}|{fn.__qualname__}|{source}".encode()).hexdigest()
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files of a Parquet table: paths, sizes and modification times.
 
+    Computed by Spark from the scan's file metadata columns as one aggregate
+    row, so the file list never comes to the driver.
+    """
+    files = (spark.read.parquet(path)
+             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+             .distinct())
+    row = files.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64("file_path", "file_size", "file_modification_time")
+                          .cast("decimal(38,0)")).alias("h")).first()
+    return hashlib.sha256(f"{path}|{row['n']}|{row['h']}".encode()).hexdigest()
 
-def _files_fingerprint(spark: SparkSession, path: str) -> str:
-    """Names, sizes and modification times of the files under ``path``."""
-    fs, p = _hadoop_fs(spark, path)
-    entries = []
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
-
-
-def _completed(spark: SparkSession, pattern: str) -> str | None:
-    """A completed write (one with ``_SUCCESS``) among folders matching ``pattern``."""
-    fs, p = _hadoop_fs(spark, pattern)
-    found = fs.globStatus(p)
-    if found is None:
-        return None
-    for st in sorted(found, key=lambda s: s.getPath().toString()):
-        folder = st.getPath()
-        jvm = spark.sparkContext._jvm
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
-            return folder.toString()
-    return None
+
+MANIFEST_SCHEMA = "table_name string, fingerprint string, path string, run_id string"
+
+
+def _manifest(spark: SparkSession, out_dir: str) -> dict[tuple[str, str], str]:
+    """Completed outputs recorded under ``out_dir``: (table, fingerprint) to path.
+
+    A step records its entry only after its output is fully written, so an
+    interrupted write has no entry and is never reused.
+    """
+    try:
+        entries = (spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true")
+                   .parquet(f"{out_dir}/_manifest").collect())
+    except AnalysisException:
+        return {}
+    return {(e.table_name, e.fingerprint): e.path for e in sorted(entries, key=lambda e: e.path)}
+
+
+def _record(spark: SparkSession, out_dir: str, name: str, digest: str, path: str, run_id: str) -> None:
+    entry = spark.createDataFrame([(name, digest, path, run_id)], MANIFEST_SCHEMA)
+    entry.coalesce(1).write.mode("error").parquet(f"{out_dir}/_manifest/{name}-{digest}-{run_id}")
 
 
 @dataclass
@@ -190,15 +198,18 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, settings: Settin
     outputs: dict[str, Output] = {}
     computed = 0
 
+    done = _manifest(spark, out_dir)
+
     def plan(step: Step) -> tuple[Step, str, str | None]:
         digest = hashlib.sha256("|".join([step.name, _code_fingerprint(step), repr(settings),
                                           *[prints[i] for i in step.inputs]]).encode()).hexdigest()[:24]
-        return step, digest, _completed(spark, f"{out_dir}/{step.name}/{digest}-*")
+        return step, digest, done.get((step.name, digest))
 
     def build(step: Step, digest: str) -> str:
         inputs = [spark.read.parquet(paths[i]) for i in step.inputs]
         target = f"{out_dir}/{step.name}/{digest}-{run_id}"
         step.build(*inputs, settings=settings).write.mode("error").parquet(target)
+        _record(spark, out_dir, step.name, digest, target, run_id)
         return target
 
     for wave in _waves(steps):

@@ -1,6 +1,6 @@
 """Feature tables per customer, reservation and departure station.
 
-Column names are the feature contract used by the segmentation models and
+Column names are the feature names used by the segmentation models and
 the reports: ``cm`` customer, ``pnr`` reservation, ``depstn`` departure
 station; ``p1w``, ``p1m``, ``p1y`` the past week, month and year before the
 as-of date; ``l5s`` the last five flown segments.

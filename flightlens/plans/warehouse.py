@@ -176,7 +176,7 @@ def flight_master(legs: DataFrame, geo: DataFrame, settings: Settings = DEFAULTS
     ``legs`` is the flight-leg dimension and ``geo`` the geography dimension.
     Origin attributes keep their names; ``location_id`` is the destination
     code and destination attributes end in ``_dest``. The geography table is
-    a bounded reference list, so Spark broadcasts it by its size estimate;
+    a bounded list of stations, so Spark broadcasts it by its size estimate;
     nothing here forces a broadcast.
     """
     attrs = [c for c in geo.columns if c != "location_id"]

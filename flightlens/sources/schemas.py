@@ -82,7 +82,7 @@ FLIGHT_LEG = _schema(
     "sch_flt_minutes long, act_dprt_tm string, dprt_delay_ind long, dprt_delay_minutes long, "
     "act_arrv_tm string, arrv_delay_minutes long, seat_cnt long, pax_cnt long, child_cnt long")
 
-# Station geography reference.
+# Station geography: one row per station.
 GEO = _schema(
     "location_id string, location_desc string, location_type string, city_cd string, "
     "city_desc string, country_cd string, country_desc string, latitude float, "

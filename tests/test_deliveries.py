@@ -1,6 +1,6 @@
-"""Delivered feed lines against a line-by-line reference written with ``csv``.
+"""Delivered feed lines against a line-by-line parser written with ``csv``.
 
-The reference parses every stored line with Python's csv module and applies
+The parser below reads every stored line with Python's csv module and applies
 the loading rules in plain Python; the Spark jobs must agree with it on the
 bundled tables, including the folder of odd rows.
 """
@@ -16,7 +16,7 @@ import pytest
 
 from flightlens import jobs
 from flightlens.plans import deliveries as dl
-from flightlens.plans.pipeline import AirlineTables
+from flightlens.plans.airline_tables import AirlineTables
 from flightlens.plans.warehouse import BOOKING_COLUMNS
 from flightlens.sources import schemas
 from tests.conftest import data_root
@@ -51,7 +51,7 @@ def parse(feed: str, line: str):
     return False, values
 
 
-def reference_lines(data_dir: str, feed: str) -> pd.DataFrame:
+def python_parsed_lines(data_dir: str, feed: str) -> pd.DataFrame:
     raw = pd.read_parquet(f"{data_dir}/feed_lines.parquet")
     raw = raw[raw.feed == feed].sort_values("line_id")
     first = raw.drop_duplicates(["file_name", "line_no"], keep="first")
@@ -70,7 +70,7 @@ def folders():
 @pytest.mark.parametrize("folder", folders())
 def test_customer_feed_load(spark, folder):
     d = os.path.join(data_root(), folder)
-    ref = reference_lines(d, "customer")
+    ref = python_parsed_lines(d, "customer")
     per_file = ref.groupby("file_name").agg(
         malformed=("malformed", "sum"),
         bad_month=("birth_mm", lambda s: int(((s.notna()) & ~s.between(1, 12)).sum())))
@@ -94,7 +94,7 @@ def test_feed_file_audit(spark, folder):
     raw = pd.read_parquet(f"{d}/feed_lines.parquet")
     expected = {}
     for feed in ("customer", "booking"):
-        ref = reference_lines(d, feed)
+        ref = python_parsed_lines(d, feed)
         for name, grp in ref.groupby("file_name"):
             copies = int((raw.file_name == name).sum())
             expected[name] = (feed, len(grp), int(grp.malformed.sum()), copies - len(grp),
@@ -107,7 +107,7 @@ def test_feed_file_audit(spark, folder):
 @pytest.mark.parametrize("folder", folders())
 def test_booking_feed_load(spark, folder):
     d = os.path.join(data_root(), folder)
-    ref = reference_lines(d, "booking")
+    ref = python_parsed_lines(d, "booking")
     good = ref[~ref.malformed]
     stats = pd.DataFrame({
         "malformed": ref.groupby("file_name").malformed.sum(),

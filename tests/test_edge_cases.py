@@ -229,7 +229,7 @@ def test_binned_histogram(spark):
 
 @pytest.mark.parametrize("parts", [1, 7])
 def test_latest_version_independent_of_partitioning(spark, sf0001, parts):
-    from flightlens.plans.pipeline import AirlineTables
+    from flightlens.plans.airline_tables import AirlineTables
 
     t = AirlineTables.from_folder(spark, sf0001)
     base = wh.latest_versions(t.fact_booking)

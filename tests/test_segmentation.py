@@ -14,7 +14,7 @@ from flightlens import jobs
 from flightlens.operators import segmentation as sg
 from flightlens.plans import segments as sgm
 from flightlens.plans.features import MODEL_FEATURES
-from flightlens.plans.pipeline import AirlineTables
+from flightlens.plans.airline_tables import AirlineTables
 
 
 def lloyd(points: np.ndarray, k: int, rng: np.random.Generator, iters: int = 300) -> float:
