@@ -13,6 +13,7 @@ by a single task. Labels are checkpointed each round to cut lineage.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from flightlens.sources.sinks import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame, member: str, group: Sequence[str],
                          max_rounds: int = 100) -> DataFrame:
@@ -42,7 +45,7 @@ def connected_components(edges: DataFrame, member: str, group: Sequence[str],
     e = links.filter(has_group).distinct().checkpoint()
 
     labels = links.select("_m").distinct().withColumn("_label", F.col("_m")).checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         group_label = e.join(labels, "_m").groupBy(*gkeys).agg(F.min("_label").alias("_glabel"))
         member_label = (e.join(group_label, gkeys).groupBy("_m")
                         .agg(F.min("_glabel").alias("_new")))
@@ -54,6 +57,7 @@ def connected_components(edges: DataFrame, member: str, group: Sequence[str],
         step = step.checkpoint()
         changed = step.filter(F.col("_next") < F.col("_label")).limit(1).count()
         labels = step.select("_m", F.col("_next").alias("_label"))
+        log.info("connected components: round %d, labels %s", round_no, "changed" if changed else "stable")
         if changed == 0:
             break
     else:
