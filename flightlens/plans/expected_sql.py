@@ -549,3 +549,54 @@ MONTHLY_ROUTE_REVENUE_SQL = _with(_SEGMENT_MASTER_CTE, """
 SELECT sch_leg_orig_cd, sch_leg_dest_cd, strftime(flt_leg_dprt_ts, '%Y-%m') AS month, count(*) AS n_segments,
        sum(rev_amt::DOUBLE) AS revenue
 FROM segment_master WHERE travel_flag GROUP BY 1, 2, 3""")
+
+ASSEMBLE_FEATURES_SQL = _with(_TREATED_CTE, """
+SELECT cust_id,
+       CASE WHEN cmint_age_now IS NOT NULL
+            THEN [cmcnt_seg_tvl_p1y, cmcnt_lh_seg_tvl_p1y, cmsum_rev_tvl_p1y, cmint_age_now] END AS features
+FROM treated""")
+
+# Squared distances to the fixed centres (0, 0, 0, 45), (4, 1, 2500, 45), (15, 5, 12000, 45).
+_FIXED_DISTANCES = _TREATED_CTE + """,
+dist AS (
+  SELECT *,
+    pow(cmcnt_seg_tvl_p1y, 2) + pow(cmcnt_lh_seg_tvl_p1y, 2) + pow(cmsum_rev_tvl_p1y, 2)
+      + pow(cmint_age_now - 45, 2) AS d0,
+    pow(cmcnt_seg_tvl_p1y - 4, 2) + pow(cmcnt_lh_seg_tvl_p1y - 1, 2) + pow(cmsum_rev_tvl_p1y - 2500, 2)
+      + pow(cmint_age_now - 45, 2) AS d1,
+    pow(cmcnt_seg_tvl_p1y - 15, 2) + pow(cmcnt_lh_seg_tvl_p1y - 5, 2) + pow(cmsum_rev_tvl_p1y - 12000, 2)
+      + pow(cmint_age_now - 45, 2) AS d2
+  FROM treated),
+assigned AS (
+  SELECT *,
+    CASE WHEN d0 IS NULL THEN NULL WHEN d0 <= d1 AND d0 <= d2 THEN 0 WHEN d1 <= d2 THEN 1 ELSE 2 END
+      AS prediction,
+    sqrt(least(d0, d1, d2)) AS distance
+  FROM dist)"""
+
+ASSIGN_SEGMENTS_SQL = _with(_FIXED_DISTANCES, """
+SELECT cust_id, CAST(prediction AS INTEGER) AS prediction, distance FROM assigned""")
+
+SEGMENT_TIER_CROSSTAB_SQL = _with(_FIXED_DISTANCES, """
+SELECT cmstr_tier_now, CAST(prediction AS INTEGER) AS prediction, count(*) AS n_rows
+FROM assigned GROUP BY 1, 2""")
+
+LEG_DELAY_STREAM_SQL = """
+SELECT sch_leg_orig_cd, flt_leg_dprt_dt, count(*) AS n_legs,
+       count(*) FILTER (WHERE dprt_delay_minutes > 0) AS n_late,
+       count(*) FILTER (WHERE dprt_delay_minutes IS NULL) AS n_null_delay
+FROM flight_leg_snapshot GROUP BY 1, 2"""
+
+CHECKIN_SOURCE_STREAM_SQL = """
+SELECT flt_leg_dprt_dt, ckin_source, count(*) AS n_checkins FROM checkin GROUP BY 1, 2"""
+
+FEED_ARRIVAL_MONITOR_SQL = """
+WITH e AS (
+  SELECT *, min(line_id) OVER (PARTITION BY file_name, line_no) AS first_id,
+         min(arrived_at) OVER (PARTITION BY file_name) AS opened
+  FROM feed_lines)
+SELECT feed, CAST(arrived_at AS DATE) AS arrival_day, count(*) AS n_rows,
+       count(DISTINCT file_name) AS n_files,
+       count(*) FILTER (WHERE line_id <> first_id) AS n_resent,
+       count(*) FILTER (WHERE arrived_at > opened + INTERVAL 24 HOUR) AS n_late
+FROM e GROUP BY 1, 2"""

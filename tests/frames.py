@@ -6,6 +6,7 @@ import datetime
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 FEED_TABLES = ["traveler", "member_lvl", "booking", "ticket", "checkin", "flight_leg_snapshot",
@@ -34,7 +35,7 @@ def _norm(v):
         return str(v)[:10] if str(v).endswith("00:00:00") else str(v)
     if isinstance(v, datetime.date):
         return str(v)
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
