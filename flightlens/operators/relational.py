@@ -228,17 +228,23 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, keys: ColumnOrName |
 def global_rank(df: DataFrame, order, name: str = "rank") -> DataFrame:
     """Add a 1-based rank in ``order`` without moving all rows to one task.
 
-    Rows are range-partitioned and sorted by ``order``; each partition's row
-    count is a small per-partition table, and a row's rank is its position in
-    its partition plus the counts of all earlier partitions.
+    ``order`` must be a total order (end it with a unique column). Rows are
+    range-partitioned and sorted by ``order``; in the same stage each row
+    gets its position inside its partition from the partition-local id of
+    ``monotonically_increasing_id``. The row counts per partition form a
+    table with one row per partition, bounded by the partition count, which
+    is broadcast to add each partition's offset. The sort is the only
+    shuffle of the rows.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    w = Window.partitionBy("_part").orderBy(*order)
-    local = sorted_df.withColumn("_pos", F.row_number().over(w))
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(offsets.select("_part", "_offset"), "_part")
+    local_bits = 33
+    ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    placed = ids.withColumns({
+        "_part": F.shiftright(F.col("_id"), local_bits),
+        "_pos": F.col("_id").bitwiseAND(F.lit((1 << local_bits) - 1)) + 1,
+    }).drop("_id")
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (placed.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_pos") + F.col("_offset")).cast("long"))
             .drop("_part", "_pos", "_offset"))

@@ -123,3 +123,11 @@ def test_locate_stations(spark):
     geo = spark.createDataFrame([("AGP", "Malaga", "Spain"), ("LHR", "London", "UK")],
                                 "location_id string, city_desc string, country_desc string")
     assert [tuple(r) for r in rp.locate_stations(geo, ["AGP"]).collect()] == [("AGP", "Malaga", "Spain")]
+
+
+def test_global_rank_across_partitions(spark):
+    df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("v"), F.col("id")).repartition(7)
+    ranked = rel.global_rank(df, [F.col("v").desc(), F.col("id")], "r").toPandas()
+    expected = ranked.sort_values(["v", "id"], ascending=[False, True]).reset_index(drop=True)
+    assert ranked.r.sort_values().tolist() == list(range(1, 5001))
+    assert expected.r.tolist() == list(range(1, 5001))
