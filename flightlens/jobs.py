@@ -35,74 +35,91 @@ def _tables(spark: SparkSession, data_dir: str) -> AirlineTables:
 # ------------------------------------------------------ dimensions and facts
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension: birth day fixed, gender defaulted; empty when a customer rule fails."""
     return _tables(spark, data_dir).dim_customer
 
 
 def dim_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent-flyer member dimension: the three member columns as stored."""
     return _tables(spark, data_dir).dim_member
 
 
 def dim_geo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station geography dimension: the thirteen station columns as stored."""
     return _tables(spark, data_dir).dim_geo
 
 
 def dim_flight_leg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leg snapshot with its concatenated flight-leg identifier."""
     return _tables(spark, data_dir).dim_flight_leg
 
 
 def fact_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booking version with leg and segment identifiers; empty when a booking rule fails."""
     return _tables(spark, data_dir).fact_booking
 
 
 def fact_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticket coupon with the sixteen columns used downstream."""
     return _tables(spark, data_dir).fact_ticket
 
 
 def fact_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check-in without the carrier and class columns."""
     return _tables(spark, data_dir).fact_checkin
 
 
 # -------------------------------------------------------------------- masters
 
 def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer with tier and enrolment date (null for non-members)."""
     return _tables(spark, data_dir).customer_master
 
 
 def flight_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leg with origin and destination geography, distance, haul class and hour."""
     return _tables(spark, data_dir).flight_master
 
 
 def segment_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of each booked segment with its ticket, check-in and flags."""
     return _tables(spark, data_dir).segment_master
 
 
 # ------------------------------------------------------------------- features
 
 def customer_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier, days enrolled, age and gender of each customer at the as-of date."""
     return _tables(spark, data_dir).customer_profile_features
 
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destination, first departure and booking lead time of each flown trip."""
     return _tables(spark, data_dir).trip_summary
 
 
 def customer_travel_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past-year and all-time travel features of each customer who flew."""
     return _tables(spark, data_dir).customer_travel_features
 
 
 def pnr_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flown segments and distinct customers of each reservation."""
     return _tables(spark, data_dir).pnr_features
 
 
 def station_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent delays, heavy delays and daily punctuality of each departure station."""
     return _tables(spark, data_dir).station_features
 
 
 def customer_features_joined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer profile with its travel features (null if never flown)."""
     return _tables(spark, data_dir).customer_features_joined
 
 
 def customer_features_treated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready customer features: indicators, imputed age, zero-filled travel."""
     return _tables(spark, data_dir).customer_features_treated
 
 
@@ -117,10 +134,12 @@ def feed_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the six-column segment key identifies ticket rows uniquely."""
     return qa.check_key(_tables(spark, data_dir).ticket, wh.SEGMENT_KEY)
 
 
 def duplicate_ticket_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment keys held by several ticket rows, which multiply segments and revenue."""
     return pf.duplicate_keys(_tables(spark, data_dir).ticket, wh.SEGMENT_KEY, "rev_amt")
 
 
@@ -131,20 +150,24 @@ def booking_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values in each booking column."""
     b = _tables(spark, data_dir).booking
     return pf.missing_rate(b, wh.BOOKING_COLUMNS)
 
 
 def orphan_station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station codes used by legs or bookings that have no geography row."""
     t = _tables(spark, data_dir)
     return rp.orphan_station_codes(t.flight_leg_snapshot, t.booking, t.ref_geo)
 
 
 def leg_snapshot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs stored more than once and whether their delays disagree."""
     return rp.leg_snapshot_conflicts(_tables(spark, data_dir).dim_flight_leg)
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per departure month, segments without ticket or check-in and tickets without booking."""
     t = _tables(spark, data_dir)
     return rp.feed_reconciliation(t.fact_booking, t.ticket, t.checkin)
 
@@ -152,10 +175,12 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ profiling
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact descriptive profile of every booking column."""
     return pf.profile_columns(_tables(spark, data_dir).booking, wh.BOOKING_COLUMNS, exact=True)
 
 
 def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every booking column with sketch-based distinct counts."""
     return pf.profile_columns(_tables(spark, data_dir).booking, wh.BOOKING_COLUMNS, exact=False)
 
 
@@ -163,24 +188,29 @@ INDICATORS = [*ft.GENDER_LEVELS, *ft.TIER_LEVELS]
 
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of each value of the six indicator columns."""
     return pf.value_histogram(_tables(spark, data_dir).customer_features_treated, INDICATORS)
 
 
 def checkin_source_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-in channels ranked by use."""
     return pf.frequency_ranking(_tables(spark, data_dir).checkin, "ckin_source")
 
 
 def binned_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-width histograms of past-year segments and revenue."""
     treated = _tables(spark, data_dir).customer_features_treated
     return pf.binned_histogram(treated, {"cmcnt_seg_tvl_p1y": 10, "cmsum_rev_tvl_p1y": 50})
 
 
 def gender_indicator_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint counts of gender code and gender indicators."""
     treated = _tables(spark, data_dir).customer_features_treated
     return pf.joint_histogram(treated, ["cmstr_gender_cd", *ft.GENDER_LEVELS])
 
 
 def tier_indicator_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint counts of tier and tier indicators, exposing uncovered tiers."""
     treated = _tables(spark, data_dir).customer_features_treated
     return pf.joint_histogram(treated, ["cmstr_tier_now", *ft.TIER_LEVELS])
 
@@ -188,97 +218,120 @@ def tier_indicator_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- reports
 
 def recent_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer profiles enrolled less than three years before the as-of date."""
     return rp.recent_enrollments(_tables(spark, data_dir).customer_profile_features)
 
 
 def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean age and mean years enrolled of each tier."""
     return rp.tier_summary(_tables(spark, data_dir).customer_profile_features)
 
 
 def earliest_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member with the earliest valid enrolment date."""
     return rp.earliest_members(_tables(spark, data_dir).member_lvl)
 
 
 def station_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City and country of each departure station used by legs."""
     t = _tables(spark, data_dir)
     return rp.station_locations(t.flight_leg_snapshot, t.ref_geo)
 
 
 def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance, haul class and leg count of every route in the leg snapshot."""
     t = _tables(spark, data_dir)
     return rp.route_distances(t.flight_leg_snapshot, t.ref_geo)
 
 
 def tier_travel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and mean past-year travel of each tier."""
     return rp.tier_travel_summary(_tables(spark, data_dir).customer_features_treated)
 
 
 def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs, cancellations, mean delay, on-time share and haul of each route."""
     return rp.route_performance(_tables(spark, data_dir).flight_master)
 
 
 def route_revenue_p1y(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flown segments, customers and revenue of each route in the past year."""
     return rp.route_revenue_p1y(_tables(spark, data_dir).segment_master)
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred customers with the highest past-year revenue."""
     return rp.top_customers_by_revenue(_tables(spark, data_dir).customer_travel_features)
 
 
 def no_show_rate_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of departed, not cancelled segments that were not flown, per station."""
     return rp.no_show_rate_by_station(_tables(spark, data_dir).segment_master)
 
 
 def checkin_channel_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flown segments per tier and check-in channel."""
     t = _tables(spark, data_dir)
     return rp.checkin_channel_by_tier(t.segment_master, t.member_lvl)
 
 
 def monthly_station_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs and on-time share per departure station and month."""
     return rp.monthly_station_punctuality(_tables(spark, data_dir).flight_leg_snapshot)
 
 
 def lead_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly histogram of booking lead time over flown trips."""
     return rp.lead_time_histogram(_tables(spark, data_dir).trip_summary)
 
 
 def pnr_party_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservations and flown segments by number of distinct customers."""
     return rp.pnr_party_size_distribution(_tables(spark, data_dir).pnr_features)
 
 
 def lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who flew before but not in the past year."""
     return rp.lapsed_customers(_tables(spark, data_dir).customer_travel_features)
 
 
 def load_factor_by_route_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers over seats per route and month on operated legs."""
     return rp.load_factor_by_route_month(_tables(spark, data_dir).flight_leg_snapshot)
 
 
 def delay_by_departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delay and delayed share by scheduled departure hour."""
     return rp.delay_by_departure_hour(_tables(spark, data_dir).flight_master)
 
 
 def approx_distinct_customers_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based distinct customers booked out of each station."""
     return rp.approx_distinct_customers_by_station(_tables(spark, data_dir).booking)
 
 
 def station_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile delay of each station."""
     return rp.station_delay_quantiles(_tables(spark, data_dir).flight_leg_snapshot)
 
 
 def busiest_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty routes with the most booking rows."""
     return rp.busiest_routes_approx(_tables(spark, data_dir).booking)
 
 
 def booking_version_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments by number of versions, with the share whose latest is cancelled."""
     return rp.booking_version_churn(_tables(spark, data_dir).fact_booking)
 
 
 def connection_share_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-version segments arriving at each station to connect onward."""
     return rp.connection_share_by_station(_tables(spark, data_dir).segment_master)
 
 
 def customer_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of past-year revenue from each decile of customers."""
     return rp.customer_revenue_share(_tables(spark, data_dir).customer_travel_features)
 
 
@@ -297,20 +350,24 @@ def booking_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, malformed lines, re-sent lines and verdict of each delivered file."""
     return dl.feed_file_audit(_tables(spark, data_dir).feed_lines)
 
 
 def customer_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered customers that are new or differ from the stored customer rows."""
     t = _tables(spark, data_dir)
     return dl.customer_delivery_diff(t.traveler, dl.load_customer_deliveries(t.feed_lines).rows)
 
 
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table after accepted deliveries replace or add customers."""
     t = _tables(spark, data_dir)
     return dl.customer_upsert(t.traveler, dl.load_customer_deliveries(t.feed_lines).rows)
 
 
 def merge_booking_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version of every segment over stored and delivered versions."""
     t = _tables(spark, data_dir)
     return dl.merge_booking_versions(t.fact_booking, dl.load_booking_deliveries(t.feed_lines).rows)
 
@@ -318,35 +375,43 @@ def merge_booking_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- segmentation
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unscaled four-number model input of each treated customer row."""
     return sgm.assemble_features(_tables(spark, data_dir).customer_features_treated)
 
 
 def kmeans_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three k-means customer segments; every treated row labelled."""
     return sgm.kmeans_customer_segments(_tables(spark, data_dir).customer_features_treated).labelled
 
 
 def kmeans_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and mean features of each fitted k-means segment."""
     return sgm.kmeans_segment_profile(_tables(spark, data_dir).customer_features_treated)
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means cost for k from 2 to 8, to choose the number of segments."""
     return sgm.kmeans_k_sweep(_tables(spark, data_dir).customer_features_treated)
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each treated row projected onto the top two principal components."""
     return sgm.pca_project(_tables(spark, data_dir).customer_features_treated)
 
 
 def pca_kmeans_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three k-means segments in the space of the top two components."""
     treated = _tables(spark, data_dir).customer_features_treated
     return sgm.pca_kmeans_customer_segments(treated).labelled
 
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each treated row labelled with the nearest of three fixed centres."""
     return sgm.assign_fixed_segments(_tables(spark, data_dir).customer_features_treated)
 
 
 def segment_tier_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treated rows per tier and fixed-centre segment."""
     return sgm.segment_tier_crosstab(_tables(spark, data_dir).customer_features_treated)
 
 
@@ -406,12 +471,15 @@ def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- more reports
 
 def cabin_mix_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-version segments per route and cabin with the cabin's share."""
     return rp.cabin_mix_by_route(_tables(spark, data_dir).fact_booking)
 
 
 def enrollment_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per enrolment year: profiles, past-year flyers and mean revenue."""
     return rp.enrollment_cohorts(_tables(spark, data_dir).customer_features_treated)
 
 
 def monthly_route_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flown segments and revenue per route and departure month."""
     return rp.monthly_route_revenue(_tables(spark, data_dir).segment_master)
