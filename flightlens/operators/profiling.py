@@ -137,17 +137,16 @@ def binned_histogram(df: DataFrame, widths: dict[str, float]) -> DataFrame:
 
     Bins are closed on the left and labelled by their lower bound
     ``floor(value / width) * width``; null is its own bin. Empty bins are not
-    listed.
+    listed. Every column is binned in the same pass: each row becomes one
+    (column, bin) pair per column, counted by a single aggregation.
     """
-    parts = []
-    for col, width in widths.items():
-        lower = (F.floor(F.col(col) / F.lit(float(width))) * F.lit(float(width))).cast("double")
-        parts.append(df.groupBy(lower.alias("bin_lower")).agg(F.count(F.lit(1)).alias("n_rows"))
-                     .select(F.lit(col).alias("column_name"), "bin_lower", "n_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = F.array(*[
+        F.struct(F.lit(col).alias("column_name"),
+                 (F.floor(F.col(col) / F.lit(float(width))) * F.lit(float(width))).cast("double")
+                 .alias("bin_lower"))
+        for col, width in widths.items()])
+    long = df.select(F.inline(pairs))
+    return long.groupBy("column_name", "bin_lower").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def joint_histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
