@@ -600,3 +600,17 @@ SELECT feed, CAST(arrived_at AS DATE) AS arrival_day, count(*) AS n_rows,
        count(*) FILTER (WHERE line_id <> first_id) AS n_resent,
        count(*) FILTER (WHERE arrived_at > opened + INTERVAL 24 HOUR) AS n_late
 FROM e GROUP BY 1, 2"""
+
+COMPANION_GROUPS_SQL = """
+WITH RECURSIVE
+links AS (
+  SELECT DISTINCT cust_id, pnr, pnr_creation_dt FROM booking
+  WHERE cust_id IS NOT NULL AND pnr IS NOT NULL AND pnr_creation_dt IS NOT NULL),
+adjacent AS (
+  SELECT DISTINCT a.cust_id AS src, b.cust_id AS dst
+  FROM links a JOIN links b ON a.pnr = b.pnr AND a.pnr_creation_dt = b.pnr_creation_dt),
+reach(src, dst) AS (
+  SELECT cust_id, cust_id FROM (SELECT DISTINCT cust_id FROM booking WHERE cust_id IS NOT NULL)
+  UNION
+  SELECT r.src, a.dst FROM reach r JOIN adjacent a ON r.dst = a.src)
+SELECT src AS cust_id, min(dst) AS group_id, count(*) AS group_size FROM reach GROUP BY src"""
