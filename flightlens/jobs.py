@@ -3,8 +3,10 @@
 A data folder holds the airline feed tables as Parquet (see
 ``flightlens.sources.tables``). Each job reads only the tables it needs and
 returns a lazy DataFrame, except the segmentation jobs (which fit models),
-the batch run jobs (which write outputs) and the streaming jobs (which run
-their stream to completion before returning the result table).
+companion groups (which iterate to convergence, checkpointing each round),
+the CSV round trip and batch run jobs (which write outputs) and the
+streaming jobs (which run their stream to completion before returning the
+result table).
 """
 
 from __future__ import annotations
