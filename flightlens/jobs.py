@@ -382,8 +382,17 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three k-means customer segments; every treated row labelled."""
-    return sgm.kmeans_customer_segments(_tables(spark, data_dir).customer_features_treated).labelled
+    """Three k-means customer segments; every treated row labelled.
+
+    The labelled table and the fitted centres are written side by side in a
+    new folder under the shared working folder; the labelled table is read
+    back from there.
+    """
+    seg = sgm.kmeans_customer_segments(_tables(spark, data_dir).customer_features_treated)
+    out = fresh_dir(spark, "kmeans-segments")
+    seg.centres.write.parquet(f"{out}/centres")
+    seg.labelled.write.parquet(f"{out}/labelled")
+    return spark.read.parquet(f"{out}/labelled")
 
 
 def kmeans_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:

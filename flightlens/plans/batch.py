@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import flightlens
+from flightlens.plans import deliveries as dl
 from flightlens.plans import features as ft
 from flightlens.plans import segments as sgm
 from flightlens.plans import warehouse as wh
@@ -36,7 +37,7 @@ from flightlens.sources.sinks import shared_dir
 from flightlens.sources.tables import table_path
 
 FEED_TABLES = ["traveler", "member_lvl", "booking", "ticket", "checkin", "flight_leg_snapshot",
-               "ref_geo"]
+               "ref_geo", "feed_lines"]
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,28 @@ def _pca_segments(treated: DataFrame, settings: Settings) -> DataFrame:
     return sgm.pca_kmeans_customer_segments(treated).labelled
 
 
+def _customer_delivery_rows(lines: DataFrame, settings: Settings) -> DataFrame:
+    return dl.load_customer_deliveries(lines, settings).rows
+
+
+def _customer_delivery_files(lines: DataFrame, settings: Settings) -> DataFrame:
+    return dl.load_customer_deliveries(lines, settings).files
+
+
+def _booking_delivery_rows(lines: DataFrame, settings: Settings) -> DataFrame:
+    return dl.load_booking_deliveries(lines, settings).rows
+
+
+def _booking_delivery_files(lines: DataFrame, settings: Settings) -> DataFrame:
+    return dl.load_booking_deliveries(lines, settings).files
+
+
+def _booking_history(facts: DataFrame, delivered: DataFrame, settings: Settings) -> DataFrame:
+    # Stored versions plus delivered ones; a delivered line (file, line number)
+    # enters once however often its file was re-sent or the run repeated.
+    return dl.merge_booking_versions(facts, delivered)
+
+
 def _no_settings(fn):
     def build(*args, settings: Settings):
         return fn(*args)
@@ -105,6 +128,12 @@ STEPS: list[Step] = [
     Step("customer_segments", ("customer_features_treated",), _with_settings(_segments)),
     Step("customer_segment_centres", ("customer_segments",), _with_settings(_segment_centres)),
     Step("customer_segments_pca", ("customer_features_treated",), _with_settings(_pca_segments)),
+    Step("customer_delivery_files", ("feed_lines",), _with_settings(_customer_delivery_files)),
+    Step("customer_deliveries", ("feed_lines",), _with_settings(_customer_delivery_rows)),
+    Step("booking_delivery_files", ("feed_lines",), _with_settings(_booking_delivery_files)),
+    Step("booking_deliveries", ("feed_lines",), _with_settings(_booking_delivery_rows)),
+    Step("customer_current", ("traveler", "customer_deliveries"), _no_settings(dl.customer_upsert)),
+    Step("booking_latest_versions", ("fact_booking", "booking_deliveries"), _with_settings(_booking_history)),
 ]
 
 
