@@ -65,3 +65,47 @@ def test_line_parser_round_trip(spark, rows):
         assert not malformed
         expected = [None if (v is None or v == "") else v for v in row]
         assert values == expected
+
+
+def _desc_key(values):
+    # Greatest first with nulls lowest: sort ascending on (is-present, value) and reverse.
+    return tuple((v is not None, v if v is not None else "") for v in values)
+
+
+# Made-up keyed rows: small key space, nullable ordering columns.
+keyed = st.lists(st.tuples(st.one_of(st.none(), st.sampled_from("abc")),
+                           st.one_of(st.none(), st.sampled_from(["t1", "t2", "t3"])),
+                           st.one_of(st.none(), st.integers(0, 3)),
+                           st.one_of(st.none(), st.sampled_from(["x", "y"]))),
+                 min_size=1, max_size=30)
+
+
+@settings(max_examples=5, deadline=None)
+@given(keyed)
+def test_dedup_latest_matches_brute_force(spark, rows):
+    from flightlens.operators.relational import dedup_latest
+
+    df = spark.createDataFrame(rows, "k string, t string, n int, v string")
+    got = {r.k: tuple(r) for r in dedup_latest(df, ["k"], ["t", "n"]).collect()}
+    expected = {}
+    for row in rows:
+        best = expected.get(row[0])
+        if best is None or _desc_key(row[1:]) > _desc_key(best[1:]):
+            expected[row[0]] = row
+    assert got == expected
+
+
+@settings(max_examples=5, deadline=None)
+@given(keyed)
+def test_last_n_sum_matches_brute_force(spark, rows):
+    from flightlens.operators.relational import last_n_sum
+
+    df = spark.createDataFrame(rows, "k string, t string, n int, v string")
+    order = [F.col("t").desc_nulls_last(), F.col("v").desc_nulls_last(), F.col("n").desc_nulls_last()]
+    got = {r.k: r.s for r in last_n_sum(df, ["k"], order, "n", n=2, name="s").collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: _desc_key((r[1], r[3], r[2])), reverse=True)
+        top = [r[2] for r in mine[:2] if r[2] is not None]
+        expected[key] = sum(top) if top else None
+    assert got == expected
