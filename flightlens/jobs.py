@@ -368,6 +368,11 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.customer_upsert(t.traveler, dl.load_customer_deliveries(t.feed_lines).rows)
 
 
+def delivery_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and delivery day: files, rejected files, lines, malformed lines and rule violations."""
+    return dl.delivery_quality_by_day(_tables(spark, data_dir).feed_lines)
+
+
 def merge_booking_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of every segment over stored and delivered versions."""
     t = _tables(spark, data_dir)

@@ -165,3 +165,30 @@ def test_merge_booking_versions(spark):
     assert merged.select("psj_id").distinct().count() == merged.count()
     # Re-delivering the same file adds nothing to a stored history of deliveries.
     assert dl.append_new_deliveries(delivered, delivered).count() == 0
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_delivery_quality_by_day(spark, folder):
+    d = os.path.join(data_root(), folder)
+    raw = pd.read_parquet(f"{d}/feed_lines.parquet")
+    opened = raw.groupby("file_name").arrived_at.min().dt.date
+    expected = {}
+    for feed in ("customer", "booking"):
+        ref = python_parsed_lines(d, feed)
+        for name, grp in ref.groupby("file_name"):
+            good = grp[~grp.malformed]
+            if feed == "customer":
+                violations = int((good.birth_mm.notna() & ~good.birth_mm.between(1, 12)).sum())
+                rejected = grp.malformed.sum() >= 3 or violations > 0
+            else:
+                null_pnr = int(good.pnr.isna().sum())
+                future = int((good.pnr_creation_dt.isna() | (good.pnr_creation_dt > "2014-07-31")).sum())
+                violations = null_pnr + future
+                rejected = grp.malformed.sum() >= 3 or null_pnr > 0 or (len(good) and future / len(good) >= 0.001)
+            key = (feed, opened[name])
+            n, r, lines, bad, v = expected.get(key, (0, 0, 0, 0, 0))
+            expected[key] = (n + 1, r + int(bool(rejected)), lines + len(grp), bad + int(grp.malformed.sum()),
+                             v + violations)
+    got = {(r.feed, r.delivery_day): (r.n_files, r.n_rejected, r.lines, r.malformed_lines, r.violations)
+           for r in jobs.delivery_quality_by_day(spark, d).collect()}
+    assert got == expected
