@@ -258,7 +258,9 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, settings: Settin
             prints[step.name] = digest
             paths[step.name] = outputs[step.name].path
     ordered = [outputs[s.name] for s in steps]
-    rows = [(o.name, o.fingerprint, o.path, o.status, spark.read.parquet(o.path).count()) for o in ordered]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(lambda o: spark.read.parquet(o.path).count(), ordered))
+    rows = [(o.name, o.fingerprint, o.path, o.status, n) for o, n in zip(ordered, counts)]
     return spark.createDataFrame(
         rows, "table_name string, fingerprint string, path string, status string, rows bigint")
 
