@@ -33,6 +33,7 @@ class Fix:
     value: Column
 
 
+# Columns of a quality report, in order.
 REPORT_COLUMNS = ["check_name", "rows", "violations", "rate", "failed"]
 
 
@@ -78,7 +79,7 @@ def quality_report(df: DataFrame, rules: Sequence[Rule], fixes: Sequence[Fix] =
     failed = (F.when(~F.col("can_fail"), F.lit(False))
               .when(F.col("fail_rate").isNull(), F.col("violations") > 0)
               .otherwise(F.coalesce(rate >= F.col("fail_rate"), F.lit(False))))
-    return rows.select("check_name", "rows", "violations", rate.alias("rate"), failed.alias("failed"))
+    return rows.withColumns({"rate": rate, "failed": failed}).select(*REPORT_COLUMNS)
 
 
 def passes(report: DataFrame) -> Column:

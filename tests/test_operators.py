@@ -131,3 +131,23 @@ def test_global_rank_across_partitions(spark):
     expected = ranked.sort_values(["v", "id"], ascending=[False, True]).reset_index(drop=True)
     assert ranked.r.sort_values().tolist() == list(range(1, 5001))
     assert expected.r.tolist() == list(range(1, 5001))
+
+
+def test_write_table_and_conditional_aggregates(spark):
+    from flightlens.sources.sinks import write_table
+
+    folder = tempfile.mkdtemp(prefix="sink-", dir="/tmp")
+    df = spark.createDataFrame([("k", 1.0, True), ("k", 3.0, False), ("j", None, True)],
+                               "g string, x double, ok boolean")
+    write_table(df, f"{folder}/parquet")
+    assert sorted(spark.read.parquet(f"{folder}/parquet").collect()) == sorted(df.collect())
+    write_table(df.select("g", "x"), f"{folder}/csv", format="csv")
+    back = read_feed(spark, f"{folder}/csv", df.select("g", "x").schema)
+    assert sorted(back.collect(), key=str) == sorted(df.select("g", "x").collect(), key=str)
+    out = {r.g: r for r in rel.conditional_aggregates(df, ["g"], {
+        "ok_sum": rel.sum_where(F.col("ok"), "x"),
+        "ok_rows": rel.count_where(F.col("ok")),
+        "not_ok_mean": rel.avg_where(~F.col("ok"), "x"),
+        "only_ok": rel.sum_where(F.col("ok"), "x", otherwise=None)}).collect()}
+    assert (out["k"].ok_sum, out["k"].ok_rows, out["k"].not_ok_mean, out["k"].only_ok) == (1.0, 1.0, 3.0, 1.0)
+    assert out["j"].ok_sum is None and out["j"].ok_rows == 1.0 and out["j"].not_ok_mean is None
