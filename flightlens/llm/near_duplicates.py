@@ -7,8 +7,8 @@ in all rows of a band share a bucket. Two passes confirm links on full sets:
 
 1. Every member of a bucket is compared with the bucket's first member, in
    groups of bounded size that are also compared among themselves.
-2. Buckets whose members are still in different components are compared in
-   full, in pairs of blocks.
+2. Where a first member has too many others for one comparison and they are
+   still in different components, these are compared in pairs of blocks.
 
 A comparison returns only the links that join two groups (a spanning forest),
 never all pairs. Documents with equal sets count as one until the end.
@@ -205,32 +205,32 @@ def link_components(links: DataFrame) -> DataFrame:
 
 
 def _rest(members: DataFrame, heads: DataFrame, labels: DataFrame) -> DataFrame:
-    """Units for the buckets too large for one comparison whose members are in several groups.
+    """Units for the heads with too many members for one comparison, where these are in several groups.
 
-    A bucket's members are dealt into blocks, large groups into blocks of their
-    own; every two blocks that do not belong to one group make a unit.
+    All members of a head's buckets are dealt into blocks, large groups into
+    blocks of their own; every two blocks that do not belong to one group make a
+    unit. So a large group meets the few strangers in its buckets once.
     """
     half = BLOCK // 2
     large = heads.where("groups > 1").select("head")
-    known = (members.select("bucket", "head", "id").join(large, "head").join(labels, "id", "left")
-             .select("bucket", "id", F.coalesce("label", "id").alias("label")))
+    known = (members.select("head", "id").distinct().join(large, "head").join(labels, "id", "left")
+             .select("head", "id", F.coalesce("label", "id").alias("label")))
     known = stored(known, "near-open")
-    mixed_buckets = (known.groupBy("bucket")
-                     .agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"),
-                          F.bit_xor(F.xxhash64("id")).alias("content"))
-                     .where("low < high").dropDuplicates(["n", "content"]).select("bucket", "n"))
-    rows = stored(attach(known, stored(mixed_buckets, "near-mixed"), "bucket", "n", "id"), "near-rows")
-    held = rows.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= half)
+    several = (known.groupBy("head")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+               .where("low < high").select("head", "n"))
+    rows = stored(attach(known, stored(several, "near-several"), "head", "n", "id"), "near-rows")
+    held = rows.groupBy("head", "label").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= half)
     own = F.col("held").isNotNull()
-    dealt = stored(rows.join(held, ["bucket", "label"], "left").select(
-        "bucket", "id", "label", F.when(own, F.col("label")).alias("of"),
+    dealt = stored(rows.join(held, ["head", "label"], "left").select(
+        "head", "id", "label", F.when(own, F.col("label")).alias("of"),
         F.pmod(F.xxhash64("id"), F.ceil(F.coalesce("held", "n") / half)).alias("block")), "near-blocks")
-    blocks = dealt.select("bucket", F.struct("of", "block").alias("x")).distinct()
-    pairs = (blocks.join(blocks.withColumnRenamed("x", "y"), "bucket")
+    blocks = dealt.select("head", F.struct("of", "block").alias("x")).distinct()
+    pairs = (blocks.join(blocks.withColumnRenamed("x", "y"), "head")
              .where((F.col("x") <= F.col("y")) & ~F.coalesce(F.col("x.of") == F.col("y.of"), F.lit(False)))
-             .withColumn("unit", F.xxhash64("bucket", "x", "y")))
-    sides = pairs.select("bucket", "unit", F.explode(F.array_distinct(F.array("x", "y"))).alias("side"))
-    return (dealt.withColumn("side", F.struct("of", "block")).join(sides, ["bucket", "side"])
+             .withColumn("unit", F.xxhash64("head", "x", "y")))
+    sides = pairs.select("head", "unit", F.explode(F.array_distinct(F.array("x", "y"))).alias("side"))
+    return (dealt.withColumn("side", F.struct("of", "block")).join(sides, ["head", "side"])
             .select("unit", "id", "label"))
 
 
