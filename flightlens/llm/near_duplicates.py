@@ -174,7 +174,8 @@ def _confirm(units: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
         if len(members) > 1:
             yield links()
 
-    rows = (units.join(docs, "id").select("unit", "id", "label", "text").repartition("unit")
+    # Always a shuffled join: the units grow with the documents, whatever their first size.
+    rows = (units.hint("merge").join(docs, "id").select("unit", "id", "label", "text").repartition("unit")
             .sortWithinPartitions("unit", "id"))
     return map_batches(rows, compare, "a bigint, b bigint")
 
