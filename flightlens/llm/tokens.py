@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,10 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: A word with the space before it, or white space up to such a word.
 SPACED = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Byte-level vocabularies spell printable Latin-1 bytes as themselves and the others from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SIGNS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512)))
+BLANK_SIGN = chr(BYTE_SIGNS[0x20])
 MARKS = frozenset(".,;:!?")
 WORDS = re.compile(f"[^{SPACE}]+")
 
@@ -33,7 +39,7 @@ class PieceTokenizer:
     At most ``memory`` pieces are remembered; then the memory starts afresh.
     """
 
-    def __init__(self, path: str, memory: int = 800_000):
+    def __init__(self, path: str, memory: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -42,7 +48,7 @@ class PieceTokenizer:
         normalizer = self.tokenizer.normalizer
         self.folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.memory = memory
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     def pieces(self, text: str) -> list[str]:
         """The text cut where the tokenizer always cuts."""
@@ -54,27 +60,51 @@ class PieceTokenizer:
         first, *rest = text.split(" ")  # single blanks only: each belongs to the word after it
         return [first, *[" " + word for word in rest]]
 
-    def parts(self, piece: str) -> tuple[str, str]:
-        """A word and the mark after it, which the tokenizer always separates."""
-        word, mark = (piece[:-1], piece[-1]) if piece[-1:] in MARKS and piece[:-1].strip(" ").isalpha() else (piece, "")
-        return (word.lower() if self.folds_case and word.isascii() else word), mark
+    def spelling(self, word: str) -> str | None:
+        """A word of letters only, with or without a blank before it, as the vocabulary spells it.
+
+        None where only the tokenizer itself can tell.
+        """
+        bare = word[1:] if word[0] == " " else word
+        if self.folds_case:
+            if not bare.isascii() and ("\u03a3" in bare or not is_normalized("NFC", bare)):
+                return None
+            word = bare = bare.lower()
+        if not bare.isalpha():
+            return None
+        if not bare.isascii():
+            return word.encode("utf-8").decode("latin-1").translate(BYTE_SIGNS)
+        return word if word is bare else BLANK_SIGN + bare
 
     def learn(self, pieces: Iterable[str]) -> None:
-        parts = {piece: self.parts(piece) for piece in pieces}
-        new = list({part for pair in parts.values() for part in pair}.difference(self.known))
-        for part, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(got.ids, dtype="<u4").tobytes()
-        for piece, (word, mark) in parts.items():
-            self.known[piece] = self.known[word] + self.known[mark]
+        known, tokenize, others, marked = self.known, self.tokenizer.model.tokenize, [], []
+        for piece in pieces:
+            word = piece
+            if piece[-1] in MARKS and piece[:-1].strip(" ").isalpha():
+                word = piece[:-1]  # the tokenizer always separates a word from the mark after it
+                marked.append(piece)
+                if word in known:
+                    continue
+            if (spelt := self.spelling(word)) is None:
+                others.append(word)
+            else:
+                ids = [token.id for token in tokenize(spelt)]
+                known[word] = pack(f"<{len(ids)}I", *ids)
+        others += MARKS.difference(known)
+        for piece, got in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[piece] = pack(f"<{len(got.ids)}I", *got.ids)
+        for piece in marked:
+            known[piece] = known[piece[:-1]] + known[piece[-1]]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers. Null counts as empty."""
         for text in texts:
             pieces = self.pieces(text or "")
-            new = set(pieces).difference(self.known)
+            new = set(pieces).difference(self.known, ("",))
             if len(self.known) + len(new) > self.memory:
                 self.known.clear()
-                new = set(pieces)
+                self.known[""] = b""
+                new = set(pieces).difference(("",))
             if new:
                 self.learn(new)
             yield b"".join(map(self.known.__getitem__, pieces))
@@ -97,7 +127,9 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = piece_tokenizer(tokenizer_path)
         for batch in batches:
-            yield pd.DataFrame({id_col: batch["_id"], "ids": [ids + last for ids in tokenizer.encode(batch["_text"])]})
+            for low in range(0, len(batch), 512):
+                part = batch.iloc[low:low + 512]
+                yield pd.DataFrame({id_col: part["_id"], "ids": [ids + last for ids in tokenizer.encode(part["_text"])]})
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_batches(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")),
