@@ -44,11 +44,12 @@ def telling_terms(texts: DataFrame, text_col: str, rarest: float = RAREST, commo
 def subset_hashes(found: Column) -> Column:
     """One hash for each subset, null where none of the sorted terms ``found`` is in it."""
 
-    def of(number: int, density: int) -> Column:
-        inside = F.filter(found, lambda t: F.pmod(F.xxhash64(t, F.lit(number)), F.lit(density)) == 0)
+    def of(subset: int, density: int, first_bit: int) -> Column:
+        # Terms are hashes, so any few of their bits deal them out at random.
+        inside = F.filter(found, lambda t: F.shiftright(t, first_bit).bitwiseAND(F.lit(density - 1)) == subset)
         return F.when(F.size(inside) > 0, F.xxhash64(inside))
 
-    return F.array(*[of(k * SUBSETS + s, density) for k, density in enumerate(DENSITIES) for s in range(SUBSETS)])
+    return F.array(*[of(s, density, 8 * k) for k, density in enumerate(DENSITIES) for s in range(SUBSETS)])
 
 
 def fingerprints(texts: DataFrame, telling: DataFrame, of: dict[str, str]) -> DataFrame:
