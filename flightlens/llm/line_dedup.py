@@ -20,10 +20,10 @@ PASSAGE_WORDS = 25
 WINDOW_WORDS = 25
 
 
-def line_hash(line: Column) -> Column:
-    """The hash of a line without the white space around it; null for a blank line."""
-    bare = F.trim(F.translate(line, "\t\r\x0b\x0c", "    "))
-    return F.when(bare != "", F.xxhash64(bare))
+def line_words(line: Column) -> Column:
+    """Words of a line that has no white space around it."""
+    uneven = F.instr(line, "  ") + F.instr(line, "\t") > 0
+    return F.when(uneven, F.size(F.split(line, r"\s+"))).otherwise(F.size(F.split(line, " "))).cast("bigint")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -36,8 +36,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Documents without repeated passages are not returned. Ids must be unique.
     """
     lines = (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("line", "text"))
-             .select("id", "line", line_hash(F.col("text")).alias("hash"),
-                     F.size(F.split(F.trim("text"), r"\s+")).cast("bigint").alias("words")).where("hash IS NOT NULL"))
+             .select("id", "line", F.btrim("text", F.lit(" \t\r\x0b\x0c")).alias("text")).where("text <> ''")
+             .select("id", "line", F.xxhash64("text").alias("hash"), line_words(F.col("text")).alias("words")))
     in_doc = Window.partitionBy("id").orderBy("line")
     placed = (lines.withColumn("place", F.row_number().over(in_doc) - 1)
               .withColumn("before", F.sum("words").over(in_doc) - F.col("words")))
