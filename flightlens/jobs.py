@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flightlens.operators import profiling as pf
 from flightlens.operators import quality as qa
-from flightlens.operators.relational import sample_rows
+from flightlens.operators.relational import dedup_by_key, sample_rows
 from flightlens.plans import batch, roundtrip
 from flightlens.plans import deliveries as dl
 from flightlens.plans import features as ft
@@ -26,7 +26,7 @@ from flightlens.plans import warehouse as wh
 from flightlens.plans.airline_tables import AirlineTables
 from flightlens.sources import schemas
 from flightlens.sources.sinks import fresh_dir
-from flightlens.sources.tables import table_path
+from flightlens.sources.tables import read_table, table_path
 from flightlens.streaming import airline as st
 
 
@@ -499,3 +499,24 @@ def enrollment_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_route_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flown segments and revenue per route and departure month."""
     return rp.monthly_route_revenue(_tables(spark, data_dir).segment_master)
+
+
+def flight_leg_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest known status of each flight leg, so that its delay counts once."""
+    return wh.flight_leg_latest(read_table(spark, data_dir, "leg_snapshot_log"))
+
+
+def ticket_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ticket row per segment key, so that joining tickets does not multiply segments."""
+    rest = [c for c in wh.TICKET_COLUMNS if c not in wh.SEGMENT_KEY]
+    return dedup_by_key(_tables(spark, data_dir).fact_ticket, wh.SEGMENT_KEY).select(*wh.SEGMENT_KEY, *rest)
+
+
+def booking_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booking history with every accepted delivered version appended once."""
+    return dl.booking_delivery_history(_tables(spark, data_dir).fact_booking, booking_feed_load(spark, data_dir))
+
+
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered feed files checked against the sender's line counts."""
+    return dl.delivery_completeness(read_table(spark, data_dir, "feed_manifest"), read_table(spark, data_dir, "feed_lines"))

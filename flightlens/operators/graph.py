@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,7 @@ from flightlens.sources.sinks import ensure_checkpoint_dir
 log = logging.getLogger(__name__)
 
 
-def connected_components(edges: DataFrame, member: str, group: Sequence[str],
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
     """Component of every member: ``member``, ``component`` (least member id).
 
     ``edges`` holds one row per (member, group) link. Every non-null member is
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, member: str, group: Sequence[str],
     e = links.filter(has_group).distinct().checkpoint()
 
     labels = links.select("_m").distinct().withColumn("_label", F.col("_m")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):  # labels only ever fall, so the rounds come to an end
         group_label = e.join(labels, "_m").groupBy(*gkeys).agg(F.min("_label").alias("_glabel"))
         member_label = (e.join(group_label, gkeys).groupBy("_m")
                         .agg(F.min("_glabel").alias("_new")))
@@ -60,8 +60,6 @@ def connected_components(edges: DataFrame, member: str, group: Sequence[str],
         log.info("connected components: round %d, labels %s", round_no, "changed" if changed else "stable")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("_m").alias(member), F.col("_label").alias("component"))
 
 

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlens.sources.sinks import stored
+
 ColumnOrName = Column | str
 
 
@@ -234,14 +236,15 @@ def global_rank(df: DataFrame, order, name: str = "rank") -> DataFrame:
     ``monotonically_increasing_id``. The row counts per partition form a
     table with one row per partition, bounded by the partition count, which
     is broadcast to add each partition's offset. The sort is the only
-    shuffle of the rows.
+    shuffle of the rows. The placed rows are written once and read for both
+    the counts and the result, so the two always agree.
     """
     local_bits = 33
     ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    placed = ids.withColumns({
+    placed = stored(ids.withColumns({
         "_part": F.shiftright(F.col("_id"), local_bits),
         "_pos": F.col("_id").bitwiseAND(F.lit((1 << local_bits) - 1)) + 1,
-    }).drop("_id")
+    }).drop("_id"), "global-rank")
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import hashlib
 import inspect
+import sys
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +90,10 @@ def _booking_history(facts: DataFrame, delivered: DataFrame, settings: Settings)
     return dl.merge_booking_versions(facts, delivered)
 
 
+def _delivery_history(facts: DataFrame, delivered: DataFrame, settings: Settings) -> DataFrame:
+    return dl.booking_delivery_history(facts, delivered)
+
+
 def _no_settings(fn):
     def build(*args, settings: Settings):
         return fn(*args)
@@ -134,25 +140,45 @@ STEPS: list[Step] = [
     Step("booking_deliveries", ("feed_lines",), _with_settings(_booking_delivery_rows)),
     Step("customer_current", ("traveler", "customer_deliveries"), _no_settings(dl.customer_upsert)),
     Step("booking_latest_versions", ("fact_booking", "booking_deliveries"), _with_settings(_booking_history)),
+    Step("booking_delivery_history", ("fact_booking", "booking_deliveries"), _with_settings(_delivery_history)),
 ]
 
 
+def _home(value: object) -> ModuleType | None:
+    """The module of this package that ``value`` is or was defined in."""
+    name = value.__name__ if inspect.ismodule(value) else getattr(value, "__module__", None)
+    return sys.modules.get(name) if isinstance(name, str) and name.startswith("flightlens.") else None
+
+
+def _reached_modules(fn: Callable) -> list[ModuleType]:
+    """The modules whose code ``fn`` can run, through whatever they import from each other."""
+    names = fn.__code__.co_names if fn.__module__ == __name__ else vars(sys.modules[fn.__module__])
+    left = [_home(fn.__globals__.get(name)) for name in names] + [_home(fn)]
+    found: dict[str, ModuleType] = {}
+    while left:
+        module = left.pop()
+        if module is None or module.__name__ in found or module.__name__ == __name__:
+            continue
+        found[module.__name__] = module
+        left += [_home(value) for value in vars(module).values()]
+    return [found[name] for name in sorted(found)]
+
+
 def _code_fingerprint(step: Step) -> str:
     fn = getattr(step.build, "__wrapped__", step.build)
-    module = inspect.getmodule(fn)
-    source = inspect.getsource(module) if module else inspect.getsource(fn)
-    return hashlib.sha256(f"{flightlens.__version__}|{fn.__qualname__}|{source}".encode()).hexdigest()
+    source = [inspect.getsource(fn), *map(inspect.getsource, _reached_modules(fn))]
+    return hashlib.sha256("|".join([flightlens.__version__, fn.__qualname__, *source]).encode()).hexdigest()
 
 
 def _files_fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the files of a Parquet table: paths, sizes and modification times.
 
-    Computed by Spark from the scan's file metadata columns as one aggregate
-    row, so the file list never comes to the driver.
+    Spark lists the files without reading them and returns one aggregate row,
+    so the file list never comes to the driver.
     """
-    files = (spark.read.parquet(path)
-             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-             .distinct())
+    files = (spark.read.format("binaryFile").load(path)
+             .select(F.col("path").alias("file_path"), F.col("length").alias("file_size"),
+                     F.col("modificationTime").alias("file_modification_time")))
     row = files.agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.xxhash64("file_path", "file_size", "file_modification_time")
                           .cast("decimal(38,0)")).alias("h")).first()

@@ -546,9 +546,30 @@ SELECT CAST(year(DATE '2014-07-31' - cmcnt_days_enroll_now) AS INTEGER) AS enrol
 FROM treated GROUP BY 1""")
 
 MONTHLY_ROUTE_REVENUE_SQL = _with(_SEGMENT_MASTER_CTE, """
-SELECT sch_leg_orig_cd, sch_leg_dest_cd, strftime(flt_leg_dprt_ts, '%Y-%m') AS month, count(*) AS n_segments,
-       sum(rev_amt::DOUBLE) AS revenue
-FROM segment_master WHERE travel_flag GROUP BY 1, 2, 3""")
+SELECT sch_leg_orig_cd, sch_leg_dest_cd, month, count(DISTINCT coalesce(psj_id, '')) AS n_segments, sum(amount) AS revenue
+FROM (SELECT *, strftime(flt_leg_dprt_ts, '%Y-%m') AS month, rev_amt::DOUBLE AS amount,
+             row_number() OVER (PARTITION BY psj_id, sch_leg_orig_cd, sch_leg_dest_cd, flt_leg_dprt_ts, tkt_num, coupon_num
+                                ORDER BY issued_dt DESC NULLS LAST, rev_amt DESC NULLS LAST) AS place
+      FROM segment_master WHERE travel_flag)
+WHERE place = 1 GROUP BY 1, 2, 3""")
+
+FLIGHT_LEG_LATEST_SQL = """
+SELECT * EXCLUDE (place) FROM (
+  SELECT carrier_cd || flt_num || flt_leg_dprt_dt || sch_leg_orig_cd || sch_leg_dest_cd AS flight_leg_id,
+         snapshot_tm, flt_leg_dprt_tm, flt_leg_arrv_tm, cnxl_ind, act_dprt_tm, act_arrv_tm, dprt_delay_minutes,
+         count(DISTINCT snapshot_tm) OVER leg AS n_snapshots,
+         row_number() OVER (leg ORDER BY snapshot_tm DESC, snapshot_id DESC) AS place
+  FROM leg_snapshot_log
+  WINDOW leg AS (PARTITION BY carrier_cd, flt_num, flt_leg_dprt_dt, sch_leg_orig_cd, sch_leg_dest_cd))
+WHERE place = 1"""
+
+DELIVERY_COMPLETENESS_SQL = """
+SELECT file_name, line_cnt AS expected_lines, coalesce(n, 0) AS delivered_lines,
+       CASE WHEN m.listed IS NULL THEN 'unlisted' WHEN n IS NULL AND coalesce(line_cnt, 1) > 0 THEN 'missing'
+            WHEN line_cnt IS NULL THEN 'uncounted' WHEN coalesce(n, 0) < line_cnt THEN 'truncated'
+            WHEN n > line_cnt THEN 'excess' ELSE 'complete' END AS status
+FROM (SELECT file_name, line_cnt, true AS listed FROM feed_manifest) m
+FULL JOIN (SELECT file_name, count(DISTINCT line_no) AS n FROM feed_lines GROUP BY 1) d USING (file_name)"""
 
 ASSEMBLE_FEATURES_SQL = _with(_TREATED_CTE, """
 SELECT cust_id,

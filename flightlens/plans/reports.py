@@ -394,9 +394,15 @@ def enrollment_cohorts(treated: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 
 def monthly_route_revenue(segments: DataFrame) -> DataFrame:
-    """Flown segments and ticket revenue per route and departure month."""
+    """Flown segments and ticket revenue per route and departure month.
+
+    Each segment counts once and each coupon of it once, with the amount of its
+    latest issue, however many ticket and check-in rows the segment has.
+    """
     month = F.date_format("flt_leg_dprt_ts", "yyyy-MM")
-    return (segments.filter(F.col("travel_flag"))
-            .groupBy("sch_leg_orig_cd", "sch_leg_dest_cd", month.alias("month"))
-            .agg(F.count(F.lit(1)).alias("n_segments"),
-                 F.sum(F.col("rev_amt").cast("double")).alias("revenue")))
+    route = ["sch_leg_orig_cd", "sch_leg_dest_cd", "month"]
+    issue = F.struct("issued_dt", F.col("rev_amt").cast("double").alias("amount"))
+    coupons = (segments.filter(F.col("travel_flag")).withColumn("month", month)
+               .groupBy(*route, "psj_id", "tkt_num", "coupon_num").agg(F.max(issue).alias("_latest")))
+    per_segment = coupons.groupBy(*route, "psj_id").agg(F.sum("_latest.amount").alias("_revenue"))
+    return per_segment.groupBy(*route).agg(F.count(F.lit(1)).alias("n_segments"), F.sum("_revenue").alias("revenue"))

@@ -105,6 +105,16 @@ def dim_flight_leg(legs: DataFrame) -> DataFrame:
     return legs.select(*LEG_COLUMNS, leg_id().alias("flight_leg_id"))
 
 
+def flight_leg_latest(snapshots: DataFrame) -> DataFrame:
+    """Each flight leg as its last snapshot shows it, with the number of different snapshot times."""
+    columns = ["snapshot_tm", "flt_leg_dprt_tm", "flt_leg_arrv_tm", "cnxl_ind", "act_dprt_tm", "act_arrv_tm",
+               "dprt_delay_minutes"]
+    legs = snapshots.select(leg_id().alias("flight_leg_id"), "snapshot_id", *columns)
+    last = dedup_latest(legs, ["flight_leg_id"], ["snapshot_tm", "snapshot_id"])
+    times = legs.groupBy("flight_leg_id").agg(F.count_distinct("snapshot_tm").alias("n_snapshots"))
+    return last.join(times, "flight_leg_id").select("flight_leg_id", *columns, "n_snapshots")
+
+
 # ----------------------------------------------------------------------- facts
 
 BOOKING_COLUMNS = ["pnr", "pnr_creation_dt", "cust_id", "bk_active_tm", "bk_inactive_tm", "flt_num",

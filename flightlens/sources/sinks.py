@@ -50,3 +50,14 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared working folder."""
     spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/flightlens/checkpoints")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared working folder and return it read back.
+
+    Later steps read the files, so the work before them never runs again, also
+    not when an executor is lost.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

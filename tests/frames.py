@@ -10,7 +10,8 @@ import numpy as np
 import pandas as pd
 
 FEED_TABLES = ["traveler", "member_lvl", "booking", "ticket", "checkin", "flight_leg_snapshot",
-               "ref_geo", "feed_lines"]
+               "ref_geo", "feed_lines", "leg_snapshot_log",
+               "feed_manifest"]
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:

@@ -151,3 +151,9 @@ def test_write_table_and_conditional_aggregates(spark):
         "only_ok": rel.sum_where(F.col("ok"), "x", otherwise=None)}).collect()}
     assert (out["k"].ok_sum, out["k"].ok_rows, out["k"].not_ok_mean, out["k"].only_ok) == (1.0, 1.0, 3.0, 1.0)
     assert out["j"].ok_sum is None and out["j"].ok_rows == 1.0 and out["j"].not_ok_mean is None
+
+
+def test_global_rank_with_columns_outside_the_order(spark):
+    rows = spark.range(0, 5000, 1, 7).select(F.xxhash64("id").alias("key"), F.rand(3).alias("noise"))
+    ranked = rel.global_rank(rows.repartition(9), [F.col("key")])
+    assert [r["rank"] for r in ranked.orderBy("key").select("rank").collect()] == list(range(1, 5001))

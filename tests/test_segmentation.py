@@ -123,3 +123,10 @@ def test_separated_groups_recovered(spark):
     labelled = sg.assign_segments(df, fit.centres).toPandas()
     groups = [set(labelled.prediction[i * 40:(i + 1) * 40]) for i in range(3)]
     assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3
+
+
+def test_no_rows_give_no_segments(spark):
+    empty = spark.createDataFrame([], "cust_id string, a double, b double")
+    assert sg.kmeans_segments(empty, ["a", "b"]).columns == ["cust_id", "a", "b", "prediction"]
+    assert sg.kmeans_segments(empty, ["a", "b"]).count() == 0
+    assert sg.pca_kmeans_segments(empty, ["a", "b"]).count() == 0

@@ -19,6 +19,7 @@ from flightlens.plans import warehouse as wh
 from flightlens.sources import schemas
 from flightlens.sources.csv_feed import parse_feed_lines
 from flightlens.streaming import airline as st
+from flightlens.streaming import engine
 from tests.conftest import data_root
 from tests.frames import assert_same_rows
 
@@ -119,3 +120,41 @@ def test_feed_arrival_monitor(spark, table_dir):
 def test_late_rule_matches_batch(spark):
     legs = spark.createDataFrame([(None,), (0,), (5,)], "dprt_delay_minutes bigint")
     assert [r[0] for r in legs.select(is_late("dprt_delay_minutes")).collect()] == [False, False, True]
+
+
+LINE = "ABC123,2014-08-01,000000000001,2014-08-01 10:00:00,,12,AA,2014-09-01,10:00,12:00,JFK,LAX,Y,Y,1,HK,1,0,0"
+
+
+def line_files(spark, *files):
+    """A folder with one Parquet file of invented delivered booking lines (line_id, line_no, line) for each argument."""
+    folder = tempfile.mkdtemp(prefix="stream-lines-", dir="/tmp")
+    for k, rows in enumerate(files):
+        rows = [(i, "booking", "f1", n, line, pd.Timestamp("2014-08-02")) for i, n, line in rows]
+        pd.DataFrame(rows, columns=["line_id", "feed", "file_name", "line_no", "line", "arrived_at"]).to_parquet(
+            f"{folder}/part-{k}.parquet", coerce_timestamps="us")
+    return folder
+
+
+def test_older_file_added_later_is_read(spark):
+    folder = line_files(spark, [(1, 1, LINE)], [(2, 2, LINE.replace("ABC123", "ABC124"))])
+    held = f"{tempfile.mkdtemp(prefix='stream-held-', dir='/tmp')}/part-1.parquet"
+    os.rename(f"{folder}/part-1.parquet", held)
+    assert st.booking_stream_latest(spark, folder)[0].count() == 1
+    os.utime(held, (0, os.path.getmtime(held) - 90 * 86400))
+    os.rename(held, f"{folder}/part-1.parquet")
+    assert st.booking_stream_latest(spark, folder)[0].count() == 2
+
+
+def test_only_the_first_copy_of_a_line_counts(spark):
+    latest, dropped = st.booking_stream_latest(spark, line_files(spark, [(5, 1, LINE), (6, 2, LINE)], [(1, 1, "broken"), (9, 2, "x")]))
+    assert [r["n_versions"] for r in latest.collect()] == [1]
+    assert [(r["line_id"], r["malformed"]) for r in dropped.collect()] == [(1, True)]
+
+
+def test_unfinished_attempt_is_not_read(spark):
+    folder = line_files(spark, [(1, 1, LINE), (2, 2, LINE)])
+    assert st.feed_arrival_monitor(spark, folder).first()["n_rows"] == 2
+    home = engine.stream_home(spark, "feed_arrival", folder)
+    written = spark.read.parquet(f"{home}/events").drop("batch_id", "attempt")
+    written.limit(1).write.parquet(f"{home}/events/batch_id=0/attempt=0")
+    assert st.feed_arrival_monitor(spark, folder).first()["n_rows"] == 2
