@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def balanced_sample(rows: DataFrame, label: str, order: str, most: int) -> pd.DataFrame:
-    """At most ``most`` rows of each label, in the order of a hash of ``order``."""
-    low = Window.partitionBy(label).orderBy(F.xxhash64(order), order)
-    return rows.withColumn("_n", F.row_number().over(low)).where(F.col("_n") <= most).drop("_n").toPandas()
+    """At most ``most`` rows of label 0 and of label 1, in the order of a hash of ``order``.
+
+    Each task offers no more rows than that, so nothing gathers however many there are.
+    """
+    some = [rows.where(F.col(label) == value).orderBy(F.xxhash64(order), order).limit(most) for value in (0, 1)]
+    return some[0].union(some[1]).toPandas()
 
 
 def fit_logistic(owner: np.ndarray, feature: np.ndarray, value: np.ndarray, target: np.ndarray, width: int,
