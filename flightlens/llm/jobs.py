@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm import (exact_dedup, fingerprints, language_id, line_dedup, mixing, near_duplicates, packing, quality,
-                            token_files, tokens, toxicity)
+                            token_files, toxicity)
 from flightlens.llm.common import stored
 from flightlens.sources.sinks import fresh_dir
 from flightlens.sources.tables import read_table
@@ -48,8 +48,9 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    ids = tokens.token_ids(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    pieces = packing.cut_documents(ids).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    docs = read_table(spark, data_dir, "documents")
+    pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack_pieces(stored(pieces, "pack-pieces"))
 
 

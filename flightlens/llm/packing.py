@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.llm.common import map_batches, stored
-from flightlens.llm.tokens import token_ids
+from flightlens.llm.tokens import token_batches
 
 CLASSES = 128
 #: Column generation ends when the plan is within this share of the optimum.
@@ -109,21 +109,22 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> li
     return plan
 
 
-def cut_documents(tokens: DataFrame, length: int = 1024) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 1024) -> DataFrame:
     """Pieces of at most ``length`` ids: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids``.
 
-    ``tokens`` has ``doc_id`` and ``ids``. Each document is cut from its start,
-    so only its last piece can be shorter. Documents without ids give no piece.
+    ``docs`` has ``doc_id`` and ``text``; each text's ids end with ``end_id``, so
+    a null or empty text is one piece. Documents are cut from their start, so
+    only the last piece can be shorter.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in token_batches(batches, tokenizer_path, end_id):
             rows = [(doc_id, start, min(length, len(ids) // 4 - start), len(ids) // 4, ids[4 * start:4 * (start + length)])
                     for doc_id, ids in zip(batch["doc_id"], batch["ids"]) for start in range(0, len(ids) // 4, length)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
 
     return map_batches(
-        tokens.select("doc_id", "ids"), cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
+        docs.select("doc_id", "text"), cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, length: int = 1024) -> DataFrame:
@@ -180,5 +181,5 @@ def pack_corpus(docs: DataFrame, tokenizer_path: str, end_id: int, length: int =
 
     A null text counts as empty and gives its end id; a row that is there twice is packed twice.
     """
-    pieces = stored(cut_documents(token_ids(docs, tokenizer_path, end_id), length), "pack-pieces")
+    pieces = stored(cut_documents(docs, tokenizer_path, end_id, length), "pack-pieces")
     return packed_sequences(pack_pieces(pieces, length))

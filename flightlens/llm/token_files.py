@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.llm.common import map_batches
-from flightlens.llm.tokens import token_ids
+from flightlens.llm.tokens import token_batches
 
 BLOCK = 512
 SEGMENT_IDS = 1 << 20
@@ -96,7 +96,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     written each. No documents give files without segments.
     """
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    map_batches(token_ids(ordered, tokenizer_path, end_id), _segments, SEGMENT).write.parquet(path)
+    map_batches(ordered, lambda batches: _segments(token_batches(batches, tokenizer_path, end_id)), SEGMENT).write.parquet(path)
 
 
 def _segment_table(spark: SparkSession, path: str) -> DataFrame:

@@ -15,10 +15,6 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from flightlens.llm.common import map_batches
 
 #: White space as Unicode defines it; Python's \s and str.split() add the four separators.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -116,21 +112,14 @@ def piece_tokenizer(path: str) -> PieceTokenizer:
     return PieceTokenizer(path)
 
 
-def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str = "doc_id",
-              text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``ids``: the ids of each whole text, then ``end_id``, 4 bytes each, little-endian.
+def token_batches(batches: Iterator[pd.DataFrame], tokenizer_path: str, end_id: int) -> Iterator[pd.DataFrame]:
+    """Inside a task: ``doc_id`` and ``ids`` for rows of ``doc_id`` and ``text``.
 
-    A null text counts as empty. Rows repeated under one id stay apart.
+    The ids are those of the whole text, then ``end_id``, 4 bytes each,
+    little-endian. A null text counts as empty. Rows repeated under one id stay apart.
     """
-    last = np.array([end_id], dtype="<u4").tobytes()
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = piece_tokenizer(tokenizer_path)
-        for batch in batches:
-            for low in range(0, len(batch), 512):
-                part = batch.iloc[low:low + 512]
-                yield pd.DataFrame({id_col: part["_id"], "ids": [ids + last for ids in tokenizer.encode(part["_text"])]})
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return map_batches(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")),
-                       encode, f"`{id_col}` {kind}, ids binary")
+    tokenizer, last = piece_tokenizer(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
+    for batch in batches:
+        for low in range(0, len(batch), 512):
+            part = batch.iloc[low:low + 512]
+            yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [ids + last for ids in tokenizer.encode(part["text"])]})
