@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 from struct import pack
 from unicodedata import is_normalized
 
@@ -25,7 +26,8 @@ SPACED = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_SIGNS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512)))
 BLANK_SIGN = chr(BYTE_SIGNS[0x20])
-MARKS = frozenset(".,;:!?")
+#: ASCII marks that the tokenizers part from a word before them; an apostrophe may belong to it.
+MARKS = punctuation.replace("'", "")
 WORDS = re.compile(f"[^{SPACE}]+")
 
 
@@ -53,8 +55,11 @@ class PieceTokenizer:
             return WORDS.findall(text) if odd else text.split()
         if odd or len(text.split()) != text.count(" ") + text.count("\n") + 1:
             return SPACED.findall(text)
-        first, *rest = text.split(" ")  # single blanks only: each belongs to the word after it
-        return [first, *[" " + word for word in rest]]
+        pieces = []
+        for line in text.split("\n"):  # single separators only: a blank belongs to the word after it
+            first, *rest = line.split(" ")
+            pieces += ["\n", first, *[" " + word for word in rest]]
+        return pieces[1:]
 
     def spelling(self, word: str) -> str | None:
         """A word of letters only, with or without a blank before it, as the vocabulary spells it.
@@ -76,9 +81,10 @@ class PieceTokenizer:
         known, tokenize, others, marked = self.known, self.tokenizer.model.tokenize, [], []
         for piece in pieces:
             word = piece
-            if piece[-1] in MARKS and piece[:-1].strip(" ").isalpha():
-                word = piece[:-1]  # the tokenizer always separates a word from the mark after it
-                marked.append(piece)
+            bare = piece.rstrip(MARKS)
+            if bare is not piece and bare.lstrip(" ").isalpha() and len(bare) < len(piece):
+                word = bare
+                marked.append((piece, bare, piece[len(bare):]))
                 if word in known:
                     continue
             if (spelt := self.spelling(word)) is None:
@@ -86,11 +92,11 @@ class PieceTokenizer:
             else:
                 ids = [token.id for token in tokenize(spelt)]
                 known[word] = pack(f"<{len(ids)}I", *ids)
-        others += MARKS.difference(known)
+        others += {mark for _, _, mark in marked}.difference(known)
         for piece, got in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             known[piece] = pack(f"<{len(got.ids)}I", *got.ids)
-        for piece in marked:
-            known[piece] = known[piece[:-1]] + known[piece[-1]]
+        for piece, word, mark in marked:
+            known[piece] = known[word] + known[mark]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers. Null counts as empty."""
