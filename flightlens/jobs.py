@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flightlens.operators import profiling as pf
 from flightlens.operators import quality as qa
 from flightlens.operators.relational import dedup_by_key, sample_rows
-from flightlens.plans import batch, roundtrip
+from flightlens.plans import batch, history, journeys, roundtrip
 from flightlens.plans import deliveries as dl
 from flightlens.plans import features as ft
 from flightlens.plans import reports as rp
@@ -25,7 +25,7 @@ from flightlens.plans import segments as sgm
 from flightlens.plans import warehouse as wh
 from flightlens.plans.airline_tables import AirlineTables
 from flightlens.sources import schemas
-from flightlens.sources.sinks import fresh_dir
+from flightlens.sources.sinks import fresh_dir, stored
 from flightlens.sources.tables import read_table, table_path
 from flightlens.streaming import airline as st
 
@@ -520,3 +520,63 @@ def booking_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered feed files checked against the sender's line counts."""
     return dl.delivery_completeness(read_table(spark, data_dir, "feed_manifest"), read_table(spark, data_dir, "feed_lines"))
+
+
+# ------------------------------------------------------- history and journeys
+
+def customer_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past-year travel of each customer at thirteen month ends, written as a table."""
+    return stored(history.customer_feature_history(_tables(spark, data_dir).flown_segments), "feature-history")
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose fixed-centre segment differs from that of a year before."""
+    t = _tables(spark, data_dir)
+    return history.segment_migration(t.dim_customer, t.flown_segments)
+
+
+def saved_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past-year flyers added, removed or changed between two saved month ends."""
+    return history.saved_run_diff(_tables(spark, data_dir).flown_segments)
+
+
+def next_year_flyer_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated probability that each customer flies in the coming year."""
+    scores, _quality = history.next_year_flyer_model(_tables(spark, data_dir).flown_segments)
+    return scores
+
+
+def delivery_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready customer features after the accepted deliveries are merged in.
+
+    The merged customers and bookings and the refreshed features are written as
+    tables. The stored feeds stay as they are, so a second run gives the same.
+    """
+    t = _tables(spark, data_dir)
+    customers = stored(customer_upsert(spark, data_dir).drop("source"), "merged-customers")
+    delivered = booking_feed_load(spark, data_dir).drop("file_name", "line_no")
+    bookings = stored(t.fact_booking.unionByName(delivered), "merged-bookings")
+    merged = t.replaced(traveler=customers, fact_booking=bookings)
+    return stored(merged.customer_features_treated, "refreshed-features")
+
+
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments on hand 90 to 0 days before departure, per route and month."""
+    return journeys.booking_pace(_tables(spark, data_dir).fact_booking)
+
+
+def origin_destination_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys per pair of true end points, connecting segments joined."""
+    return journeys.origin_destination_demand(_tables(spark, data_dir).fact_booking)
+
+
+def station_connection_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of connection times at each station."""
+    t = _tables(spark, data_dir)
+    return journeys.station_connection_times(t.fact_booking, t.fact_checkin, flight_leg_latest(spark, data_dir))
+
+
+def feed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines that cannot be used, with the reason, from lines read as a stream."""
+    quarantined, _counts = st.feed_line_quarantine(spark, table_path(data_dir, "feed_lines"))
+    return quarantined

@@ -112,18 +112,27 @@ def check_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def table_diff(old: DataFrame, new: DataFrame, keys: Sequence[str],
-               compare: Sequence[str]) -> DataFrame:
+               compare: Sequence[str], tolerance: dict[str, float] | None = None) -> DataFrame:
     """Rows added, removed and changed between two versions of a keyed table.
 
     Both sides must hold one row per key. Returns the keys, ``change``
     (``added``, ``removed`` or ``changed``) and ``changed_columns``, the
     comma-separated names of the columns that differ (null-safe), in
-    ``compare`` order. Unchanged keys are left out.
+    ``compare`` order. Unchanged keys are left out. Numbers in a column of
+    ``tolerance`` differ only when they are further apart than it says.
     """
     o = old.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in compare], F.lit(True).alias("_in_old"))
     n = new.select(*keys, *[F.col(c).alias(f"_n_{c}") for c in compare], F.lit(True).alias("_in_new"))
     both = o.join(n, on=list(keys), how="full")
-    differs = [F.when(~F.col(f"_o_{c}").eqNullSafe(F.col(f"_n_{c}")), F.lit(c)) for c in compare]
+
+    limits = tolerance or {}
+
+    def differ(c: str) -> Column:
+        a, b = F.col(f"_o_{c}"), F.col(f"_n_{c}")
+        close = F.abs(a - b) <= limits[c] if c in limits else F.lit(False)
+        return ~(a.eqNullSafe(b) | F.coalesce(close, F.lit(False)))
+
+    differs = [F.when(differ(c), F.lit(c)) for c in compare]
     change = (F.when(F.col("_in_old").isNull(), F.lit("added"))
               .when(F.col("_in_new").isNull(), F.lit("removed"))
               .otherwise(F.lit("changed")))

@@ -29,6 +29,12 @@ class AirlineTables:
                     settings: Settings = DEFAULTS) -> AirlineTables:
         return cls(Tables(spark, data_dir), settings)
 
+    def replaced(self, **tables: DataFrame) -> AirlineTables:
+        """The same tables with some of them replaced; all that derive from these follow."""
+        new = AirlineTables(self.tables, self.settings)
+        vars(new).update(tables)
+        return new
+
     @property
     def spark(self) -> SparkSession:
         return self.tables.spark

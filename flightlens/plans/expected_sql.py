@@ -635,3 +635,99 @@ reach(src, dst) AS (
   UNION
   SELECT r.src, a.dst FROM reach r JOIN adjacent a ON r.dst = a.src)
 SELECT src AS cust_id, min(dst) AS group_id, count(*) AS group_size FROM reach GROUP BY src"""
+
+_HISTORY_CTE = _FLOWN_CTE + """,
+history AS (
+  SELECT m::DATE AS as_of_dt, cust_id,
+         count(*) FILTER (WHERE flt_leg_dprt_ts > m - INTERVAL 1 YEAR)::DOUBLE AS cmcnt_seg_tvl_p1y,
+         count(*) FILTER (WHERE flt_leg_dprt_ts > m - INTERVAL 1 YEAR AND haul_type = 'L')::DOUBLE
+           AS cmcnt_lh_seg_tvl_p1y,
+         sum(CASE WHEN flt_leg_dprt_ts > m - INTERVAL 1 YEAR THEN rev_amt::DOUBLE ELSE 0 END) AS cmsum_rev_tvl_p1y,
+         (m::DATE - max(flt_leg_dprt_ts))::INTEGER AS cmcnt_days_last_flt
+  FROM flown JOIN (SELECT last_day(DATE '2013-07-01' + to_months(i::INTEGER)) AS m FROM range(13) r(i)) ends
+    ON flt_leg_dprt_ts <= m
+  GROUP BY m, cust_id)"""
+
+CUSTOMER_FEATURE_HISTORY_SQL = _with(_HISTORY_CTE, "SELECT * FROM history")
+
+SEGMENT_MIGRATION_SQL = _with(_HISTORY_CTE + "," + _DIM_CUSTOMER_CTE + """,
+states AS (
+  SELECT c.cust_id, d.m, coalesce(cmcnt_seg_tvl_p1y, 0) AS s, coalesce(cmcnt_lh_seg_tvl_p1y, 0) AS l,
+         coalesce(cmsum_rev_tvl_p1y, 0) AS r
+  FROM (SELECT DISTINCT cust_id FROM dim_customer) c
+  CROSS JOIN (VALUES (DATE '2013-07-31'), (DATE '2014-07-31')) d(m)
+  LEFT JOIN history h ON h.cust_id = c.cust_id AND h.as_of_dt = d.m),
+distances AS (
+  SELECT *, s * s + l * l + r * r AS d0, (s - 4) ** 2 + (l - 1) ** 2 + (r - 2500) ** 2 AS d1,
+         (s - 15) ** 2 + (l - 5) ** 2 + (r - 12000) ** 2 AS d2 FROM states),
+labels AS (
+  SELECT *, CASE WHEN d0 <= d1 AND d0 <= d2 THEN 0 WHEN d1 <= d2 THEN 1 ELSE 2 END AS segment FROM distances)""", """
+SELECT a.cust_id, b.segment AS segment_before, a.segment AS segment_after, b.r AS revenue_before, a.r AS revenue_after
+FROM labels a JOIN labels b ON a.cust_id = b.cust_id AND a.m > b.m WHERE a.segment <> b.segment""")
+
+SAVED_RUN_DIFF_SQL = _with(_HISTORY_CTE + """,
+flyers AS (SELECT * FROM history WHERE cmcnt_seg_tvl_p1y > 0),
+sides AS (
+  SELECT coalesce(o.cust_id, n.cust_id) AS cust_id, o.cust_id IS NULL AS added, n.cust_id IS NULL AS removed,
+         concat_ws(',',
+           CASE WHEN o.cmcnt_seg_tvl_p1y <> n.cmcnt_seg_tvl_p1y THEN 'cmcnt_seg_tvl_p1y' END,
+           CASE WHEN o.cmcnt_lh_seg_tvl_p1y <> n.cmcnt_lh_seg_tvl_p1y THEN 'cmcnt_lh_seg_tvl_p1y' END,
+           CASE WHEN abs(o.cmsum_rev_tvl_p1y - n.cmsum_rev_tvl_p1y) > 0.001
+                  OR (o.cmsum_rev_tvl_p1y IS NULL) <> (n.cmsum_rev_tvl_p1y IS NULL)
+                THEN 'cmsum_rev_tvl_p1y' END) AS names
+  FROM (SELECT * FROM flyers WHERE as_of_dt = '2014-06-30') o
+  FULL JOIN (SELECT * FROM flyers WHERE as_of_dt = '2014-07-31') n ON o.cust_id = n.cust_id)""", """
+SELECT cust_id, CASE WHEN added THEN 'added' WHEN removed THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN added OR removed THEN '' ELSE names END AS changed_columns
+FROM sides WHERE added OR removed OR names <> ''""")
+
+BOOKING_PACE_SQL = _with(_FACT_BOOKING_CTE + """,
+dated AS (SELECT *, """ + _DATE.format(c="flt_leg_dprt_dt") + """ AS d FROM fact_booking WHERE psj_id IS NOT NULL),
+days AS (SELECT *, strftime(d - days_before, '%Y-%m-%d') AS t
+         FROM dated CROSS JOIN (VALUES (90), (60), (30), (14), (7), (0)) v(days_before) WHERE d <= '2014-07-31')""", """
+SELECT sch_leg_orig_cd, sch_leg_dest_cd, strftime(d, '%Y-%m') AS month, days_before,
+       count(DISTINCT psj_id) AS n_segments
+FROM days
+WHERE left(bk_active_tm, 10) <= t AND (bk_inactive_tm IS NULL OR left(bk_inactive_tm, 10) > t)
+  AND action_cd IS DISTINCT FROM 'XX'
+GROUP BY ALL""")
+
+ORIGIN_DESTINATION_DEMAND_SQL = _with("RECURSIVE " + _SEGMENT_MASTER_CTE.lstrip() + """,
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY cust_id, pnr, pnr_creation_dt
+                               ORDER BY seg_num, flt_leg_dprt_tm, psj_id) AS place
+  FROM latest WHERE psj_id IS NOT NULL AND action_cd IS DISTINCT FROM 'XX'),
+linked AS (
+  SELECT b.*, coalesce(a.conn_next = 1 AND b.conn_prev = 1 AND a.sch_leg_dest_cd = b.sch_leg_orig_cd, false) AS goes_on
+  FROM ordered b LEFT JOIN ordered a ON a.cust_id = b.cust_id AND a.pnr = b.pnr
+    AND a.pnr_creation_dt = b.pnr_creation_dt AND a.place = b.place - 1),
+walk AS (
+  SELECT psj_id AS start, sch_leg_orig_cd AS orig_cd, cust_id, pnr, pnr_creation_dt, place, sch_leg_dest_cd AS dest_cd,
+         1 AS n
+  FROM linked WHERE NOT goes_on
+  UNION ALL
+  SELECT w.start, w.orig_cd, w.cust_id, w.pnr, w.pnr_creation_dt, l.place, l.sch_leg_dest_cd, w.n + 1
+  FROM walk w JOIN linked l ON l.cust_id = w.cust_id AND l.pnr = w.pnr AND l.pnr_creation_dt = w.pnr_creation_dt
+    AND l.place = w.place + 1 AND l.goes_on),
+journeys AS (SELECT start, orig_cd, arg_max(dest_cd, n) AS dest_cd, max(n) AS n FROM walk GROUP BY start, orig_cd)""", """
+SELECT orig_cd, dest_cd, count(*) AS n_journeys, count(*) FILTER (WHERE n > 1) AS n_connecting,
+       sum(n)::BIGINT AS n_segments
+FROM journeys GROUP BY orig_cd, dest_cd""")
+
+STATION_CONNECTION_TIMES_SQL = _with(_SEGMENT_MASTER_CTE + """,
+leg AS (""" + FLIGHT_LEG_LATEST_SQL + """),
+once AS (SELECT DISTINCT psj_id, cust_id, pnr, pnr_creation_dt, seg_num, conn_next, conn_prev, sch_leg_orig_cd,
+                sch_leg_dest_cd, flight_leg_id FROM segment_master WHERE travel_flag AND psj_id IS NOT NULL),
+pairs AS (
+  SELECT b.sch_leg_orig_cd AS station_cd,
+         floor(date_diff('second',
+           try_strptime(coalesce(x.act_arrv_tm, x.flt_leg_arrv_tm), '%Y-%m-%d %H:%M:%S'),
+           try_strptime(coalesce(y.act_dprt_tm, y.flt_leg_dprt_tm), '%Y-%m-%d %H:%M:%S')) / 1800.0)::INTEGER * 30 AS bin
+  FROM once a JOIN once b ON a.cust_id = b.cust_id AND a.pnr = b.pnr AND a.pnr_creation_dt = b.pnr_creation_dt
+    AND b.seg_num = a.seg_num + 1 AND a.conn_next = 1 AND b.conn_prev = 1 AND a.sch_leg_dest_cd = b.sch_leg_orig_cd
+  LEFT JOIN leg x ON x.flight_leg_id = a.flight_leg_id LEFT JOIN leg y ON y.flight_leg_id = b.flight_leg_id)""", """
+SELECT station_cd, bin AS bin_lower, count(*) AS n_connections,
+       CASE WHEN bin IS NOT NULL THEN
+         (SELECT count(*) FROM pairs q WHERE q.station_cd = p.station_cd AND q.bin <= p.bin)::DOUBLE
+         / (SELECT count(*) FROM pairs q WHERE q.station_cd = p.station_cd AND q.bin IS NOT NULL) END AS share_up_to
+FROM pairs p GROUP BY station_cd, bin""")
