@@ -39,15 +39,15 @@ def missing_rate(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def profile_columns(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True,
-                    rsd: float = 0.01) -> DataFrame:
+                    lg_k: int = 14) -> DataFrame:
     """Per column: rows, non-nulls, distinct values, min, max, mean and stddev.
 
     Minimum and maximum compare numbers as numbers and text by code point and
     are rendered as text; mean and sample standard deviation are given for
     numeric columns only. With ``exact`` the distinct count is exact (a
     grouped count over the unpivoted values); otherwise it is a HyperLogLog
-    estimate with relative standard deviation ``rsd``, whose shuffle carries
-    one sketch per column and task instead of the values.
+    estimate from sketches of 2^``lg_k`` buckets (a relative standard deviation
+    of about 0.8 / sqrt(2^lg_k)), taken in the same pass as everything else.
     """
     cols = list(cols or df.columns)
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -56,6 +56,9 @@ def profile_columns(df: DataFrame, cols: Sequence[str] | None = None, exact: boo
         aggs += [F.count(col).alias(f"_n{i}"), F.min(col).alias(f"_lo{i}"), F.max(col).alias(f"_hi{i}")]
         if _is_numeric(df, c):
             aggs += [F.avg(col).alias(f"_mean{i}"), F.stddev_samp(col).alias(f"_sd{i}")]
+        if not exact:
+            sketch = F.hll_sketch_agg(col.cast("string"), F.lit(lg_k))
+            aggs.append(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias(f"_distinct{i}"))
     stats = df.agg(*aggs)
     entries = []
     for i, c in enumerate(cols):
@@ -63,27 +66,22 @@ def profile_columns(df: DataFrame, cols: Sequence[str] | None = None, exact: boo
         entries.append(F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"_n{i}").alias("non_null"),
+            *([] if exact else [F.col(f"_distinct{i}").alias("approx_distinct")]),
             F.col(f"_lo{i}").cast("string").alias("min_value"),
             F.col(f"_hi{i}").cast("string").alias("max_value"),
             (F.col(f"_mean{i}") if numeric else F.lit(None).cast("double")).alias("mean"),
             (F.col(f"_sd{i}") if numeric else F.lit(None).cast("double")).alias("stddev"),
         ))
     summary = stats.select(F.col("_rows").alias("rows"), F.inline(F.array(*entries)))
-    # Distinct counts run over the unpivoted (column, value) pairs: exactly as
-    # a distinct then count, or as one HyperLogLog sketch per column (a single
-    # aggregate, so the sketch buffers stay small however many columns).
+    measures = ["min_value", "max_value", "mean", "stddev"]
+    if not exact:
+        return summary.select("column_name", "rows", "non_null", "approx_distinct", *measures)
     values = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
         for c in cols])).alias("_kv")).select("_kv.*").filter(F.col("value").isNotNull())
-    if exact:
-        name = "distinct_values"
-        distinct = values.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias(name))
-    else:
-        name = "approx_distinct"
-        distinct = values.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias(name))
-    out = summary.join(distinct, "column_name", "left")
-    return out.select("column_name", "rows", "non_null", F.coalesce(name, F.lit(0)).alias(name),
-                      "min_value", "max_value", "mean", "stddev")
+    distinct = values.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return summary.join(distinct, "column_name", "left").select(
+        "column_name", "rows", "non_null", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), *measures)
 
 
 def value_histogram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
