@@ -30,6 +30,7 @@ LAZY_JOBS = [
     "customer_revenue_share", "customer_feed_load", "booking_feed_load", "feed_file_audit",
     "customer_delivery_diff", "customer_upsert", "merge_booking_versions", "assign_segments",
     "segment_tier_crosstab", "cabin_mix_by_route", "enrollment_cohorts", "monthly_route_revenue",
+    "booking_pace", "origin_destination_demand", "station_connection_times", "segment_migration",
 ]
 
 
