@@ -9,8 +9,9 @@ Every output is written under a fingerprint of the step's code and of its
 inputs (feed files with their sizes and modification times, or the
 fingerprints of upstream outputs), and recorded in a manifest once its write
 has completed. Running again over the same output folder reuses any output
-whose fingerprint is in the manifest and recomputes the rest: a run stopped half-way resumes where it stopped, and a
-changed feed or step recomputes exactly the outputs that depend on it.
+whose fingerprint is in the manifest and recomputes the rest: a run stopped half-way
+resumes where it stopped, and a changed feed or step recomputes exactly the
+outputs that depend on it.
 Nothing is deleted; an interrupted write is simply never used.
 """
 
@@ -44,10 +45,14 @@ FEED_TABLES = ["traveler", "member_lvl", "booking", "ticket", "checkin", "flight
 
 @dataclass(frozen=True)
 class Step:
-    """One output: its name, the tables it reads, and how to build it."""
+    """One output: its name, the tables it reads, and how to build it.
+
+    ``report`` names the quality report whose failed checks leave this output empty.
+    """
     name: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
+    report: str | None = None
 
 
 def _travel(segments: DataFrame, flights: DataFrame, settings: Settings) -> DataFrame:
@@ -111,11 +116,11 @@ def _with_settings(fn):
 STEPS: list[Step] = [
     Step("customer_quality_report", ("traveler",), _no_settings(wh.customer_quality_report)),
     Step("booking_quality_report", ("booking",), _with_settings(wh.booking_quality_report)),
-    Step("dim_customer", ("traveler",), _no_settings(wh.dim_customer)),
+    Step("dim_customer", ("traveler",), _no_settings(wh.dim_customer), "customer_quality_report"),
     Step("dim_member", ("member_lvl",), _no_settings(wh.dim_member)),
     Step("dim_geo", ("ref_geo",), _no_settings(wh.dim_geo)),
     Step("dim_flight_leg", ("flight_leg_snapshot",), _no_settings(wh.dim_flight_leg)),
-    Step("fact_booking", ("booking",), _with_settings(wh.fact_booking)),
+    Step("fact_booking", ("booking",), _with_settings(wh.fact_booking), "booking_quality_report"),
     Step("fact_ticket", ("ticket",), _no_settings(wh.fact_ticket)),
     Step("fact_checkin", ("checkin",), _no_settings(wh.fact_checkin)),
     Step("customer_master", ("dim_customer", "dim_member"), _no_settings(wh.customer_master)),
@@ -234,14 +239,29 @@ def _waves(steps: list[Step]) -> list[list[Step]]:
     return waves
 
 
+def _failed_checks(spark: SparkSession, steps: list[Step], paths: dict[str, str]) -> dict[str, list[str]]:
+    """For each output the failed feed checks, as ``report.check``, that it or an output it reads depends on."""
+    failed: dict[str, list[str]] = {}
+    for report in {s.report for s in steps if s.report in paths}:
+        checks = spark.read.parquet(paths[report]).where("failed").select("check_name").collect()  # a row per check
+        failed[report] = [f"{report}.{c.check_name}" for c in checks]
+    for wave in _waves(steps):
+        for step in wave:
+            behind = [*step.inputs, *([step.report] if step.report else [])]
+            own = failed.get(step.name, [])
+            failed[step.name] = sorted({*own, *(check for name in behind for check in failed.get(name, []))})
+    return failed
+
+
 def run_batch(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings = DEFAULTS,
               steps: list[Step] | None = None, stop_after: int | None = None,
               parallelism: int = 4) -> DataFrame:
     """Build every output of the batch run into ``out_dir``; return a manifest.
 
     The manifest has one row per output: ``table_name``, ``fingerprint``,
-    ``path``, ``status`` (``computed`` or ``reused``) and ``rows``. Steps
-    whose inputs are ready run as concurrent Spark jobs (up to
+    ``path``, ``status`` (``computed`` or ``reused``), ``rows`` and
+    ``failed_checks``, the failed feed checks behind an empty or incomplete
+    output. Steps whose inputs are ready run as concurrent Spark jobs (up to
     ``parallelism`` at a time), wave after wave in dependency order. With
     ``stop_after`` the run stops (raising ``StopRun``) once that many steps
     have been computed, as an interrupted run would.
@@ -286,9 +306,11 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, settings: Settin
     ordered = [outputs[s.name] for s in steps]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         counts = list(pool.map(lambda o: spark.read.parquet(o.path).count(), ordered))
-    rows = [(o.name, o.fingerprint, o.path, o.status, n) for o, n in zip(ordered, counts)]
+    failed = _failed_checks(spark, steps, paths)
+    rows = [(o.name, o.fingerprint, o.path, o.status, n, failed[o.name]) for o, n in zip(ordered, counts)]
     return spark.createDataFrame(
-        rows, "table_name string, fingerprint string, path string, status string, rows bigint")
+        rows, "table_name string, fingerprint string, path string, status string, rows bigint, "
+        "failed_checks array<string>")
 
 
 def standing_dir(spark: SparkSession, data_dir: str) -> str:

@@ -77,13 +77,15 @@ def flown_segments(segments: DataFrame, flights: DataFrame) -> DataFrame:
     return segments.filter(F.col("travel_flag")).join(legs, on="flight_leg_id", how="left")
 
 
-def trip_summary(flown: DataFrame) -> DataFrame:
+def trip_summary(flown: DataFrame, measures: dict[str, Column] | None = None) -> DataFrame:
     """Destination, first departure and booking lead time per trip.
 
     A trip is one customer's flown rows of one reservation. Its destination
     is the destination of a single row, or the origin of the last row (by
-    departure time, then segment id) when there are several.
+    departure time, then segment id) when there are several. ``measures`` are
+    further aggregates of a trip's rows, by name.
     """
+    measures = measures or {}
     order = [F.col("flt_leg_dprt_tm"), F.col("psj_id"), F.col("sch_leg_orig_cd"),
              F.col("sch_leg_dest_cd")]
     last = F.max(F.struct(*order))
@@ -91,6 +93,7 @@ def trip_summary(flown: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         last.alias("_last"),
         F.min("flt_leg_dprt_ts").alias("pnrdat_1st_flt_dt"),
+        *[measure.alias(name) for name, measure in measures.items()],
     )
     return trips.select(
         *TRIP_KEY,
@@ -98,34 +101,36 @@ def trip_summary(flown: DataFrame) -> DataFrame:
         .otherwise(F.col("_last.sch_leg_dest_cd")).alias("pnrstr_dst_cd"),
         "pnrdat_1st_flt_dt",
         days_between("pnrdat_1st_flt_dt", parse_date("pnr_creation_dt")).alias("pnrday_lead_bkg_flt"),
+        *measures,
     )
 
 
 def customer_travel_features(flown: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Past-year and all-time travel features of each customer who flew.
 
-    ``flown`` is ``flown_segments``. Three grouped results (per-customer
-    aggregates, the last-five delay sum, and per-trip then per-customer
-    aggregates) are joined on ``cust_id``.
+    ``flown`` is ``flown_segments``. One pass sums it up by trip and the trips
+    by customer; a second finds each customer's last five segments.
     """
     p1y = F.coalesce(F.col("ind_flt_leg_dprt_p1y"), F.lit(False))
-    base = flown.groupBy("cust_id").agg(
-        count_where(p1y).alias("cmcnt_seg_tvl_p1y"),
-        sum_where(p1y, "rev_amt").alias("cmsum_rev_tvl_p1y"),
-        count_where(p1y & (F.col("haul_type") == "L")).alias("cmcnt_lh_seg_tvl_p1y"),
-        sum_where(p1y, "dprt_delay_ind").alias("cmcnt_seg_depdly_p1y"),
-        F.max("flt_leg_dprt_ts").alias("cmdat_seg_tvl_last"),
+    sums = {
+        "cmcnt_seg_tvl_p1y": count_where(p1y),
+        "cmsum_rev_tvl_p1y": sum_where(p1y, "rev_amt"),
+        "cmcnt_lh_seg_tvl_p1y": count_where(p1y & (F.col("haul_type") == "L")),
+        "cmcnt_seg_depdly_p1y": sum_where(p1y, "dprt_delay_ind"),
+    }
+    trips = trip_summary(flown, sums | {"cmdat_seg_tvl_last": F.max("flt_leg_dprt_ts")})
+    travelled = trips.groupBy("cust_id").agg(
+        *[F.sum(name).alias(name) for name in sums],
+        F.max("cmdat_seg_tvl_last").alias("cmdat_seg_tvl_last"),
+        F.mode("pnrstr_dst_cd", deterministic=True).alias("cmstr_mf_dst_cd"),
+        F.avg("pnrday_lead_bkg_flt").alias("cmavg_lead_bkg_flt"),
     )
     last5 = last_n_sum(
         flown, ["cust_id"],
         [F.col("flt_leg_dprt_tm").desc_nulls_last(), F.col("psj_id").desc_nulls_last(),
          F.col("dprt_delay_ind").desc_nulls_last()],
         "dprt_delay_ind", n=settings.last_segments, name="cmcnt_seg_depdly_l5s")
-    per_trip = trip_summary(flown).groupBy("cust_id").agg(
-        F.mode("pnrstr_dst_cd", deterministic=True).alias("cmstr_mf_dst_cd"),
-        F.avg("pnrday_lead_bkg_flt").alias("cmavg_lead_bkg_flt"),
-    )
-    out = base.join(last5, "cust_id", "left").join(per_trip, "cust_id", "left")
+    out = travelled.join(last5, "cust_id", "left")
     return out.select(
         "cust_id", "cmcnt_seg_tvl_p1y", "cmsum_rev_tvl_p1y", "cmcnt_lh_seg_tvl_p1y",
         "cmcnt_seg_depdly_p1y", "cmcnt_seg_depdly_l5s", "cmdat_seg_tvl_last",
