@@ -74,7 +74,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for each document, learnt from the labelled ones that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels)
     return (toxicity.toxicity_scores(docs, model)
             .select("doc_id", is_held_out().alias("held_out"), "score", "predicted"))
 

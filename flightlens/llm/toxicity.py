@@ -56,12 +56,14 @@ def word_places(batches: Iterator[pd.DataFrame], memory: int = 400_000) -> Itera
         yield batch, rows
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
                  sample: int = SAMPLE, identity_terms: Sequence[str] = IDENTITY_TERMS,
                  swap_penalty: float = 10.0) -> tuple[np.ndarray, np.ndarray, float]:
     """Places, their weights and the intercept, learnt from at most ``sample`` rows of each label.
 
-    Rows without text or label teach nothing. With fewer than two labels the
+    ``docs`` has the texts and ``labels`` the labels, both by ``id_col``. The
+    sample is drawn from ids and labels alone, so no text is shuffled. Rows
+    without text or label teach nothing. With fewer than two labels the
     model scores everything by the share of toxic rows, or 0 without rows.
     """
 
@@ -69,14 +71,12 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
         for batch, rows in word_places(batches):
             yield pd.DataFrame({"place": rows, "toxic": batch["toxic"]})
 
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"),
-                           F.col(id_col).alias("id")).dropna()
-    low = rows.select("id", "toxic")
-    chosen = balanced_sample(low, "toxic", "id", sample)
-    spark = labelled.sparkSession
-    picked = spark.createDataFrame([(int(i),) for i in chosen["id"]], "id bigint")
-    learnt = map_batches(rows.join(F.broadcast(picked.distinct()), "id", "left_semi"), features,
-                         "place array<int>, toxic int").toPandas()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).dropna()
+    chosen = balanced_sample(texts.select("id").join(known, "id"), "toxic", "id", sample)
+    picked = docs.sparkSession.createDataFrame(
+        [(int(i), int(t)) for i, t in zip(chosen["id"], chosen["toxic"])], "id bigint, toxic int").distinct()
+    learnt = map_batches(texts.join(F.broadcast(picked), "id"), features, "place array<int>, toxic int").toPandas()
     target = learnt["toxic"].to_numpy(float)
     if len(set(target)) < 2:
         return np.zeros(0, int), np.zeros(0), 30.0 * (2 * target.mean() - 1) if len(target) else -30.0

@@ -35,7 +35,7 @@ def test_naming_a_group_is_not_held_against_a_text(make_docs):
     asked = make_docs(["the women went to the market", "the people went to the market", "total idiots", None])
 
     def scores(penalty):
-        model = toxicity.fit_toxicity(labelled, swap_penalty=penalty)
+        model = toxicity.fit_toxicity(labelled, labelled, swap_penalty=penalty)
         return [r["score"] for r in sorted(toxicity.toxicity_scores(asked, model).collect())]
 
     held, plain = scores(10.0), scores(0.0)
