@@ -3,21 +3,24 @@
 At each line a passage hash covers that line and the following ones until there
 are enough words. Of the passage hashes that start within one window, the least
 is a fingerprint. Two documents that share a long enough run of lines have the
-same windows there, so they are sure to share a fingerprint. Each fingerprint's
-first occurrence is matched with all later ones, the matches are extended line
-by line both ways, and the later runs are deleted.
+same windows there, so they are sure to share a fingerprint. Documents with a
+fingerprint that occurs twice are then compared on all their passages: each one
+that occurs earlier is deleted, whichever document has it, so a repeated run
+goes as a whole even if its parts first occurred in different places.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from flightlens.llm.common import attach, stored, text_or_empty
 
 #: Words that a passage hash covers, and words within which one hash is chosen.
 PASSAGE_WORDS = 25
 WINDOW_WORDS = 25
+BLANKS = " \t\r\x0b\x0c"
 
 
 def line_words(line: Column) -> Column:
@@ -28,7 +31,7 @@ def line_words(line: Column) -> Column:
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    passage_words: int = PASSAGE_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``id_col`` and ``lines``, the sorted line numbers (from 0) that repeat an earlier passage.
+    """``id_col`` and ``runs``, the first and last line (from 0) of each run that repeats earlier passages.
 
     Every run of whole lines with at least ``passage_words + window_words``
     words that occurs earlier, in a smaller id or further up, is found; a run
@@ -36,42 +39,42 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Documents without repeated passages are not returned. Ids must be unique.
     """
     lines = (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("line", "text"))
-             .select("id", "line", F.btrim("text", F.lit(" \t\r\x0b\x0c")).alias("text")).where("text <> ''")
+             .select("id", "line", F.btrim("text", F.lit(BLANKS)).alias("text")).where("text <> ''")
              .select("id", "line", F.xxhash64("text").alias("hash"), line_words(F.col("text")).alias("words")))
     in_doc = Window.partitionBy("id").orderBy("line")
-    placed = (lines.withColumn("place", F.row_number().over(in_doc) - 1)
-              .withColumn("before", F.sum("words").over(in_doc) - F.col("words")))
+    placed = lines.withColumn("end", F.sum("words").over(in_doc)).withColumn("before", F.col("end") - F.col("words"))
     by_words = Window.partitionBy("id").orderBy("before")
-    passage, window = by_words.rangeBetween(0, passage_words - 1), by_words.rangeBetween(0, window_words - 1)
-    full = F.sum("words").over(passage) >= passage_words
-    hashed = placed.withColumn("passage", F.when(full, F.xxhash64(F.collect_list("hash").over(passage))))
-    chosen = F.min(F.when(F.col("passage").isNotNull(), F.struct("passage", "place"))).over(window)
-    marked = stored(hashed.withColumn("chosen", chosen).select("id", "line", "place", "hash", "chosen"), "line-hashes")
-
-    found = marked.where("chosen IS NOT NULL").select("id", "chosen.passage", "chosen.place").distinct()
-    firsts = stored(found.groupBy("passage").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+    ahead, window = by_words.rangeBetween(0, passage_words - 1), by_words.rangeBetween(0, window_words - 1)
+    behind = Window.partitionBy("id").orderBy("end").rangeBetween(1 - passage_words, 0)
+
+    def passage(over: WindowSpec, wanted: Column) -> Column:
+        return F.when(wanted, F.struct(F.xxhash64(F.collect_list("hash").over(over)).alias("passage"),
+                                       F.min("line").over(over).alias("low"), F.max("line").over(over).alias("high")))
+
+    # A passage that ends at a line differs from all that start at one only if it is long enough without that line.
+    hashed = (placed.withColumn("ahead", passage(ahead, F.sum("words").over(ahead) >= passage_words))
+              .withColumn("behind", passage(behind, F.sum("words").over(behind) - F.col("words") >= passage_words)))
+    marked = stored(hashed.withColumn("chosen", F.min("ahead").over(window)).where("ahead IS NOT NULL OR behind IS NOT NULL")
+                    .select("id", "ahead", "behind", "chosen"), "line-passages")
+
+    found = marked.where("chosen IS NOT NULL").select("id", "chosen.passage", "chosen.low").distinct()
+    twice = stored(found.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-fingerprints")
+    alike = stored(attach(found, twice, "passage", "n", "id").select("id").distinct(), "repeating-documents")
+
+    passages = (marked.join(alike, "id").select("id", F.explode(F.array("ahead", "behind")).alias("p"))
+                .where("p IS NOT NULL").select("id", "p.*"))
+    firsts = stored(passages.groupBy("passage").agg(F.min(F.struct("id", "low", "high")).alias("first"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1"), "first-passages")
-    spot = F.struct("id", "place")
-    matches = (attach(found, firsts, "passage", "n", "id").where(spot > F.col("first"))
-               .select("id", "place", F.col("first.id").alias("from_id"), F.col("first.place").alias("from_place")))
-    # An extension ends where the next match begins, so every line is compared at most twice.
-    in_order = Window.partitionBy("id").orderBy("place")
-    matches = stored(matches.withColumn("low", F.coalesce(F.lag("place").over(in_order) + 1, F.lit(0)))
-                     .withColumn("high", F.lead("place").over(in_order)), "line-matches")
-
-    hashes = (marked.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("place", "hash", "line"))).alias("all")))
-    sources = matches.groupBy(F.col("from_id")).agg(F.count(F.lit(1)).alias("n"))
-    source_lines = stored(hashes.join(sources, F.col("id") == F.col("from_id"))
-                          .select("from_id", F.col("all.hash").alias("theirs"), "n"), "source-lines")
-    both = (attach(matches, source_lines, "from_id", "n", "id").drop("n").join(hashes, "id")
-            .withColumn("own", F.col("all.hash")))
-    differs = "i -> NOT (own[i] <=> get(theirs, from_place + i - place))"
-    end = F.expr(f"coalesce(try_element_at(filter(sequence(place, greatest(place, least(coalesce(high, size(own)), size(own)) - 1)), {differs}), 1), "
-                 "greatest(place + 1, least(coalesce(high, size(own)), size(own))))")
-    start = F.expr(f"coalesce(try_element_at(filter(sequence(least(low, place), place), {differs}), -1) + 1, least(low, place))")
-    runs = both.select("id", F.explode(F.slice(F.col("all.line"), start + 1, end - start)).alias("line"))
-    return (runs.groupBy("id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
-            .select(F.col("id").alias(id_col), "lines"))
+    later = (attach(passages, firsts, "passage", "n", "id")
+             .where((F.col("id") > F.col("first.id")) | (F.col("low") > F.col("first.high"))).select("id", "low", "high"))
+    # Overlapping passages make one run.
+    in_order = Window.partitionBy("id").orderBy("low", "high")
+    reached = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (later.withColumn("starts", (F.col("low") > F.coalesce(reached, F.lit(-1))).cast("int"))
+            .withColumn("run", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("id", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+    return (runs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("runs"))
+            .select(F.col("id").alias(id_col), "runs"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
@@ -79,10 +82,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Other columns and texts without repeats are unchanged; a null text stays null.
     """
-    repeats = repeated_lines(docs, id_col, text_col, **how).select(F.col(id_col).alias("id"), "lines")
+    repeats = repeated_lines(docs, id_col, text_col, **how).select(F.col(id_col).alias("id"), "runs")
     rows = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("row")).join(repeats, "id", "left")
     text = F.col("row")[text_col]
-    kept = F.filter(F.split(text, "\n"), lambda line, k: ~F.array_contains("lines", k))
-    clean = F.when(F.col("lines").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    lines = F.split(text, "\n")
+    kept = F.filter(lines, lambda line, k: (F.btrim(line, F.lit(BLANKS)) == "")
+                    | ~F.exists("runs", lambda run: k.between(run["low"], run["high"])))
+    rows = rows.withColumn("kept", F.when(F.col("runs").isNotNull(), kept))
+    clean = F.when(F.col("runs").isNull(), text).otherwise(F.array_join("kept", "\n"))
     return rows.select(*[(clean if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"],
-                       F.coalesce(F.size("lines"), F.lit(0)).alias("removed_lines"))
+                       F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).alias("removed_lines"))

@@ -116,6 +116,13 @@ def test_repeated_passages_go_and_short_ones_stay(make_docs):
     assert drop_repeated_lines(make_docs([])).count() == 0
 
 
+def test_a_run_goes_whole_if_its_middle_occurred_before(make_docs):
+    run = [passage("h", 15), passage("m", 30), passage("t", 15)]
+    rows = [f"{run[1]}\none", "\n".join(["two", *run]), "\n".join(["three", *run, "end"])]
+    kept = {r["doc_id"]: r["text"] for r in drop_repeated_lines(make_docs(rows)).collect()}
+    assert kept == {0: rows[0], 1: f"two\n{run[0]}\n{run[2]}", 2: "three\nend"}
+
+
 def test_every_long_repeated_line_is_gone(documents):
     left = {}
     for row in drop_repeated_lines(documents.select("doc_id", "text")).collect():
