@@ -1,8 +1,10 @@
-"""Passages repeated across documents, found by winnowing over line hashes.
+"""Passages repeated across documents, found by winnowing over hashes of short units.
 
-At each line a passage hash covers that line and the following ones until there
-are enough words. Of the passage hashes that start within one window, the least
-is a fingerprint. Two documents that share a long enough run of lines have the
+Lines are cut into units after punctuation marks, and where there are none for
+long, into words. So the borders depend on nothing but the text around them, and
+a passage is cut alike wherever in a line it stands. At each unit a passage hash
+covers that unit and the following ones until there are enough words. Of the passage hashes that start within one window, the least
+is a fingerprint. Two documents that share a long enough run of units have the
 same windows there, so they are sure to share a fingerprint. Documents with a
 fingerprint that occurs twice are then compared on all their passages: each one
 that occurs earlier is deleted, whichever document has it, so a repeated run
@@ -21,43 +23,63 @@ from flightlens.llm.common import attach, stored, text_or_empty
 PASSAGE_WORDS = 25
 WINDOW_WORDS = 25
 BLANKS = " \t\r\x0b\x0c"
+#: A blank after a punctuation mark, where a unit ends, and the words from which a unit without marks is cut further.
+AFTER_MARK = r" (?<=[^\p{L}\p{N}\p{M}\s] )"
+UNIT_WORDS = 25
 
 
-def line_words(line: Column) -> Column:
-    """Words of a line that has no white space around it."""
-    uneven = F.instr(line, "  ") + F.instr(line, "\t") > 0
-    return F.when(uneven, F.size(F.split(line, r"\s+"))).otherwise(F.size(F.split(line, " "))).cast("bigint")
+def line_units(line: Column) -> Column:
+    """A line's units in order; joined by blanks they give the line again."""
+    parts = F.split(line, AFTER_MARK)
+    return F.flatten(F.transform(parts, lambda part: F.when(F.regexp_count(part, F.lit(" ")) >= UNIT_WORDS, F.split(part, " "))
+                                 .otherwise(F.array(part))))
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def unit_words(unit: Column) -> Column:
+    """Words of a unit that has no white space around it."""
+    uneven = F.instr(unit, "  ") + F.instr(unit, "\t") > 0
+    return F.when(uneven, F.size(F.split(unit, r"\s+"))).otherwise(F.size(F.split(unit, " "))).cast("bigint")
+
+
+def unit_place(line: Column, unit: Column) -> Column:
+    """One number for a line and a unit within it, in the order of the text."""
+    return F.shiftleft(line.cast("bigint"), 32) + unit
+
+
+def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    passage_words: int = PASSAGE_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``id_col`` and ``runs``, the first and last line (from 0) of each run that repeats earlier passages.
+    """``id_col`` and ``runs``, the first and last :func:`unit_place` of each run that repeats earlier passages.
 
-    Every run of whole lines with at least ``passage_words + window_words``
-    words that occurs earlier, in a smaller id or further up, is found; a run
-    with fewer than ``passage_words`` words never is. Blank lines do not matter.
+    Every run of whole units with at least ``passage_words + window_words``
+    words, and every line with at least ``passage_words``, that occurs earlier,
+    in a smaller id or further up, is found; a run with fewer than
+    ``passage_words`` words never is. Blank lines do not matter.
     Documents without repeated passages are not returned. Ids must be unique.
     """
-    lines = (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("line", "text"))
-             .select("id", "line", F.btrim("text", F.lit(BLANKS)).alias("text")).where("text <> ''")
-             .select("id", "line", F.xxhash64("text").alias("hash"), line_words(F.col("text")).alias("words")))
-    in_doc = Window.partitionBy("id").orderBy("line")
-    placed = lines.withColumn("end", F.sum("words").over(in_doc)).withColumn("before", F.col("end") - F.col("words"))
+    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("line", "text"))
+    units = (lines.select("id", "line", F.posexplode(line_units(F.col("text"))).alias("unit", "text"))
+             .select("id", unit_place(F.col("line"), F.col("unit")).alias("place"), F.btrim("text", F.lit(BLANKS)).alias("text"))
+             .where("text <> ''").select("id", "place", F.xxhash64("text").alias("hash"), unit_words(F.col("text")).alias("words")))
+    in_doc = Window.partitionBy("id").orderBy("place")
+    placed = units.withColumn("end", F.sum("words").over(in_doc)).withColumn("before", F.col("end") - F.col("words"))
     by_words = Window.partitionBy("id").orderBy("before")
     ahead, window = by_words.rangeBetween(0, passage_words - 1), by_words.rangeBetween(0, window_words - 1)
     behind = Window.partitionBy("id").orderBy("end").rangeBetween(1 - passage_words, 0)
 
     def passage(over: WindowSpec, wanted: Column) -> Column:
         return F.when(wanted, F.struct(F.xxhash64(F.collect_list("hash").over(over)).alias("passage"),
-                                       F.min("line").over(over).alias("low"), F.max("line").over(over).alias("high")))
+                                       F.min("place").over(over).alias("low"), F.max("place").over(over).alias("high")))
 
-    # A passage that ends at a line differs from all that start at one only if it is long enough without that line.
+    # A passage that ends at a unit differs from all that start at one only if it is long enough without that unit.
     hashed = (placed.withColumn("ahead", passage(ahead, F.sum("words").over(ahead) >= passage_words))
               .withColumn("behind", passage(behind, F.sum("words").over(behind) - F.col("words") >= passage_words)))
     marked = stored(hashed.withColumn("chosen", F.min("ahead").over(window)).where("ahead IS NOT NULL OR behind IS NOT NULL")
-                    .select("id", "ahead", "behind", "chosen"), "line-passages")
+                    .select("id", "ahead", "behind", "chosen"), "unit-passages")
 
-    found = marked.where("chosen IS NOT NULL").select("id", "chosen.passage", "chosen.low").distinct()
+    # Whole lines are fingerprints too, so that a line too short for a whole window is found as well.
+    whole = (lines.select("id", unit_place(F.col("line"), F.lit(0)).alias("low"), F.btrim("text", F.lit(BLANKS)).alias("text"))
+             .where(unit_words(F.col("text")) >= passage_words).select("id", F.xxhash64("text").alias("passage"), "low"))
+    found = marked.where("chosen IS NOT NULL").select("id", "chosen.passage", "chosen.low").distinct().unionByName(whole)
     twice = stored(found.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-fingerprints")
     alike = stored(attach(found, twice, "passage", "n", "id").select("id").distinct(), "repeating-documents")
 
@@ -78,17 +100,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
-    """``docs`` with the later repeats of passages deleted, and ``removed_lines``, their number.
+    """``docs`` with the later repeats of passages deleted, and ``removed_lines``, how many lines lost text.
 
-    Other columns and texts without repeats are unchanged; a null text stays null.
+    Lines that lose all their text go; blank lines stay. Other columns and texts
+    without repeats are unchanged; a null text stays null.
     """
-    repeats = repeated_lines(docs, id_col, text_col, **how).select(F.col(id_col).alias("id"), "runs")
+    repeats = repeated_runs(docs, id_col, text_col, **how).select(F.col(id_col).alias("id"), "runs")
     rows = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("row")).join(repeats, "id", "left")
     text = F.col("row")[text_col]
+
+    def rest(line: Column, k: Column) -> Column:
+        """What stays of a line; null if nothing does."""
+        hit = F.exists("runs", lambda run: (run["low"] < unit_place(k + 1, F.lit(0))) & (run["high"] >= unit_place(k, F.lit(0))))
+        kept = F.array_join(F.filter(line_units(line), lambda unit, u: ~F.exists(
+            "runs", lambda run: unit_place(k, u).between(run["low"], run["high"]))), " ")
+        return F.when(~hit | (F.btrim(line, F.lit(BLANKS)) == ""), line).when(F.btrim(kept, F.lit(BLANKS)) != "", kept)
+
     lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda line, k: (F.btrim(line, F.lit(BLANKS)) == "")
-                    | ~F.exists("runs", lambda run: k.between(run["low"], run["high"])))
-    rows = rows.withColumn("kept", F.when(F.col("runs").isNotNull(), kept))
-    clean = F.when(F.col("runs").isNull(), text).otherwise(F.array_join("kept", "\n"))
+    rows = rows.withColumn("rest", F.when(F.col("runs").isNotNull(), F.transform(lines, rest)))
+    clean = F.when(F.col("runs").isNull(), text).otherwise(F.array_join("rest", "\n"))
+    changed = F.size(F.filter(F.arrays_zip(lines.alias("old"), F.col("rest").alias("new")), lambda x: ~x["old"].eqNullSafe(x["new"])))
     return rows.select(*[(clean if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"],
-                       F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).alias("removed_lines"))
+                       F.when(F.col("runs").isNull(), 0).otherwise(changed).alias("removed_lines"))

@@ -123,6 +123,13 @@ def test_a_run_goes_whole_if_its_middle_occurred_before(make_docs):
     assert kept == {0: rows[0], 1: f"two\n{run[0]}\n{run[2]}", 2: "three\nend"}
 
 
+def test_passages_inside_longer_lines_go(make_docs):
+    told, bare = passage("p", 30) + ". " + passage("q", 30) + ".", passage("r", 60)
+    rows = [f"First. {told} One.", f"Then, {told} Two.\nEnd.", f"{passage('s', 30)} {bare} three", f"{passage('t', 30)} {bare} four"]
+    kept = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in drop_repeated_lines(make_docs(rows)).collect()}
+    assert kept == {0: (rows[0], 0), 1: ("Then, Two.\nEnd.", 1), 2: (rows[2], 0), 3: (f"{passage('t', 30)} four", 1)}
+
+
 def test_every_long_repeated_line_is_gone(documents):
     left = {}
     for row in drop_repeated_lines(documents.select("doc_id", "text")).collect():
