@@ -3,8 +3,10 @@
 The mix is dealt out in blocks of equally many words. Blocks go one by one to
 the source with the highest quotient target / (2 * blocks so far + 1), then in
 the same way to the shards of each source, which gives every shard an integer
-quota. Within a shard the documents lie in a seeded order; the quota takes
-every block as often as it fits and the rest by seeded choice.
+quota. A source of few blocks is dealt out in smaller ones of its own, so that
+it too comes near its target. Within a shard the documents lie in a seeded
+order; the quota takes every block as often as it fits and the rest by seeded
+choice.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from flightlens.llm.common import stored, text_or_empty
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
+#: Blocks that a source is dealt out in at least, unless it has fewer words.
+LEAST_BLOCKS = 200
 
 
 def word_count(text: str | Column) -> Column:
@@ -105,21 +109,25 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
                       F.pmod(F.xxhash64("_id", F.lit(seed)), F.col("_pieces")).cast("int").alias("shard")))
     seats = apportion(targets.withColumn("_all", F.lit(0)), "target",
                       F.lit(round((total[0] or 0) / block)), ["_all"], ["source"])
-    by_source = stored(seats.select(F.col("source").alias("_source"), F.col("quota").alias("_blocks")), "mix-seats")
+    own = F.greatest(F.lit(1), F.least(F.lit(block), F.floor(F.col("target") / LEAST_BLOCKS))).cast("bigint")
+    by_source = stored(seats.withColumn("_block", own).select(
+        F.col("source").alias("_source"), "_block",
+        F.when(F.col("_block") < block, F.round(F.col("target") / F.col("_block")).cast("bigint")).otherwise(F.col("quota")).alias("_blocks")),
+        "mix-seats")
     cells = stored(placed.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
                    .join(by_source, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"), "mix-shards")
     quotas = stored(apportion(cells, "shard_size", F.col("_blocks"), ["source"], ["shard"])
-                    .select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size", "quota"),
+                    .select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size", "quota", "_block"),
                     "mix-quotas")
 
     # Blocks of a shard: the first `whole` passes take all of it, one more pass takes a seeded
     # run of the remaining quota, which starts at a block and wraps round at the shard's end.
-    words = F.least(F.col("quota") * block, most * F.col("shard_size")).cast("bigint")
+    words = F.least(F.col("quota") * F.col("_block"), most * F.col("shard_size")).cast("bigint")
     length = F.greatest(F.col("shard_size"), F.lit(1))
     joined = (placed.join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
               .withColumn("_whole", F.floor(words / length)).withColumn("_rest", F.pmod(words, length))
-              .withColumn("_start", block * F.pmod(F.xxhash64("source", "shard", F.lit(seed)),
-                                                   F.ceil(length / block))))
+              .withColumn("_start", F.col("_block") * F.pmod(F.xxhash64("source", "shard", F.lit(seed)),
+                                                   F.ceil(length / F.col("_block")))))
     in_shard = (Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed), "_id"), "_id", "size")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     end = F.sum("size").over(in_shard)

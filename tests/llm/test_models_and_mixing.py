@@ -68,6 +68,15 @@ def test_mix_comes_near_its_targets(documents):
         assert abs(target[s] - wanted) < 1e-3 and abs(taken[s] - wanted) < 0.02 * wanted
 
 
+def test_small_sources_come_near_their_targets(make_docs):
+    docs = make_docs([(k, "word " * 50, "a") for k in range(200)] + [(200, "word " * 10, "b"), (201, "word " * 700, "c")])
+    taken, target = {}, {}
+    for r in mixing.mix_sources(docs, blocks=20).collect():
+        taken[r["source"]] = taken.get(r["source"], 0) + r["taken"]
+        target[r["source"]] = r["target"]
+    assert all(abs(taken[s] - target[s]) <= max(1, 0.01 * target[s]) for s in "bc")
+
+
 def test_mix_of_odd_rows(make_docs):
     docs = make_docs([(1, None, None), (2, "", "a"), (3, "x y", None), (3, "x y", None)])
     assert mixing.mix_sources(docs).count() == 4
