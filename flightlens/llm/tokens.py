@@ -20,6 +20,9 @@ import pandas as pd
 #: White space as Unicode defines it; Python's \s and str.split() add the four separators.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: White space other than blanks and line feeds, within ASCII and beyond it.
+OTHER_SPACE = "\t\x0b\x0c\r"
+WIDE_SPACE = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the space before it, or white space up to such a word.
 SPACED = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Byte-level vocabularies spell printable Latin-1 bytes as themselves and the others from U+0100 on.
@@ -53,7 +56,8 @@ class PieceTokenizer:
         odd = any(c in text for c in SEPARATORS)
         if not self.keeps_space:
             return WORDS.findall(text) if odd else text.split()
-        if odd or len(text.split()) != text.count(" ") + text.count("\n") + 1:
+        if (odd or len(text.split()) != text.count(" ") + text.count("\n") + 1
+                or any(c in text for c in (OTHER_SPACE if text.isascii() else OTHER_SPACE + WIDE_SPACE))):
             return SPACED.findall(text)
         pieces = []
         for line in text.split("\n"):  # single separators only: a blank belongs to the word after it

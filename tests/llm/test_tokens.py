@@ -14,7 +14,8 @@ from flightlens.llm.tokens import PieceTokenizer
 
 ODD = [None, "", " ", "a  b\n\n c \n", "x\x1cy z q 　 r", "it's İSTANBUL Σας ΣΑΣ. é ́a <|endoftext|>",
        "a\n", "\n a", "a \n b", "\tTab\t\tx", "Foo. BAR, É. ÉA! don't. x.. a1. ,", "word " * 30_000,
-       "and*** |of|&&& x_y_ it's' don''t É$$$ \nÉ.\"s a.b. #", "one\ntwo, three!!\n(four) five"]
+       "and*** |of|&&& x_y_ it's' don''t É$$$ \nÉ.\"s a.b. #", "one\ntwo, three!!\n(four) five",
+       "a\tb\tc\n\n", "a\u3000b\xa0c\n\n"]
 
 
 @pytest.fixture(params=["word_bpe_49k.json", "byte_bpe_50k.json"])
