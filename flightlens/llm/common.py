@@ -33,6 +33,12 @@ def text_or_empty(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def with_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with ``_key``, by which stages find rows again: the id, or a hash of the text where the id is null."""
+    of_text = F.xxhash64(text_or_empty(text_col)).cast(docs.schema[id_col].dataType)
+    return docs.withColumn("_key", F.coalesce(F.col(id_col), of_text))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     pure_ascii = F.octet_length(text) == F.char_length(text)

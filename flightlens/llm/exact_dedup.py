@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.common import ascii_lower, attach, stored, text_or_empty
+from flightlens.llm.common import ascii_lower, attach, stored, text_or_empty, with_key
 
 SALTS = 16
 
@@ -44,9 +44,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each different text; columns unchanged.
 
-    Rows repeated under the same id are reduced to one as well.
+    Rows repeated under the same id are reduced to one as well; a null id is no
+    id, so rows with it are told apart by their texts.
     """
-    kept = stored(exact_duplicates(docs, id_col, text_col).where("kept").select(id_col), "exact-kept")
-    survivors = docs.join(kept, id_col, "left_semi")
-    repeated = not kept.groupBy(id_col).count().where("count > 1").isEmpty()
-    return survivors.dropDuplicates([id_col]) if repeated else survivors
+    keyed = with_key(docs, id_col, text_col)
+    kept = stored(exact_duplicates(keyed, "_key", text_col).where("kept").select("_key"), "exact-kept")
+    survivors = keyed.join(kept, "_key", "left_semi")
+    repeated = not kept.groupBy("_key").count().where("count > 1").isEmpty()
+    return (survivors.dropDuplicates(["_key"]) if repeated else survivors).select(*docs.columns)

@@ -18,7 +18,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.llm.common import stored, text_or_empty
+from flightlens.llm.common import stored, text_or_empty, with_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -142,14 +142,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
          + overlap(F.lit(0), stop - F.col("shard_size"))).cast("bigint").alias("taken"))
 
 
-def take_mix(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
+def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as its words are taken, to the nearest whole.
 
     A document taken twice is there twice; one of which less than half is taken
-    is not. Documents without words stay once.
+    is not. Documents without words stay once. A null id does not matter.
     """
-    taken = mix_sources(docs, id_col=id_col, **how).groupBy(F.col(id_col).alias("_id")).agg(
+    keyed = with_key(docs, id_col, text_col)
+    taken = mix_sources(keyed, id_col="_key", text_col=text_col, **how).groupBy(F.col("_key").alias("_id")).agg(
         F.max(F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")))).cast("int").alias("_n"))
-    rows = docs.select(F.col(id_col).alias("_id"), F.struct(*docs.columns).alias("_row"))
+    rows = keyed.select(F.col("_key").alias("_id"), F.struct(*docs.columns).alias("_row"))
     return (rows.join(taken.where("_n > 0"), "_id")
             .select("_row", F.explode(F.sequence(F.lit(1), F.col("_n")))).select("_row.*"))

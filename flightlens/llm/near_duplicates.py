@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.common import UPPER, attach, map_batches, stored
+from flightlens.llm.common import UPPER, attach, map_batches, stored, with_key
 
 PLACES = 256
 BANDS, ROWS = 42, 6
@@ -281,6 +281,10 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80, id_col:
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group, the one with the least id; columns unchanged."""
-    kept = near_duplicates(docs, words, percent, id_col, text_col).where("kept").select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    """``docs`` with one document of each group, the one with the least id; columns unchanged.
+
+    A row with a null id takes part under a hash of its text.
+    """
+    keyed = with_key(docs, id_col, text_col)
+    kept = near_duplicates(keyed, words, percent, "_key", text_col).where("kept").select("_key").distinct()
+    return keyed.join(kept, "_key", "left_semi").select(*docs.columns)

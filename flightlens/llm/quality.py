@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.common import map_batches, stored
+from flightlens.llm.common import map_batches, stored, with_key
 from flightlens.llm.linear import balanced_sample, fit_logistic
 
 WIDTH = 1 << 14
@@ -151,5 +151,6 @@ def quality_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that the classifier rejects; columns unchanged."""
-    rejected = stored(quality_scores(docs, id_col, text_col).where("NOT kept").select(id_col).distinct(), "quality-rejected")
-    return docs.join(rejected, id_col, "left_anti")
+    keyed = with_key(docs, id_col, text_col)
+    rejected = stored(quality_scores(keyed, "_key", text_col).where("NOT kept").select("_key").distinct(), "quality-rejected")
+    return keyed.join(rejected, "_key", "left_anti").select(*docs.columns)

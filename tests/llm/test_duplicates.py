@@ -12,6 +12,7 @@ import pytest
 from flightlens.llm import near_duplicates as near
 from flightlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from flightlens.llm.line_dedup import drop_repeated_lines
+from flightlens.llm.mixing import take_mix
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 ODD = [None, "", " ", "É a", "é a", "A É", "a É", "a\0b", "x" * 50_000, "X" * 50_000]
@@ -37,6 +38,16 @@ def test_drop_exact_duplicates_keeps_one_row_and_all_columns(make_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3]
 
 
+def test_texts_with_a_null_id_are_carried_along(make_docs):
+    docs = make_docs([(None, "one two three four", "s"), (None, "five six seven eight", "s"), (None, "five six seven eight", "s"),
+                      (1, "nine ten eleven twelve", "s")])
+    once = ["five six seven eight", "nine ten eleven twelve", "one two three four"]
+    assert sorted(r["text"] for r in drop_exact_duplicates(docs).collect()) == once
+    docs = docs.dropDuplicates(["text"])
+    assert sorted(r["text"] for r in near.drop_near_duplicates(docs).collect()) == once
+    assert {r["text"] for r in take_mix(docs, share=2.0).collect()} == set(once)
+
+
 def shingle_set(text, words):
     found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
     return {tuple(found[k:k + words]) for k in range(max(1, len(found) - words + 1))} if found else set()
