@@ -5,7 +5,8 @@ all documents have them, not so rare that a small edit decides. A fingerprint
 holds one hash for each of several random subsets of these words, taken over
 the subset's words that the document has, in sorted order. The subsets come in
 several densities, so that short and long documents both have some whose few
-words survive an edit.
+words survive an edit. As many hashes again are taken over subsets of all words, for
+texts that have few telling words or none.
 """
 
 from __future__ import annotations
@@ -29,14 +30,16 @@ def terms(text: Column) -> Column:
 
 
 def telling_terms(texts: DataFrame, text_col: str, rarest: float = RAREST, commonest: float = COMMONEST) -> DataFrame:
-    """``term`` hashes within the band, counted over all of ``texts``.
+    """``term`` hashes within the band, counted over the different ones of ``texts``.
 
     A word in at least ``rarest`` of the documents takes up that share of the
     corpus's words, so their number cannot exceed the mean number of distinct
     words of a document divided by ``rarest``, whatever the number of documents.
     """
-    count = texts.count()
-    return (texts.select(F.explode(terms(text_or_empty(text_col))).alias("term"))
+    text = text_or_empty(text_col)
+    count = texts.select(F.xxhash64(text)).distinct().count()
+    different = texts.select(F.xxhash64(text).alias("_text"), terms(text).alias("_terms")).dropDuplicates(["_text"])
+    return (different.select(F.explode("_terms").alias("term"))
             .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n").between(rarest * count, commonest * count)).select("term"))
 
@@ -56,15 +59,14 @@ def fingerprints(texts: DataFrame, telling: DataFrame, of: dict[str, str]) -> Da
     """``texts`` with a fingerprint, an array of subset hashes, for each entry (new column: text column) of ``of``.
 
     ``telling`` comes from :func:`telling_terms`; it enters the plan as one
-    array, computed once. A text with none of these words is printed by all its
-    words; one without words (null and empty included) has an array of nulls.
+    array, computed once. The hashes over telling words come first, then those over
+    all words; a text without words (null and empty included) has an array of nulls.
     """
     chosen = telling.agg(F.collect_list("term")).scalar()
     out = texts.withColumns({new: terms(text_or_empty(text)) for new, text in of.items()})
     out = out.withColumns({f"_told_{new}": F.array_intersect(new, chosen) for new in of})
-    out = out.withColumns({new: F.array_sort(F.when(F.size(f"_told_{new}") > 0, F.col(f"_told_{new}")).otherwise(F.col(new)))
-                           for new in of})
-    return out.withColumns({new: subset_hashes(F.col(new)) for new in of}).drop(*[f"_told_{new}" for new in of])
+    out = out.withColumns({c: F.array_sort(c) for new in of for c in (new, f"_told_{new}")})
+    return out.withColumns({new: F.concat(subset_hashes(F.col(f"_told_{new}")), subset_hashes(F.col(new))) for new in of}).drop(*[f"_told_{new}" for new in of])
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -73,7 +75,7 @@ def likeness(a: Column, b: Column) -> Column:
     Subsets that neither text has words of say nothing; equal fingerprints give 1.
     """
     best = []
-    for k in range(len(DENSITIES)):
+    for k in range(2 * len(DENSITIES)):  # over telling words, then over all
         pairs = F.slice(F.arrays_zip(a.alias("a"), b.alias("b")), k * SUBSETS + 1, SUBSETS)
         same = F.size(F.filter(pairs, lambda p: p["a"] == p["b"]))
         told = F.size(F.filter(pairs, lambda p: p["a"].isNotNull() | p["b"].isNotNull()))

@@ -51,6 +51,13 @@ def test_fingerprints_tell_edits_from_other_texts(documents, make_docs):
     assert [r["n_chars"] for r in same] == [0, 0, 7, 7]
 
 
+def test_fingerprints_of_many_copies_survive_edits(make_docs):
+    copy = " ".join(f"c{k}" for k in range(40))
+    rows = [copy if i % 3 == 0 else " ".join(f"d{i}x{k}" for k in range(40)) for i in range(150)]
+    found = fingerprints.compare_with_edits(make_docs(rows)).where("doc_id % 3 = 0").collect()
+    assert np.mean([r["near_edited"] for r in found]) > 0.3
+
+
 def test_mix_comes_near_its_targets(documents):
     rows = mixing.mix_sources(documents).collect()
     sizes, taken, target = {}, {}, {}
