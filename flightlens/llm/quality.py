@@ -68,7 +68,7 @@ def votes(text: str, words: list[str]) -> list[int]:
     pairs = len(set(zip(words, words[1:]))) / (n - 1)
     again = sum(map(eq, words, words[1:]))
     raw = text.encode("utf-8", "replace")
-    packed = len(zlib.compress(raw[:1 << 16], 1)) / min(len(raw), 1 << 16) if n >= 50 else 0.3
+    packed = len(zlib.compress(raw, 1)) / len(raw) if n >= 50 else 0.3
     return [vote(capital / max(small + capital, 1), 0.2, 0.5), vote(marks / max(small + capital + marks, 1), 0.1, 0.2),
             vote(doubled / n, 0.05, 0.25), vote(common / n, 0.15, 0.3), vote(1 - pairs, 0.3, 0.6),
             vote(again / n, 0.1, 0.3), vote(1 - packed, 0.75, 0.85)]

@@ -28,6 +28,11 @@ def test_quality_scores_follow_labels(spark, sf001, documents, make_docs):
     assert quality.quality_scores(make_docs([])).count() == 0
 
 
+def test_repetition_late_in_a_text_counts():
+    text = " ".join(f"w{k * 7919 % 100_003}" for k in range(12_000)) + " the same again" * 100_000
+    assert quality.votes(text, text.split())[-1] == quality.BAD
+
+
 def test_naming_a_group_is_not_held_against_a_text(make_docs):
     """Invented sentences in which insults and the name of a group mostly occur together."""
     rows = [f"those women are total idiots number{k}" if k % 2 else f"people went to the market number{k}" for k in range(400)]
