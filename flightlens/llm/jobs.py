@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm import (exact_dedup, fingerprints, language_id, line_dedup, mixing, near_duplicates, packing, quality,
-                            token_files, toxicity)
-from flightlens.llm.common import stored
+                            ranked_search, sharding, token_files, toxicity)
+from flightlens.llm.common import stored, text_or_empty
 from flightlens.sources.sinks import fresh_dir
 from flightlens.sources.tables import read_table
 
@@ -88,3 +88,17 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages that an earlier document, or an earlier place, has already."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents into forty shards of equal bytes, read them back and tell where each document lies."""
+    path = fresh_dir(spark, "shards")
+    sharding.write_shards(read_table(spark, data_dir, "documents"), path, shards=40)
+    rows = sharding.read_shards(spark, path, "doc_id bigint, text string, size bigint, slot bigint, shard int")
+    return rows.select("doc_id", "size", F.crc32(text_or_empty("text").cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+                       "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
