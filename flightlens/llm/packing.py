@@ -1,7 +1,7 @@
 """Packing documents into sequences of fixed length, as a cutting-stock problem.
 
-Documents longer than a sequence are cut into full sequences and a rest. The
-histogram of the remaining lengths, a table of at most 128 classes, is all that
+Documents longer than a sequence are cut into full sequences, which are done
+with that, and a rest. The histogram of the rests' lengths, a table of at most 128 classes, is all that
 reaches the driver. There, column generation solves the linear program over
 patterns (how many pieces of each class share a sequence): a knapsack prices
 new patterns until none improves. Patterns are rounded down, what is left over
@@ -23,8 +23,8 @@ from flightlens.llm.tokens import token_batches
 CLASSES = 128
 #: Column generation ends when the plan is within this share of the optimum.
 GAP = 0.001
-#: Pieces of a class are numbered in this many independent groups, so that no class gathers in one task.
-RANK_GROUPS = 512
+#: Pieces are numbered in independent groups of about this many, so that no class gathers in one task.
+GROUP_PIECES = 200_000
 
 
 def best_pattern(values: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -127,19 +127,23 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int
         docs.select("doc_id", "text"), cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, length: int = 1024) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a stored table of pieces (``doc_id``, ``start``, ``length``).
+def full_sequences(pieces: DataFrame, length: int) -> DataFrame:
+    """The pieces that fill a sequence, each with an odd ``sequence_id`` and ``offset`` 0. They are not moved."""
+    own = F.shiftleft(F.monotonically_increasing_id(), 1) + 1
+    return pieces.where(F.col("length") == length).withColumns({"sequence_id": own, "offset": F.lit(0).cast("bigint")})
 
-    Every piece lies whole in one sequence, and pieces follow each other without
-    gaps. Other columns are carried along. Equal rows are packed each.
-    """
+
+def pack_rests(pieces: DataFrame, length: int) -> DataFrame:
+    """The shorter pieces, with an even ``sequence_id`` and ``offset``."""
     spark = pieces.sparkSession
     width = -(-length // CLASSES)
     capacity = length // width
+    rests = pieces.where(F.col("length") < length)
+    groups = max(16, rests.count() // GROUP_PIECES)
     # A length just above the last whole class takes a sequence of its own.
-    classed = pieces.withColumn("_class", F.least(F.ceil(F.col("length") / width), F.lit(capacity)).cast("int"))
-    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_GROUPS)).cast("int")
-    classed = classed.withColumn("_group", group)
+    classed = rests.select(F.struct(*[F.col(f"`{c}`") for c in pieces.columns]).alias("_row"), "doc_id", "start", "length",
+                           F.least(F.ceil(F.col("length") / width), F.lit(capacity)).cast("int").alias("_class"),
+                           F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).cast("int").alias("_group"))
     counts = stored(classed.groupBy("_class", "_group").agg(F.count(F.lit(1)).alias("_n")), "pack-counts")
     demand = {r["_class"]: r["n"] for r in counts.groupBy("_class").agg(F.sum("_n").alias("n")).collect()}
 
@@ -156,15 +160,28 @@ def pack_pieces(pieces: DataFrame, length: int = 1024) -> DataFrame:
     earlier = Window.partitionBy("_class").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_class", "_group", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"))
     in_group = Window.partitionBy("_class", "_group").orderBy("doc_id", "start")
-    rank = F.col("_earlier") + F.row_number().over(in_group) - 1
-    # Both tables are bounded by the number of classes, whatever the number of pieces.
-    placed = (classed.join(F.broadcast(offsets), ["_class", "_group"]).withColumn("_rank", rank)
+    # The plan has a few rows for each class, whatever the number of pieces.
+    placed = (classed.withColumn("_rank", F.row_number().over(in_group)).join(offsets, ["_class", "_group"])
+              .withColumn("_rank", F.col("_earlier") + F.col("_rank") - 1)
               .join(F.broadcast(plan), (F.col("_class") == F.col("_of")) & (F.col("_rank") >= F.col("_from"))
                     & (F.col("_rank") < F.col("_to")))
-              .withColumn("sequence_id", F.col("_base") + F.floor((F.col("_rank") - F.col("_from")) / F.col("_each"))))
-    before = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "_class", "_rank")
+              .withColumn("_sequence", F.col("_base") + F.floor((F.col("_rank") - F.col("_from")) / F.col("_each"))))
+    before = (Window.partitionBy("_sequence").orderBy(F.desc("length"), "_class", "_rank")
               .rowsBetween(Window.unboundedPreceding, -1))
-    return placed.select(*pieces.columns, "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+    offset = F.coalesce(F.sum("length").over(before), F.lit(0))
+    return placed.select("_row", F.shiftleft("_sequence", 1).alias("sequence_id"), offset.alias("offset")).select(
+        "_row.*", "sequence_id", "offset")
+
+
+def pack_pieces(pieces: DataFrame, length: int = 1024) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to a stored table of pieces (``doc_id``, ``start``, ``length``).
+
+    Every piece lies whole in one sequence, and pieces follow each other without
+    gaps. Other columns are carried along; one named ``sequence_id`` or
+    ``offset`` is replaced. Equal rows are packed each.
+    """
+    own = pieces.drop("sequence_id", "offset")
+    return full_sequences(own, length).unionByName(pack_rests(own, length))
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
@@ -182,4 +199,6 @@ def pack_corpus(docs: DataFrame, tokenizer_path: str, end_id: int, length: int =
     A null text counts as empty and gives its end id; a row that is there twice is packed twice.
     """
     pieces = stored(cut_documents(docs, tokenizer_path, end_id, length), "pack-pieces")
-    return packed_sequences(pack_pieces(pieces, length))
+    whole = F.array(F.struct("doc_id", "start", "length", "offset"))
+    full = full_sequences(pieces, length).select("sequence_id", "ids", whole.alias("pieces"), F.col("length").alias("n_tokens"))
+    return full.unionByName(packed_sequences(pack_rests(pieces, length)))

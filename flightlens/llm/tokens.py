@@ -8,8 +8,9 @@ keeps the ids of those it has met; the tokenizer itself only sees new ones.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 from string import punctuation
 from struct import pack
 from unicodedata import is_normalized
@@ -23,8 +24,10 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: White space other than blanks and line feeds, within ASCII and beyond it.
 OTHER_SPACE = "\t\x0b\x0c\r"
 WIDE_SPACE = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A word with the space before it, or white space up to such a word.
-SPACED = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: A word and the blank before it, or white space up to such a word.
+SPACED = re.compile(f"( ?)([^{SPACE}]+)|([{SPACE}]+(?![^{SPACE}])|[{SPACE}]+)")
+#: White space next to other white space.
+DOUBLED = ("  ", "\n\n", " \n", "\n ")
 #: Byte-level vocabularies spell printable Latin-1 bytes as themselves and the others from U+0100 on.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_SIGNS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512)))
@@ -34,86 +37,88 @@ MARKS = punctuation.replace("'", "")
 WORDS = re.compile(f"[^{SPACE}]+")
 
 
+class Memory(dict):
+    """Ids by word, worked out by ``encode`` when first asked for.
+
+    When full it keeps the fifth that it learnt first, which are mostly the commonest words.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], most: int):
+        super().__init__({"": b""})
+        self.encode, self.most = encode, most
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(self) >= self.most:
+            kept = list(islice(self.items(), 1 + self.most // 5))
+            self.clear()
+            self.update(kept)
+        self[word] = ids
+        return ids
+
+
 class PieceTokenizer:
-    """Encodes texts with a tokenizer file of the ``tokenizers`` library.
+    """Encodes texts as a tokenizer file of the ``tokenizers`` library does, without adding special tokens.
 
-    At most ``memory`` pieces are remembered; then the memory starts afresh.
+    At most ``memory`` words are remembered for either position, after a blank and elsewhere.
     """
 
     def __init__(self, path: str, memory: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.keeps_space = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         normalizer = self.tokenizer.normalizer
         self.folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self.memory = memory
-        self.known: dict[str, bytes] = {"": b""}
+        self.bare = Memory(lambda word: self.word_ids(word, False), memory)
+        self.spaced = Memory(lambda word: self.word_ids(word, True), memory)
+
+    def whole(self, text: str) -> bytes:
+        """The ids as the tokenizer itself gives them."""
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
+
+    def word_ids(self, word: str, after_blank: bool) -> bytes:
+        stem = word.rstrip(MARKS)
+        if len(stem) < len(word) and stem.isalpha():
+            return (self.spaced if after_blank else self.bare)[stem] + self.bare[word[len(stem):]]
+        spelt = self.spelling(word)
+        if spelt is None:
+            return self.whole(" " + word if after_blank else word)
+        ids = [token.id for token in self.tokenizer.model.tokenize(BLANK_SIGN + spelt if after_blank else spelt)]
+        return pack(f"<{len(ids)}I", *ids)
 
-    def pieces(self, text: str) -> list[str]:
-        """The text cut where the tokenizer always cuts."""
+    def spelling(self, word: str) -> str | None:
+        """A word of letters only, as the vocabulary spells it; None where only the tokenizer itself can tell."""
+        if self.folds_case:
+            if not word.isascii() and ("\u03a3" in word or not is_normalized("NFC", word)):
+                return None
+            word = word.lower()
+        if not word.isalpha():
+            return None
+        return word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(BYTE_SIGNS)
+
+    def ids(self, text: str) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit integers, put together from those of its words."""
+        if any(token in text for token in self.added):
+            return self.whole(text)
         odd = any(c in text for c in SEPARATORS)
+        bare, spaced = self.bare, self.spaced
         if not self.keeps_space:
-            return WORDS.findall(text) if odd else text.split()
-        if (odd or len(text.split()) != text.count(" ") + text.count("\n") + 1
+            return b"".join(map(bare.__getitem__, WORDS.findall(text) if odd else text.split()))
+        if (odd or text[:1].isspace() or text[-1:].isspace() or any(c in text for c in DOUBLED)
                 or any(c in text for c in (OTHER_SPACE if text.isascii() else OTHER_SPACE + WIDE_SPACE))):
-            return SPACED.findall(text)
-        pieces = []
+            return b"".join([(spaced if blank else bare)[word or space] for blank, word, space in SPACED.findall(text)])
+        lines = []
         for line in text.split("\n"):  # single separators only: a blank belongs to the word after it
             first, *rest = line.split(" ")
-            pieces += ["\n", first, *[" " + word for word in rest]]
-        return pieces[1:]
-
-    def spelling(self, word: str) -> str | None:
-        """A word of letters only, with or without a blank before it, as the vocabulary spells it.
-
-        None where only the tokenizer itself can tell.
-        """
-        bare = word[1:] if word[0] == " " else word
-        if self.folds_case:
-            if not bare.isascii() and ("\u03a3" in bare or not is_normalized("NFC", bare)):
-                return None
-            word = bare = bare.lower()
-        if not bare.isalpha():
-            return None
-        if not bare.isascii():
-            return word.encode("utf-8").decode("latin-1").translate(BYTE_SIGNS)
-        return word if word is bare else BLANK_SIGN + bare
-
-    def learn(self, pieces: Iterable[str]) -> None:
-        known, tokenize, others, marked = self.known, self.tokenizer.model.tokenize, [], []
-        for piece in pieces:
-            word = piece
-            bare = piece.rstrip(MARKS)
-            if bare is not piece and bare.lstrip(" ").isalpha() and len(bare) < len(piece):
-                word = bare
-                marked.append((piece, bare, piece[len(bare):]))
-                if word in known:
-                    continue
-            if (spelt := self.spelling(word)) is None:
-                others.append(word)
-            else:
-                ids = [token.id for token in tokenize(spelt)]
-                known[word] = pack(f"<{len(ids)}I", *ids)
-        others += {mark for _, _, mark in marked}.difference(known)
-        for piece, got in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            known[piece] = pack(f"<{len(got.ids)}I", *got.ids)
-        for piece, word, mark in marked:
-            known[piece] = known[word] + known[mark]
+            lines.append(bare[first] + b"".join(map(spaced.__getitem__, rest)))
+        return bare["\n"].join(lines)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers. Null counts as empty."""
-        for text in texts:
-            pieces = self.pieces(text or "")
-            new = set(pieces).difference(self.known, ("",))
-            if len(self.known) + len(new) > self.memory:
-                self.known.clear()
-                self.known[""] = b""
-                new = set(pieces).difference(("",))
-            if new:
-                self.learn(new)
-            yield b"".join(map(self.known.__getitem__, pieces))
+        """The ids of each text. Null counts as empty."""
+        return (self.ids(text or "") for text in texts)
 
 
 @lru_cache(maxsize=4)

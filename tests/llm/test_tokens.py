@@ -7,6 +7,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flightlens.llm import packing, token_files
@@ -15,7 +16,7 @@ from flightlens.llm.tokens import PieceTokenizer
 ODD = [None, "", " ", "a  b\n\n c \n", "x\x1cy z q 　 r", "it's İSTANBUL Σας ΣΑΣ. é ́a <|endoftext|>",
        "a\n", "\n a", "a \n b", "\tTab\t\tx", "Foo. BAR, É. ÉA! don't. x.. a1. ,", "word " * 30_000,
        "and*** |of|&&& x_y_ it's' don''t É$$$ \nÉ.\"s a.b. #", "one\ntwo, three!!\n(four) five",
-       "a\tb\tc\n\n", "a\u3000b\xa0c\n\n"]
+       "a\tb\tc\n\n", "a\u3000b\xa0c\n\n", "one <|endoftext|> two", "<|startoftext|>", "a <b| c"]
 
 
 @pytest.fixture(params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -25,7 +26,6 @@ def path(request, tokenizer_dir):
 
 def ids_of(path, texts):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [got.ids for got in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -72,6 +72,7 @@ def test_sequences_hold_every_id_once_with_little_padding(documents, texts, toke
             assert set(found[piece["doc_id"]][place]) == {None}
             found[piece["doc_id"]][place] = ids[piece["offset"]:piece["offset"] + piece["length"]]
     assert found == wanted
+    assert len({row["sequence_id"] for row in rows}) == len(rows)
     assert sum(map(len, wanted.values())) > 0.97 * 1024 * len(rows)
 
 
@@ -85,5 +86,18 @@ def test_patterns_meet_any_demand_exactly():
         assert (sum(pattern * times for pattern, times in plan) == demand).all()
 
 
+def test_packed_pieces_keep_their_columns(spark):
+    rows = [(k, 1024 * part, length, "mine") for k in range(300) for part, length in enumerate((1024, 1 + 37 * k % 1023))]
+    pieces = spark.createDataFrame(rows, "doc_id bigint, start bigint, length bigint, _class string").withColumn("a.b", F.lit(1))
+    packed = packing.pack_pieces(pieces).collect()
+    assert sorted(tuple(r[:4]) for r in packed) == sorted(rows)
+    sequences = {}
+    for r in packed:
+        sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for held in sequences.values():
+        assert [offset for offset, _ in sorted(held)] == [sum(n for _, n in sorted(held)[:k]) for k in range(len(held))]
+        assert sum(n for _, n in held) <= 1024
+
+
 def test_no_documents(spark, make_docs, path):
     assert packing.pack_corpus(make_docs([]), path, end_id=0).count() == 0
