@@ -1,124 +1,203 @@
-"""Passages repeated across documents, found by winnowing over hashes of short units.
-
-Lines are cut into units after punctuation marks, and where there are none for
-long, into words. So the borders depend on nothing but the text around them, and
-a passage is cut alike wherever in a line it stands. At each unit a passage hash
-covers that unit and the following ones until there are enough words. Of the passage hashes that start within one window, the least
-is a fingerprint. Two documents that share a long enough run of units have the
-same windows there, so they are sure to share a fingerprint. Documents with a
-fingerprint that occurs twice are then compared on all their passages: each one
-that occurs earlier is deleted, whichever document has it, so a repeated run
-goes as a whole even if its parts first occurred in different places.
+"""Passages repeated across documents, found by winnowing over hashes of lines.
+
+The lines are cut by content: one begins at each word whose hash is divisible
+by three, so a passage is cut alike wherever it stands and however it is
+wrapped. A line's hash covers its first words and those that follow it. The
+least hash of each window of lines is a fingerprint, so two documents that share
+a window also share its fingerprint. Long lines of the text itself give one too.
+
+Each fingerprint is joined with the place where it first occurred. Where
+neighbouring fingerprints lead to different places, the pair of them is joined
+with the first place that has both. From there the words of the two places are
+compared in both directions, and what is equal for long enough is deleted from
+the later document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from flightlens.llm.common import attach, stored, text_or_empty
 
-#: Words that a passage hash covers, and words within which one hash is chosen.
-PASSAGE_WORDS = 25
-WINDOW_WORDS = 25
-BLANKS = " \t\r\x0b\x0c"
-#: A blank after a punctuation mark, where a unit ends, and the words from which a unit without marks is cut further.
-AFTER_MARK = r" (?<=[^\p{L}\p{N}\p{M}\s] )"
-UNIT_WORDS = 25
+#: Shorter repeats stay.
+LEAST_WORDS = 25
+#: Words that a line's hash covers, and lines from which one hash is chosen.
+HASHED_WORDS = 10
+WINDOW = 6
+#: Words compared beyond the outermost fingerprints of a match; a longer repeat has a further fingerprint.
+REACH = 80
+#: Takes the place of a deleted word until its line is put together; not a character of any text.
+GONE = "\uffff\ufffe"
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def upto(n: Column) -> Column:
+    """The numbers from 0 to ``n`` - 1."""
+    return F.when(n > 0, F.sequence(F.lit(0), (n - 1).cast("int"))).otherwise(F.array().cast("array<int>"))
+
+
+def tokens(text: Column) -> Column:
+    """Words, line feeds, and an empty token for each further blank; joined by blanks they give the text back."""
+    return F.split(F.replace(text, F.lit("\n"), F.lit(" \n ")), " ")
+
+
+def is_word(token: Column) -> Column:
+    return (token != "") & (token != "\n")
+
 
+def words(text: Column) -> Column:
+    return F.filter(tokens(text), is_word)
 
-def line_units(line: Column) -> Column:
-    """A line's units in order; joined by blanks they give the line again."""
-    parts = F.split(line, AFTER_MARK)
-    return F.flatten(F.transform(parts, lambda part: F.when(F.regexp_count(part, F.lit(" ")) >= UNIT_WORDS, F.split(part, " "))
-                                 .otherwise(F.array(part))))
 
+def fingerprints(text: Column) -> Column:
+    """The fingerprints of a text with their word's number, and ``back``, how far back the same one is, if it is."""
 
-def unit_words(unit: Column) -> Column:
-    """Words of a unit that has no white space around it."""
-    uneven = F.instr(unit, "  ") + F.instr(unit, "\t") > 0
-    return F.when(uneven, F.size(F.split(unit, r"\s+"))).otherwise(F.size(F.split(unit, " "))).cast("bigint")
+    def chosen(hashes: Column, starts: Column) -> Column:
+        def line(place: Column) -> Column:
+            return F.struct(F.xxhash64(F.slice(hashes, place + 1, F.lit(HASHED_WORDS))).alias("print"), place.alias("place"))
 
+        lines = F.transform(F.filter(upto(F.size(hashes) - HASHED_WORDS + 1), lambda k: F.get(hashes, k) % 3 == 0), line)
+        least = let(lines, lambda x: F.transform(upto(F.greatest(F.size(x) - WINDOW + 1, F.least(F.size(x), F.lit(1)))),
+                                                 lambda k: F.array_min(F.slice(x, k + 1, F.lit(WINDOW)))))
+        # A line of the text that is long enough alone always gives a fingerprint.
+        long = F.filter(starts, lambda s, k: F.coalesce(F.get(starts, k + 1), F.size(hashes)) - s >= LEAST_WORDS)
+        return F.array_sort(F.array_distinct(F.concat(least, F.transform(long, line))))
 
-def unit_place(line: Column, unit: Column) -> Column:
-    """One number for a line and a unit within it, in the order of the text."""
-    return F.shiftleft(line.cast("bigint"), 32) + unit
+    def with_back(found: Column) -> Column:
+        def one(x: Column, k: Column) -> Column:
+            before = F.get(found, k - 1)
+            return F.struct(x["print"].alias("print"), x["place"].alias("place"),
+                            F.when(before["print"] == x["print"], x["place"] - before["place"]).alias("back"))
 
+        return F.transform(found, one)
 
-def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   passage_words: int = PASSAGE_WORDS, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``id_col`` and ``runs``, the first and last :func:`unit_place` of each run that repeats earlier passages.
+    def of(parts: Column) -> Column:
+        feeds = F.filter(upto(F.size(parts)), lambda k: F.get(parts, k) == "\n")
+        starts = F.concat(F.array(F.lit(0)), F.transform(feeds, lambda place, k: place - k))
+        hashes = F.transform(F.filter(parts, lambda t: t != "\n"), lambda word: F.xxhash64(word))
+        return let(hashes, lambda h: let(starts, lambda s: let(chosen(h, s), with_back)))
 
-    Every run of whole units with at least ``passage_words + window_words``
-    words, and every line with at least ``passage_words``, that occurs earlier,
-    in a smaller id or further up, is found; a run with fewer than
-    ``passage_words`` words never is. Blank lines do not matter.
-    Documents without repeated passages are not returned. Ids must be unique.
+    return let(F.filter(tokens(text), lambda t: t != ""), of)
+
+
+def first_places(found: DataFrame) -> DataFrame:
+    """``found`` (``key``, ``print``, ``place``) where the fingerprint occurs twice, with ``first``, its first key and place."""
+    firsts = stored(found.groupBy("print").agg(F.min(F.struct("key", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+                    .where("n > 1"), "first-fingerprints")
+    return attach(found, firsts, "print", "n", "key").drop("n")
+
+
+def matches(docs: DataFrame) -> DataFrame:
+    """What repeats earlier text in documents (``key``, ``text``): ``key``, ``other``, ``shift``, ``low``, ``high``.
+
+    The words ``low`` to ``high`` begin fingerprints which are ``shift`` words further up in ``other``.
     """
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("line", "text"))
-    units = (lines.select("id", "line", F.posexplode(line_units(F.col("text"))).alias("unit", "text"))
-             .select("id", unit_place(F.col("line"), F.col("unit")).alias("place"), F.btrim("text", F.lit(BLANKS)).alias("text"))
-             .where("text <> ''").select("id", "place", F.xxhash64("text").alias("hash"), unit_words(F.col("text")).alias("words")))
-    in_doc = Window.partitionBy("id").orderBy("place")
-    placed = units.withColumn("end", F.sum("words").over(in_doc)).withColumn("before", F.col("end") - F.col("words"))
-    by_words = Window.partitionBy("id").orderBy("before")
-    ahead, window = by_words.rangeBetween(0, passage_words - 1), by_words.rangeBetween(0, window_words - 1)
-    behind = Window.partitionBy("id").orderBy("end").rangeBetween(1 - passage_words, 0)
-
-    def passage(over: WindowSpec, wanted: Column) -> Column:
-        return F.when(wanted, F.struct(F.xxhash64(F.collect_list("hash").over(over)).alias("passage"),
-                                       F.min("place").over(over).alias("low"), F.max("place").over(over).alias("high")))
-
-    # A passage that ends at a unit differs from all that start at one only if it is long enough without that unit.
-    hashed = (placed.withColumn("ahead", passage(ahead, F.sum("words").over(ahead) >= passage_words))
-              .withColumn("behind", passage(behind, F.sum("words").over(behind) - F.col("words") >= passage_words)))
-    marked = stored(hashed.withColumn("chosen", F.min("ahead").over(window)).where("ahead IS NOT NULL OR behind IS NOT NULL")
-                    .select("id", "ahead", "behind", "chosen"), "unit-passages")
-
-    # Whole lines are fingerprints too, so that a line too short for a whole window is found as well.
-    whole = (lines.select("id", unit_place(F.col("line"), F.lit(0)).alias("low"), F.btrim("text", F.lit(BLANKS)).alias("text"))
-             .where(unit_words(F.col("text")) >= passage_words).select("id", F.xxhash64("text").alias("passage"), "low"))
-    found = marked.where("chosen IS NOT NULL").select("id", "chosen.passage", "chosen.low").distinct().unionByName(whole)
-    twice = stored(found.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-fingerprints")
-    alike = stored(attach(found, twice, "passage", "n", "id").select("id").distinct(), "repeating-documents")
-
-    passages = (marked.join(alike, "id").select("id", F.explode(F.array("ahead", "behind")).alias("p"))
-                .where("p IS NOT NULL").select("id", "p.*"))
-    firsts = stored(passages.groupBy("passage").agg(F.min(F.struct("id", "low", "high")).alias("first"), F.count(F.lit(1)).alias("n"))
-                    .where("n > 1"), "first-passages")
-    later = (attach(passages, firsts, "passage", "n", "id")
-             .where((F.col("id") > F.col("first.id")) | (F.col("low") > F.col("first.high"))).select("id", "low", "high"))
-    # Overlapping passages make one run.
-    in_order = Window.partitionBy("id").orderBy("low", "high")
-    reached = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = (later.withColumn("starts", (F.col("low") > F.coalesce(reached, F.lit(-1))).cast("int"))
-            .withColumn("run", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .groupBy("id", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")))
-    return (runs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("runs"))
-            .select(F.col("id").alias(id_col), "runs"))
-
-
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
+    found = stored(docs.select("key", F.explode(fingerprints(F.col("text"))).alias("p")).select("key", "p.*"), "fingerprints")
+    shift = (F.col("place") - F.col("first.place")).alias("shift")
+    once = stored(first_places(found.where("back IS NULL").select("key", "print", "place")), "repeated-fingerprints")
+    before = Window.partitionBy("key").orderBy("place", "print")
+    pairs = (once.select("key", "place", "print", F.struct("first.key", shift).alias("to"))
+             .withColumns({"last": F.lag(F.struct("to", "print", "place")).over(before)})
+             .where(F.col("last.to") != F.col("to"))
+             .select("key", F.xxhash64("last.print", "print", F.col("place") - F.col("last.place")).alias("print"), "place"))
+    linked = once.unionByName(first_places(stored(pairs, "fingerprint-pairs"))).where(F.col("first.key") != F.col("key"))
+    within = found.where(F.col("back") >= LEAST_WORDS).select("key", F.col("key").alias("other"), F.col("back").alias("shift"), "place")
+    return (linked.select("key", F.col("first.key").alias("other"), shift, "place").unionByName(within)
+            .groupBy("key", "other", "shift").agg(F.min("place").alias("low"), F.max("place").alias("high")))
+
+
+def earlier_words(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """For each document (``key``) its matches: ``start``, a word's number, and the earlier ``words`` to compare from there on.
+
+    Matches within a document have no words but their ``shift`` and ``length``.
+    """
+    low, high = F.col("low") - F.col("shift"), F.col("high") - F.col("shift")
+    begin = F.greatest(F.lit(0), low - REACH)
+    placed = stored(found.select("key", "shift", F.struct("other", begin.alias("begin"), (high + HASHED_WORDS + REACH).alias("end")).alias("at")),
+                    "passage-matches")
+    across = placed.where(F.col("at.other") != F.col("key"))
+    # Many documents may repeat one passage; it is read once.
+    wanted = across.groupBy("at").agg(F.count(F.lit(1)).alias("n")).withColumn("key", F.col("at.other"))
+    passages = stored(docs.join(wanted, "key").select(
+        "at", "n", F.slice(words(F.col("text")), F.col("at.begin") + 1, F.col("at.end") - F.col("at.begin")).alias("words")), "first-passages")
+    start, length = F.col("at.begin") + F.col("shift"), F.col("at.end") - F.col("at.begin")
+    parts = attach(across, passages, "at", "n", "key").unionByName(
+        placed.where(F.col("at.other") == F.col("key")), allowMissingColumns=True)
+    return parts.groupBy("key").agg(F.collect_list(F.struct(start.alias("start"), "shift", length.alias("length"), "words")).alias("matches"))
+
+
+def repeated_words(own: Column, match: Column) -> Column:
+    """The numbers of a document's words (``own``) that repeat those of a match for long enough."""
+    start, there = match["start"], F.coalesce(match["words"], F.slice(own, match["start"] - match["shift"] + 1, match["length"]))
+
+    def runs(other: Column) -> Column:
+        unlike = F.filter(upto(F.size(other)), lambda k: ~F.coalesce(F.get(own, start + k) == F.get(other, k), F.lit(False)))
+        ends = F.concat(F.array(F.lit(-1)), unlike, F.array(F.size(other)))
+        return let(ends, lambda e: F.flatten(F.transform(
+            F.filter(upto(F.size(e) - 1), lambda k: F.get(e, k + 1) - F.get(e, k) > LEAST_WORDS),
+            lambda k: F.sequence(start + F.get(e, k) + 1, start + F.get(e, k + 1) - 1))))
+
+    return let(there, runs)
+
+
+def without_repeats(text: Column, found: Column) -> Column:
+    """The text with ``GONE`` in place of each repeated word."""
+
+    def marked(parts: Column) -> Column:
+        own = F.filter(upto(F.size(parts)), lambda k: is_word(F.get(parts, k)))
+        repeated = let(F.filter(parts, is_word), lambda w: F.array_distinct(F.flatten(F.transform(found, lambda m: repeated_words(w, m)))))
+        gone = let(own, lambda o: F.transform(repeated, lambda k: F.get(o, k)))
+        return let(gone, lambda g: F.array_join(F.transform(F.array_sort(F.concat(
+            F.transform(F.array_except(upto(F.size(parts)), g), lambda k: F.struct(k.alias("k"), F.get(parts, k).alias("token"))),
+            F.transform(g, lambda k: F.struct(k.alias("k"), F.lit(GONE).alias("token"))))), lambda x: x["token"]), " "))
+
+    return F.replace(let(tokens(text), marked), F.lit(" \n "), F.lit("\n"))
+
+
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the later repeats of passages deleted, and ``removed_lines``, how many lines lost text.
 
-    Lines that lose all their text go; blank lines stay. Other columns and texts
-    without repeats are unchanged; a null text stays null.
+    A passage of at least 50 words that occurs earlier, in a smaller id or
+    further up, is deleted, and so is a repeated line of at least 25; in rare
+    cases (one in some hundred at 50 words, fewer the longer it is) a passage
+    lacks a fingerprint and stays. Repeats under 25 words always stay. Words are
+    parted by blanks and line feeds; how a passage is wrapped does not matter.
+    Text that repeats itself within 25 words, as a row of equal words does, is
+    not a repeated passage.
+
+    Lines that lose all their text go; blank lines stay. Texts without repeats
+    and other columns are unchanged, but a column named ``removed_lines`` is
+    replaced. A null text stays null. Ids may be null, which come first, and may
+    repeat: their texts are told apart, and rows equal in both are kept alike.
+    Texts of any length are compared whole.
     """
-    repeats = repeated_runs(docs, id_col, text_col, **how).select(F.col(id_col).alias("id"), "runs")
-    rows = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("row")).join(repeats, "id", "left")
-    text = F.col("row")[text_col]
-
-    def rest(line: Column, k: Column) -> Column:
+    key = F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text_or_empty(F.col(f"`{text_col}`"))).alias("text"))
+    texts = docs.select(key.alias("key"), F.col(f"`{text_col}`").alias("text"))
+    repeats = stored(earlier_words(texts.where("text <> ''").dropDuplicates(["key"]) if has_repeats(texts) else texts.where("text <> ''"),
+                                   matches(texts)), "earlier-words")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "removed_lines"]
+    rows = docs.select(key.alias("key"), F.struct(*kept).alias("row")).join(repeats, "key", "left")
+    text = F.col("row").getField(text_col)
+    lines = F.split(F.when(F.col("matches").isNotNull(), without_repeats(text, F.col("matches"))), "\n")
+
+    def rest(line: Column) -> Column:
         """What stays of a line; null if nothing does."""
-        hit = F.exists("runs", lambda run: (run["low"] < unit_place(k + 1, F.lit(0))) & (run["high"] >= unit_place(k, F.lit(0))))
-        kept = F.array_join(F.filter(line_units(line), lambda unit, u: ~F.exists(
-            "runs", lambda run: unit_place(k, u).between(run["low"], run["high"]))), " ")
-        return F.when(~hit | (F.btrim(line, F.lit(BLANKS)) == ""), line).when(F.btrim(kept, F.lit(BLANKS)) != "", kept)
-
-    lines = F.split(text, "\n")
-    rows = rows.withColumn("rest", F.when(F.col("runs").isNotNull(), F.transform(lines, rest)))
-    clean = F.when(F.col("runs").isNull(), text).otherwise(F.array_join("rest", "\n"))
-    changed = F.size(F.filter(F.arrays_zip(lines.alias("old"), F.col("rest").alias("new")), lambda x: ~x["old"].eqNullSafe(x["new"])))
-    return rows.select(*[(clean if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "removed_lines"],
-                       F.when(F.col("runs").isNull(), 0).otherwise(changed).alias("removed_lines"))
+        left = F.array_join(F.filter(F.split(line, " "), lambda t: t != GONE), " ")
+        return F.when(~F.contains(line, F.lit(GONE)), line).when(F.btrim(left) != "", left)
+
+    rows = rows.withColumn("lines", lines)
+    clean = F.coalesce(F.array_join(F.transform("lines", rest), "\n"), text)
+    removed = F.coalesce(F.size(F.filter("lines", lambda line: F.contains(line, F.lit(GONE)))), F.lit(0))
+    return rows.select(*[clean.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != "removed_lines"],
+                       F.when(F.col("lines").isNull(), 0).otherwise(removed).alias("removed_lines"))
+
+
+def has_repeats(texts: DataFrame) -> bool:
+    return not texts.groupBy("key").count().where("count > 1").isEmpty()

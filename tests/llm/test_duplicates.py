@@ -141,6 +141,58 @@ def test_passages_inside_longer_lines_go(make_docs):
     assert kept == {0: (rows[0], 0), 1: ("Then, Two.\nEnd.", 1), 2: (rows[2], 0), 3: (f"{passage('t', 30)} four", 1)}
 
 
+def covered(earlier, own, least):
+    """Brute force: numbers of the words in ``own`` within ``least`` words that occur in ``earlier`` texts or further up."""
+    known = {tuple(text[k:k + least]) for text in earlier for k in range(len(text) - least + 1)}
+    found = set()
+    for k in range(len(own) - least + 1):
+        run = tuple(own[k:k + least])
+        if run in known or any(tuple(own[j:j + least]) == run for j in range(k - least + 1)):
+            found.update(range(k, k + least))
+    return found
+
+
+def test_deleted_words_are_those_that_repeat(make_docs):
+    """Invented texts put together from shared runs of 10 to 120 words, wrapped anew each time."""
+    random = np.random.default_rng(8)
+    shared = [[f"s{n}x{k}" for k in range(random.integers(10, 120))] for n in range(25)]
+    texts = []
+    for i in range(120):
+        own = []
+        for part in range(random.integers(1, 7)):
+            run = shared[random.integers(25)]
+            cut = random.integers(0, len(run) // 2) if random.random() < 0.3 else 0
+            own += [f"o{i}x{part}x{k}" for k in range(random.integers(0, 9))] + run[cut:]
+        texts.append(own)
+    rows = [(i // 2, "".join(w + ("\n" if random.random() < 0.1 else " ") for w in own), "a") for i, own in enumerate(texts)]
+    order = sorted(range(120), key=lambda i: (rows[i][0], i))
+    kept = {}
+    for r in drop_repeated_lines(make_docs(rows)).collect():
+        kept.setdefault(r["doc_id"], []).append(r["text"].split())
+    missed = long = 0
+    for doc_id in range(60):
+        earlier = [texts[i] for i in order if rows[i][0] < doc_id]
+        pair = texts[2 * doc_id:2 * doc_id + 2]
+        for own, other in (pair, pair[::-1]):
+            # Which of two texts with one id comes first is open, so each is judged with and without the other.
+            may, must = covered([*earlier, other], own, 25), covered(earlier, own, 60)
+            left = next(k for k in kept[doc_id] if set(k) <= set(own) and all(w in k for n, w in enumerate(own) if n not in may))
+            gone = {n for n, w in enumerate(own) if w not in left}
+            assert gone <= may
+            missed += len(must - {n for n, w in enumerate(own) if left.count(w) < own.count(w)})
+            long += len(must)
+    assert long > 3000 and missed < 0.01 * long
+
+
+def test_rows_under_one_id_lose_nothing_of_their_own(make_docs):
+    rows = [(1, passage("p", 60), "a"), (1, passage("q", 60), "a"), (1, passage("q", 60), "a"), (None, passage("r", 60), "a"), (2, passage("q", 60), "a")]
+    found = drop_repeated_lines(make_docs(rows).withColumnRenamed("source", "key")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"], r["key"]) for r in found) == sorted(
+        [(i or 0, "" if i == 2 else t, s) for i, t, s in rows])
+    periodic = [passage("l", 3) + " " + "la " * 5000]
+    assert drop_repeated_lines(make_docs(periodic)).first()["text"] == periodic[0]
+
+
 def test_every_long_repeated_line_is_gone(documents):
     left = {}
     for row in drop_repeated_lines(documents.select("doc_id", "text")).collect():
