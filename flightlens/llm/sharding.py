@@ -9,6 +9,7 @@ documents themselves are only moved once, into their shard.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,9 +48,15 @@ def positions(docs: DataFrame, axes: Sequence[str], own: Column) -> Column:
     return F.array(*found)
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of a few rows known to the driver, written into the plan as one literal."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps([dict(zip(names, row)) for row in rows])), f"array<struct<{schema}>>")))
+
+
 def descend(placed: DataFrame, cuts: list[tuple]) -> DataFrame:
     """Move the documents of each cut node to one of its two sides. ``cuts`` has at most a row for each shard."""
-    table = F.broadcast(placed.sparkSession.createDataFrame(cuts, CUT))
+    table = F.broadcast(small_table(placed.sparkSession, cuts, CUT))
     beyond = F.get("_at", F.col("axis")) >= F.col("cut")
     return (placed.withColumnRenamed("_shard", "shard").join(table, "shard", "left")
             .withColumn("_shard", F.col("shard") + F.when(beyond, F.col("step")).otherwise(0)).drop("shard", "axis", "cut", "step"))
@@ -68,8 +75,8 @@ def find_cuts(placed: DataFrame, nodes: dict[int, int], slack: float) -> list[tu
         step = nodes[node] // 2
         open_[node] = (-axis, low, high, size * step / nodes[node], step)
     while open_:
-        table = spark.createDataFrame([(n, a, low, high, (high - low) // BINS + 1) for n, (a, low, high, _, _) in open_.items()],
-                                      "_shard int, axis int, low bigint, high bigint, width bigint")
+        table = small_table(spark, [(n, a, low, high, (high - low) // BINS + 1) for n, (a, low, high, _, _) in open_.items()],
+                            "_shard int, axis int, low bigint, high bigint, width bigint")
         at = F.get("_at", F.col("axis"))
         bins = (placed.join(F.broadcast(table), "_shard").where(at.between(F.col("low"), F.col("high")))
                 .groupBy("_shard", F.expr("(get(_at, axis) - low) div width").alias("bin"))
