@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 def balanced_sample(rows: DataFrame, label: str, order: str, most: int) -> pd.DataFrame:
     """At most ``most`` rows of label 0 and of label 1, in the order of a hash of ``order``.
 
-    Each task offers no more rows than that, so nothing gathers however many there are.
+    The labels are counted first, and only rows whose hash is low enough for
+    about that many to remain are moved, however many there are.
     """
-    some = [rows.where(F.col(label) == value).orderBy(F.xxhash64(order), order).limit(most) for value in (0, 1)]
-    return some[0].union(some[1]).toPandas()
+    counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
+    place = F.pmod(F.xxhash64(order), F.lit(1 << 40))
+
+    def some(value: int) -> DataFrame:
+        share = min(1.0, (most + 8 * most ** 0.5) / max(counts.get(value, 0), 1))
+        return rows.where((F.col(label) == value) & (place <= int(share * (1 << 40)))).orderBy(place, order).limit(most)
+
+    return some(0).union(some(1)).toPandas()
 
 
 def fit_logistic(owner: np.ndarray, feature: np.ndarray, value: np.ndarray, target: np.ndarray, width: int,

@@ -85,7 +85,7 @@ def apportion(cells: DataFrame, weight: str, seats: Column, within: Sequence[str
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-                blocks: int = 20_000, shards: int = 500, seed: int = 11, id_col: str = "doc_id",
+                blocks: int = 20_000, shards: int = 500, shard_words: int = 50_000_000, seed: int = 11, id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source") -> DataFrame:
     """One row per input row: id, ``source``, ``size``, ``source_size``, ``target``, ``taken``.
 
@@ -93,13 +93,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     counted; it is at most ``most`` (a whole number) times its size.
     ``blocks`` is the number of equal blocks the whole mix is dealt out in, and
     ``shards`` about the number of shards of all sources together, so both
-    measure precision, not volume. A null text has no words; a null source is a
+    measure precision, not volume; both grow so that no shard has many more than
+    ``shard_words`` words. A null text has no words; a null source is a
     source of its own. Rows repeated under one id count separately.
     """
     sizes = stored(docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("source"),
                                word_count(text_col).alias("size")), "mix-sizes")
     targets = stored(source_targets(sizes, weights, share, most), "mix-targets")
     total = targets.agg(F.sum("target"), F.sum("source_size")).first()
+    growth = max(1.0, (total[1] or 0) / shards / shard_words)
+    shards, blocks = round(shards * growth), round(blocks * growth)
     block = max(1, round((total[0] or 0) / blocks))
     pieces = F.greatest(F.lit(1), F.ceil(shards * F.col("source_size") / F.lit(max(1, total[1] or 0)))).cast("int")
 

@@ -11,6 +11,7 @@ labellers are silent.
 from __future__ import annotations
 
 import re
+import warnings
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -30,22 +31,37 @@ WIDTH = 1 << 14
 SAMPLE = 5000
 SHAPES = ((re.compile(r"[^\W\d_a-z]*[A-Z][^\W\d_a-z]+"), "A"), (re.compile(r"[^\W\d_]+"), "a"), (re.compile(r"\d+"), "9"))
 REPEATED = re.compile(r"([^\w\s])\1+")
-#: Texts with fewer words say too little to be judged.
+#: Letters, capitals and digits in turns, as encoded data has them.
+MIXED = re.compile(r"[aA9]{5,}")
+MARKED = re.compile(r"[^\w\s]{5,}")
+#: Longer words are judged in pieces, so that text without spaces has words too.
+LONGEST_WORD, PIECE = 30, 12
+#: Texts with fewer words, pieces included, say too little to be judged.
 LEAST_WORDS = 5
 #: Shorter texts show less of a word shape's share, so they are judged more by the share of good texts.
 FULL_WORDS = 30
-BAD, GOOD, SILENT = 0, 1, 2
+#: What a labeller says; it is silent where its question doesn't apply.
+BAD, GOOD, UNSURE, SILENT = 0, 1, 2, 3
 
 
 def shape(word: str) -> str:
     """A word with its runs of letters, capitals and digits reduced to one character each."""
     for pattern, sign in SHAPES:
         word = pattern.sub(sign, word)
-    return REPEATED.sub(r"\1+", word)
+    return MIXED.sub("m", MARKED.sub("*", REPEATED.sub(r"\1+", word)))
+
+
+def text_words(text: str) -> list[str]:
+    """The words of a text, long ones in pieces."""
+    words = text.split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [piece for word in words
+            for piece in ([word] if len(word) <= LONGEST_WORD else [word[k:k + PIECE] for k in range(0, len(word), PIECE)])]
 
 
 def vote(value: float, good_below: float, bad_above: float) -> int:
-    return GOOD if value < good_below else BAD if value > bad_above else SILENT
+    return GOOD if value < good_below else BAD if value > bad_above else UNSURE
 
 
 @lru_cache(maxsize=1)
@@ -55,26 +71,42 @@ def character_kinds() -> np.ndarray:
                      for c in map(chr, range(0x110000))], np.uint8)
 
 
-def votes(text: str, words: list[str]) -> list[int]:
-    """What each labeller says about a text: two judge its marks, one its capitals, four its repetition."""
+def repeated_pairs(words: list[str]) -> int:
+    """How many pairs of neighbouring words occurred before in the text."""
+    return max(len(words) - 1, 0) - len(set(zip(words, words[1:])))
+
+
+def votes(text: str, words: list[str], repeated: int) -> list[int]:
+    """What each labeller says about a text: two judge its marks, two its capitals, five its repetition.
+
+    Letters are only judged where they are the greater part. Repetition speaks
+    against any text, but its absence speaks for one only if it has ordinary words.
+    """
     n = len(words)
     if n < LEAST_WORDS:
-        return [SILENT] * 7
+        return [SILENT] * 8
     kinds = character_kinds()[np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")]
     space, small, capital, marks = np.bincount(kinds, minlength=4).tolist()
     mark = np.concatenate([[False], kinds == 3])
+    inner = np.count_nonzero((kinds[1:] == 2) & (kinds[:-1] == 1))  # capitals within words
     doubled = np.count_nonzero(mark[2:] & mark[1:-1] & ~mark[:-2])
     common = max(Counter(words).values())
-    pairs = len(set(zip(words, words[1:]))) / (n - 1)
     again = sum(map(eq, words, words[1:]))
     raw = text.encode("utf-8", "replace")
-    packed = len(zlib.compress(raw, 1)) / len(raw) if n >= 50 else 0.3
-    return [vote(capital / max(small + capital, 1), 0.2, 0.5), vote(marks / max(small + capital + marks, 1), 0.1, 0.2),
-            vote(doubled / n, 0.05, 0.25), vote(common / n, 0.15, 0.3), vote(1 - pairs, 0.3, 0.6),
-            vote(again / n, 0.1, 0.3), vote(1 - packed, 0.75, 0.85)]
-
-
-def labeller_posteriors(patterns: pd.DataFrame, rounds: int = 100) -> np.ndarray:
+    letters = small + capital
+    said = [vote(capital / max(letters, 1), 0.2, 0.5) if letters > marks else SILENT, vote(marks / max(letters + marks, 1), 0.1, 0.2),
+            vote(inner / max(letters, 1), 0.02, 0.08) if letters > marks else SILENT]
+    repetition = [vote(doubled / n, 0.05, 0.25), vote(common / n, 0.15, 0.3), vote(repeated / (n - 1), 0.3, 0.6), vote(again / n, 0.1, 0.3)]
+    if n >= 50:  # shorter texts never compress well, which says nothing about them
+        repetition.append(vote(1 - len(zlib.compress(raw, 1)) / len(raw), 0.75, 0.85))
+    else:
+        repetition.append(SILENT)
+    if n > 2 * (1 + space):
+        repetition = [SILENT if v == GOOD else v for v in repetition]
+    return said + repetition
+
+
+def labeller_posteriors(patterns: pd.DataFrame, rounds: int = 1000) -> np.ndarray:
     """The probability that each pattern of votes (column ``votes``, with ``n`` documents) means bad."""
     cast = np.array(patterns["votes"].tolist(), int).reshape(len(patterns), -1)
     n = patterns["n"].to_numpy(float)
@@ -82,13 +114,14 @@ def labeller_posteriors(patterns: pd.DataFrame, rounds: int = 100) -> np.ndarray
     for _ in range(rounds):
         odds = np.log((bad @ n + 1) / ((1 - bad) @ n + 1)) * np.ones(len(n))
         for k in range(cast.shape[1]):
-            said = np.eye(3)[cast[:, k]]
+            said = np.eye(4)[cast[:, k]][:, :SILENT]
             if_bad, if_good = (bad * n) @ said + 0.5, ((1 - bad) * n) @ said + 0.5
-            odds += np.log(if_bad / if_bad.sum())[cast[:, k]] - np.log(if_good / if_good.sum())[cast[:, k]]
+            odds += np.append(np.log(if_bad / if_bad.sum()) - np.log(if_good / if_good.sum()), 0)[cast[:, k]]
         new = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if np.abs(new - bad).max() < 1e-6:
-            break
+            return new
         bad = new
+    warnings.warn(f"the labellers' accuracies still changed after {rounds} rounds")
     return bad
 
 
@@ -96,8 +129,10 @@ def quality_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``id_col``, ``score`` (0 to 1, higher is better) and ``kept`` (score of at least 0.5) for every row.
 
     A null text counts as empty. Texts of fewer than five words are kept, with
-    the share of good documents as score; where no text is bad, or none good,
-    all are kept with score 1.
+    the share of good documents as score; words of more than 30 characters count
+    as several, so long text without spaces is judged as well. Where no text is
+    bad, or none good, all are kept with score 1. Equal texts get equal scores,
+    rows repeated under one id a row each, and texts of any length are read whole.
     """
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,12 +140,13 @@ def quality_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             said, place, share = [], [], []
             for text in batch["text"].fillna(""):
-                words = text.split()
-                said.append(votes(text, words))
+                words = text_words(text)
+                repeated = repeated_pairs(words)
+                said.append(votes(text, words, repeated))
                 if len(known) > 500_000:
                     known.clear()
                 for word in set(words).difference(known):
-                    known[word] = zlib.crc32(shape(word).encode("utf-8", "replace")) % (WIDTH - 1)
+                    known[word] = zlib.crc32(shape(word).encode("utf-8", "replace")) % (WIDTH - 2)
                 places = np.fromiter(map(known.__getitem__, words), int, len(words))
                 again = sum(map(eq, words, words[1:]))
                 if len(words) < LEAST_WORDS:
@@ -118,14 +154,15 @@ def quality_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     share.append([])
                     continue
                 found, counts = np.unique(places, return_counts=True)
-                place.append(np.append(found, WIDTH - 1))
-                share.append(np.sqrt(np.append(counts, again) / max(len(words), FULL_WORDS)))
+                place.append(np.append(found, [WIDTH - 2, WIDTH - 1]))
+                share.append(np.sqrt(np.append(counts, [repeated, again]) / max(len(words), FULL_WORDS)))
             yield pd.DataFrame({"id": batch["id"], "votes": said, "place": place, "share": share})
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = stored(map_batches(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), features,
                               f"id {kind}, votes array<int>, place array<int>, share array<float>"), "quality-features")
     patterns = rows.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).toPandas()  # at most 3 ^ labellers
+    patterns = patterns[np.array([any(v != SILENT for v in said) for said in patterns["votes"]], bool)].reset_index(drop=True)
     patterns["bad"] = labeller_posteriors(patterns) if len(patterns) else []
     learnt = docs.sparkSession.createDataFrame(
         [(list(map(int, v)), int(b < 0.5)) for v, b in zip(patterns["votes"], patterns["bad"])], "votes array<int>, good int")

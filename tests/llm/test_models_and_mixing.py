@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from itertools import cycle
 
@@ -28,9 +29,22 @@ def test_quality_scores_follow_labels(spark, sf001, documents, make_docs):
     assert quality.quality_scores(make_docs([])).count() == 0
 
 
+def test_text_without_spaces_is_judged(spark, documents):
+    """Junk made up for the test: encoded bytes, symbols and one repeated syllable, and Japanese and Thai-like prose without spaces."""
+    random = np.random.default_rng(9)
+    junk = [base64.b64encode(random.bytes(n)).decode() for n in (300, 3000, 30_000, 300_000)] * 4
+    junk += ["".join(random.choice(list("#$%&*+=~^|<>"), n)) for n in (200, 2000, 120_000)] * 4 + ["lorem" * 400, "ab" * 5000] * 2
+    letters = [chr(c) for c in range(0x3041, 0x3096)], [chr(c) for c in range(0xE01, 0xE2F)]
+    good = ["".join(random.choice(letters[k % 2], 400)) + "\u3002" for k in range(20)]
+    added = spark.createDataFrame([(10 ** 6 + k, t) for k, t in enumerate(junk + good)], "doc_id bigint, text string")
+    scored = quality.quality_scores(documents.select("doc_id", "text").union(added)).where("doc_id >= 1000000").orderBy("doc_id").collect()
+    assert [r["kept"] for r in scored] == [False] * len(junk) + [True] * len(good)
+
+
 def test_repetition_late_in_a_text_counts():
     text = " ".join(f"w{k * 7919 % 100_003}" for k in range(12_000)) + " the same again" * 100_000
-    assert quality.votes(text, text.split())[-1] == quality.BAD
+    words = text.split()
+    assert quality.votes(text, words, quality.repeated_pairs(words))[-1] == quality.BAD
 
 
 def test_naming_a_group_is_not_held_against_a_text(make_docs):
@@ -89,6 +103,11 @@ def test_small_sources_come_near_their_targets(make_docs):
     assert all(abs(taken[s] - target[s]) <= max(1, 0.01 * target[s]) for s in "bc")
 
 
+def test_mix_of_many_shards_comes_near_its_targets(documents):
+    rows = mixing.mix_sources(documents, shard_words=200).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert all(abs(r["taken"] - r["target"]) < 0.02 * r["target"] for r in rows)
+
+
 def test_mix_of_odd_rows(make_docs):
     docs = make_docs([(1, None, None), (2, "", "a"), (3, "x y", None), (3, "x y", None)])
     assert mixing.mix_sources(docs).count() == 4
