@@ -6,6 +6,8 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,3 +123,17 @@ def lookback_flags(df: DataFrame, date: ColumnOrName, periods: dict[str, tuple[s
         else:
             raise ValueError(f"unknown period unit {unit!r}")
     return df.withColumns(flags)
+
+
+def clock_seconds(time: Column) -> Column:
+    """Seconds on the clock since 1970 of ``yyyy-MM-dd HH:mm:ss`` text, free of time zones; null if invalid."""
+    t = F.when(time.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), time.try_cast("timestamp_ntz"))
+    return F.unix_date(t.cast("date")).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
+def past_months(as_of: str, months: int) -> list[tuple[str, str]]:
+    """First and last day of each of the last ``months`` calendar months up to a month's end, and of all of them."""
+    end = date.fromisoformat(as_of)
+    starts = [date((n := 12 * end.year + end.month - 1 - back) // 12, n % 12 + 1, 1) for back in range(months - 1, -1, -1)]
+    ends = [start - timedelta(days=1) for start in starts[1:]] + [end]
+    return [(a.isoformat(), b.isoformat()) for a, b in [*zip(starts, ends), (starts[0], end)]]

@@ -14,16 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.functions.columns import past_months
 from flightlens.operators import profiling as pf
 from flightlens.operators import quality as qa
 from flightlens.operators.relational import dedup_by_key, sample_rows
-from flightlens.plans import batch, history, journeys, roundtrip
+from flightlens.plans import batch, booking_store, history, journeys, network, passengers, roundtrip
 from flightlens.plans import deliveries as dl
 from flightlens.plans import features as ft
 from flightlens.plans import reports as rp
 from flightlens.plans import segments as sgm
 from flightlens.plans import warehouse as wh
 from flightlens.plans.airline_tables import AirlineTables
+from flightlens.settings import DEFAULTS
 from flightlens.sources import schemas
 from flightlens.sources.sinks import fresh_dir, stored
 from flightlens.sources.tables import read_table, table_path
@@ -374,9 +376,10 @@ def delivery_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_booking_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version of every segment over stored and delivered versions."""
-    t = _tables(spark, data_dir)
-    return dl.merge_booking_versions(t.fact_booking, dl.load_booking_deliveries(t.feed_lines).rows)
+    """Latest version of every segment in the standing history, after the deliveries are appended; written as a table."""
+    versions = booking_delivery_history(spark, data_dir)
+    latest = dl.merge_booking_versions(versions.where("source = 'history'"), versions.where("source = 'delivery'"))
+    return stored(latest, "booking-latest-versions")
 
 
 # --------------------------------------------------------------- segmentation
@@ -502,8 +505,8 @@ def monthly_route_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_leg_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest known status of each flight leg, so that its delay counts once."""
-    return wh.flight_leg_latest(read_table(spark, data_dir, "leg_snapshot_log"))
+    """Latest known status of each flight leg, so that its delay counts once; written as a table."""
+    return stored(wh.flight_leg_latest(read_table(spark, data_dir, "leg_snapshot_log")), "flight-leg-latest")
 
 
 def ticket_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -513,8 +516,8 @@ def ticket_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The booking history with every accepted delivered version appended once."""
-    return dl.booking_delivery_history(_tables(spark, data_dir).fact_booking, booking_feed_load(spark, data_dir))
+    """The data folder's standing booking history, after every accepted delivered version is appended once."""
+    return booking_store.apply_deliveries(spark, data_dir, _tables(spark, data_dir).fact_booking, booking_feed_load(spark, data_dir))
 
 
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -580,3 +583,39 @@ def feed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines that cannot be used, with the reason, from lines read as a stream."""
     quarantined, _counts = st.feed_line_quarantine(spark, table_path(data_dir, "feed_lines"))
     return quarantined
+
+
+# ------------------------------------------------- passengers and the network
+
+def impossible_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked segments of one customer whose times overlap."""
+    return passengers.impossible_itineraries(_tables(spark, data_dir).fact_booking, flight_leg_latest(spark, data_dir))
+
+
+def cabin_at_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each check-in beside the booking as it stood at that moment."""
+    t = _tables(spark, data_dir)
+    return passengers.cabin_at_checkin(t.checkin, t.fact_booking)
+
+
+def revenue_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket revenue by month, country, city and station with subtotals."""
+    t = _tables(spark, data_dir)
+    return network.revenue_by_geography(t.ticket, t.ref_geo)
+
+
+def customers_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers per station in each month of the past year and in all of it, from saved daily summaries."""
+    saved = stored(passengers.daily_customer_sketches(_tables(spark, data_dir).booking), "daily-customers")
+    return passengers.customers_in_ranges(saved, past_months(DEFAULTS.as_of, 12))
+
+
+def time_to_next_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon customers of each tier travel again."""
+    t = _tables(spark, data_dir)
+    return passengers.time_to_next_trip(t.trip_summary, t.member_lvl)
+
+
+def station_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations by their weight in the network of journeys."""
+    return network.station_importance(origin_destination_demand(spark, data_dir))

@@ -251,3 +251,42 @@ def global_rank(df: DataFrame, order, name: str = "rank") -> DataFrame:
     return (placed.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_pos") + F.col("_offset")).cast("long"))
             .drop("_part", "_pos", "_offset"))
+
+
+def as_of_join(events: DataFrame, states: DataFrame, keys: Sequence[str], event_time: str, state_time: str,
+               order: Sequence[Column], values: Sequence[str]) -> DataFrame:
+    """Put on each event the ``values`` of the state in force at that moment.
+
+    That is the state of equal ``keys`` with the greatest ``state_time`` at or
+    before ``event_time``; of several at one time the last by ``order`` counts.
+    All values come from that one state, and are null if there is none. Null
+    keys and times match nothing, and every event stays one row. Both tables
+    are sorted together by key and time, so a key's events are never paired
+    with its states.
+    """
+    known = states.where(F.col(state_time).isNotNull() & F.forall(F.array(*[F.col(k).isNotNull() for k in keys]), lambda x: x))
+    both = (events.select(*keys, F.col(event_time).alias("_time"), F.lit(1).alias("_kind"), F.struct(*events.columns).alias("_event"))
+            .unionByName(known.select(*keys, F.col(state_time).alias("_time"), F.lit(0).alias("_kind"), *[c.alias(f"_order{k}") for k, c in enumerate(order)],
+                                      F.struct(*values).alias("_state")), allowMissingColumns=True))
+    before = Window.partitionBy(*keys).orderBy("_time", "_kind", *[F.col(f"_order{k}") for k in range(len(order))])
+    state = F.last("_state", ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, 0))
+    found = both.withColumn("_state", state).where("_kind = 1")
+    return found.select("_event.*", *[F.col(f"_state.{v}").alias(v) for v in values])
+
+
+def overlapping_pairs(spans: DataFrame, key: str, span_id: str, start: str, end: str, bucket: int) -> DataFrame:
+    """Pairs of spans of one ``key`` where each starts before the other ends, each pair once.
+
+    ``start`` and ``end`` are whole numbers, ``end`` the greater. Returns ``key``,
+    ``first`` and ``second`` (structs of id, start and end); the first starts
+    earlier, or has the smaller id. Spans are spread over buckets of time, and
+    a pair is found in the one where its second span starts, so only spans that
+    meet in one bucket are compared.
+    """
+    span = F.struct(F.col(span_id).alias("id"), F.col(start).alias("start"), F.col(end).alias("end"))
+    place = F.floor(F.col(start) / bucket)
+    lasting = spans.select(key, span.alias("first"), F.explode(F.sequence(place, F.floor((F.col(end) - 1) / bucket))).alias("_bucket"))
+    starting = spans.select(key, span.alias("second"), place.alias("_bucket"))
+    order = F.struct("first.start", "first.id") < F.struct("second.start", "second.id")
+    return (lasting.join(starting, [key, "_bucket"]).where(order & (F.col("second.start") < F.col("first.end")))
+            .select(key, "first", "second"))

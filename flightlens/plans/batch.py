@@ -175,7 +175,7 @@ def _code_fingerprint(step: Step) -> str:
     return hashlib.sha256("|".join([flightlens.__version__, fn.__qualname__, *source]).encode()).hexdigest()
 
 
-def _files_fingerprint(spark: SparkSession, path: str) -> str:
+def files_fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the files of a Parquet table: paths, sizes and modification times.
 
     Spark lists the files without reading them and returns one aggregate row,
@@ -193,7 +193,7 @@ def _files_fingerprint(spark: SparkSession, path: str) -> str:
 MANIFEST_SCHEMA = "table_name string, fingerprint string, path string, run_id string"
 
 
-def _manifest(spark: SparkSession, out_dir: str) -> dict[tuple[str, str], str]:
+def completed_outputs(spark: SparkSession, out_dir: str) -> dict[tuple[str, str], str]:
     """Completed outputs recorded under ``out_dir``: (table, fingerprint) to path.
 
     A step records its entry only after its output is fully written, so an
@@ -207,7 +207,11 @@ def _manifest(spark: SparkSession, out_dir: str) -> dict[tuple[str, str], str]:
     return {(e.table_name, e.fingerprint): e.path for e in sorted(entries, key=lambda e: e.path)}
 
 
-def _record(spark: SparkSession, out_dir: str, name: str, digest: str, path: str, run_id: str) -> None:
+def new_run_id() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def record_output(spark: SparkSession, out_dir: str, name: str, digest: str, path: str, run_id: str) -> None:
     entry = spark.createDataFrame([(name, digest, path, run_id)], MANIFEST_SCHEMA)
     entry.coalesce(1).write.mode("error").parquet(f"{out_dir}/_manifest/{name}-{digest}-{run_id}")
 
@@ -267,13 +271,13 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, settings: Settin
     have been computed, as an interrupted run would.
     """
     steps = steps or STEPS
-    run_id = uuid.uuid4().hex[:12]
-    prints: dict[str, str] = {t: _files_fingerprint(spark, table_path(data_dir, t)) for t in FEED_TABLES}
+    run_id = new_run_id()
+    prints: dict[str, str] = {t: files_fingerprint(spark, table_path(data_dir, t)) for t in FEED_TABLES}
     paths: dict[str, str] = {t: table_path(data_dir, t) for t in FEED_TABLES}
     outputs: dict[str, Output] = {}
     computed = 0
 
-    done = _manifest(spark, out_dir)
+    done = completed_outputs(spark, out_dir)
 
     def plan(step: Step) -> tuple[Step, str, str | None]:
         digest = hashlib.sha256("|".join([step.name, _code_fingerprint(step), repr(settings),
@@ -284,7 +288,7 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, settings: Settin
         inputs = [spark.read.parquet(paths[i]) for i in step.inputs]
         target = f"{out_dir}/{step.name}/{digest}-{run_id}"
         step.build(*inputs, settings=settings).write.mode("error").parquet(target)
-        _record(spark, out_dir, step.name, digest, target, run_id)
+        record_output(spark, out_dir, step.name, digest, target, run_id)
         return target
 
     for wave in _waves(steps):

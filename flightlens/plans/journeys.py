@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.functions.columns import as_of_date, parse_date
+from flightlens.functions.columns import as_of_date, clock_seconds, parse_date
 from flightlens.plans import warehouse as wh
 from flightlens.settings import DEFAULTS, Settings
 
@@ -61,12 +61,6 @@ def origin_destination_demand(bookings: DataFrame) -> DataFrame:
         F.sum("_n").alias("n_segments"))
 
 
-def _seconds(time: Column) -> Column:
-    """Seconds on the clock since 1970 of ``yyyy-MM-dd HH:mm:ss`` text, free of time zones; null if invalid."""
-    t = F.when(time.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), time.try_cast("timestamp_ntz"))
-    return F.unix_date(t.cast("date")).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
-
-
 def station_connection_times(bookings: DataFrame, checkins: DataFrame, legs: DataFrame) -> DataFrame:
     """Connections per station in half-hour bins of the time between the two legs.
 
@@ -84,9 +78,9 @@ def station_connection_times(bookings: DataFrame, checkins: DataFrame, legs: Dat
     pairs = (first.join(second, [*TRIP_KEY, "seg_num", "station_cd"])
              .groupBy("station_cd", "_in", "_out").agg(F.count(F.lit(1)).alias("_n")))
     landed = legs.select(F.col("flight_leg_id").alias("_in"),
-                         _seconds(F.coalesce("act_arrv_tm", "flt_leg_arrv_tm")).alias("_landed"))
+                         clock_seconds(F.coalesce("act_arrv_tm", "flt_leg_arrv_tm")).alias("_landed"))
     left = legs.select(F.col("flight_leg_id").alias("_out"),
-                       _seconds(F.coalesce("act_dprt_tm", "flt_leg_dprt_tm")).alias("_left"))
+                       clock_seconds(F.coalesce("act_dprt_tm", "flt_leg_dprt_tm")).alias("_left"))
     timed = pairs.join(landed, "_in", "left").join(left, "_out", "left")
     bins = timed.groupBy("station_cd", (F.floor((F.col("_left") - F.col("_landed")) / 1800) * 30).cast("int")
                          .alias("bin_lower")).agg(F.sum("_n").alias("n_connections"))

@@ -126,6 +126,8 @@ BOOKING_COLUMNS = ["pnr", "pnr_creation_dt", "cust_id", "bk_active_tm", "bk_inac
 SEGMENT_KEY = ["cust_id", "pnr", "pnr_creation_dt", "flt_leg_dprt_dt", "sch_leg_orig_cd",
                "sch_leg_dest_cd"]
 
+TRIP_COLUMNS = SEGMENT_KEY[:3]
+
 # Check-ins identify the leg by flight number instead of destination.
 CHECKIN_KEY = ["cust_id", "pnr", "pnr_creation_dt", "sch_leg_orig_cd", "flt_leg_dprt_dt", "flt_num"]
 
