@@ -1,16 +1,16 @@
 """Passages repeated across documents, found by winnowing over hashes of lines.
 
-The lines are cut by content: one begins at each word whose hash is divisible
-by three, so a passage is cut alike wherever it stands and however it is
-wrapped. A line's hash covers its first words and those that follow it. The
-least hash of each window of lines is a fingerprint, so two documents that share
-a window also share its fingerprint. Long lines of the text itself give one too.
+The lines are cut by content: one ends after each word whose last character is
+of a fixed third of all characters. So a passage is cut alike wherever it stands
+and however it is wrapped. A line's hash covers the two lines after it as well.
+The least hash of each window of lines is a fingerprint, so two documents that
+share a window also share its fingerprint.
 
 Each fingerprint is joined with the place where it first occurred. Where
 neighbouring fingerprints lead to different places, the pair of them is joined
-with the first place that has both. From there the words of the two places are
-compared in both directions, and what is equal for long enough is deleted from
-the later document.
+with the first place that has both. From there the two texts are compared in
+both directions, line by line and at the ends word by word, and what is equal
+for long enough is deleted from the later document.
 """
 
 from __future__ import annotations
@@ -24,12 +24,16 @@ from flightlens.llm.common import attach, stored, text_or_empty
 
 #: Shorter repeats stay.
 LEAST_WORDS = 25
-#: Words that a line's hash covers, and lines from which one hash is chosen.
-HASHED_WORDS = 10
-WINDOW = 6
-#: Words compared beyond the outermost fingerprints of a match; a longer repeat has a further fingerprint.
-REACH = 80
-#: Takes the place of a deleted word until its line is put together; not a character of any text.
+#: Lines that a hash covers, and lines from which one hash is chosen.
+HASHED_LINES = 3
+WINDOW = 5
+#: Lines compared beyond the outermost fingerprints of a match; a longer repeat has a further fingerprint.
+REACH = 40
+#: A line ends at a blank or line feed after one of these: characters whose code is divisible by three, and all beyond Latin-1.
+LAST = "".join(f"\\x{c:02x}" for c in range(0x21, 0x100, 3))
+LINE_END = rf"(?<=[{LAST}\x{{100}}-\x{{10ffff}}])(?=[ \n])"
+WORD_END = r"(?=[ \n])"
+#: Takes the place of deleted words until their line is put together; not a character of any text.
 GONE = "\uffff\ufffe"
 
 
@@ -43,32 +47,28 @@ def upto(n: Column) -> Column:
     return F.when(n > 0, F.sequence(F.lit(0), (n - 1).cast("int"))).otherwise(F.array().cast("array<int>"))
 
 
-def tokens(text: Column) -> Column:
-    """Words, line feeds, and an empty token for each further blank; joined by blanks they give the text back."""
-    return F.split(F.replace(text, F.lit("\n"), F.lit(" \n ")), " ")
+def lines(text: Column) -> Column:
+    """The lines of a text, each with the blank or line feed before it; joined they give a blank and the text."""
+    return F.split(F.concat(F.lit(" "), text), LINE_END)
 
 
-def is_word(token: Column) -> Column:
-    return (token != "") & (token != "\n")
+def unwrapped(text: Column) -> Column:
+    return F.translate(text, "\n", " ")
 
 
-def words(text: Column) -> Column:
-    return F.filter(tokens(text), is_word)
+def word_count(some: Column) -> Column:
+    """Words in an array of unwrapped lines."""
+    return F.size(F.filter(F.split(F.array_join(some, ""), " "), lambda word: word != ""))
 
 
 def fingerprints(text: Column) -> Column:
-    """The fingerprints of a text with their word's number, and ``back``, how far back the same one is, if it is."""
+    """The fingerprints of a text with their line's number, and ``back``, how many lines back the same one is, if it is."""
 
-    def chosen(hashes: Column, starts: Column) -> Column:
-        def line(place: Column) -> Column:
-            return F.struct(F.xxhash64(F.slice(hashes, place + 1, F.lit(HASHED_WORDS))).alias("print"), place.alias("place"))
-
-        lines = F.transform(F.filter(upto(F.size(hashes) - HASHED_WORDS + 1), lambda k: F.get(hashes, k) % 3 == 0), line)
-        least = let(lines, lambda x: F.transform(upto(F.greatest(F.size(x) - WINDOW + 1, F.least(F.size(x), F.lit(1)))),
-                                                 lambda k: F.array_min(F.slice(x, k + 1, F.lit(WINDOW)))))
-        # A line of the text that is long enough alone always gives a fingerprint.
-        long = F.filter(starts, lambda s, k: F.coalesce(F.get(starts, k + 1), F.size(hashes)) - s >= LEAST_WORDS)
-        return F.array_sort(F.array_distinct(F.concat(least, F.transform(long, line))))
+    def chosen(hashes: Column) -> Column:
+        found = F.transform(upto(F.greatest(F.size(hashes) - HASHED_LINES + 1, F.lit(1))), lambda k: F.struct(
+            F.xxhash64(F.slice(hashes, k + 1, F.lit(HASHED_LINES))).alias("print"), k.alias("place")))
+        return let(found, lambda x: F.array_sort(F.array_distinct(F.transform(
+            upto(F.greatest(F.size(x) - WINDOW + 1, F.lit(1))), lambda k: F.array_min(F.slice(x, k + 1, F.lit(WINDOW)))))))
 
     def with_back(found: Column) -> Column:
         def one(x: Column, k: Column) -> Column:
@@ -78,13 +78,8 @@ def fingerprints(text: Column) -> Column:
 
         return F.transform(found, one)
 
-    def of(parts: Column) -> Column:
-        feeds = F.filter(upto(F.size(parts)), lambda k: F.get(parts, k) == "\n")
-        starts = F.concat(F.array(F.lit(0)), F.transform(feeds, lambda place, k: place - k))
-        hashes = F.transform(F.filter(parts, lambda t: t != "\n"), lambda word: F.xxhash64(word))
-        return let(hashes, lambda h: let(starts, lambda s: let(chosen(h, s), with_back)))
-
-    return let(F.filter(tokens(text), lambda t: t != ""), of)
+    hashes = F.transform(lines(unwrapped(text)), lambda line: F.xxhash64(line))
+    return let(hashes, lambda h: let(chosen(h), with_back))
 
 
 def first_places(found: DataFrame) -> DataFrame:
@@ -97,7 +92,7 @@ def first_places(found: DataFrame) -> DataFrame:
 def matches(docs: DataFrame) -> DataFrame:
     """What repeats earlier text in documents (``key``, ``text``): ``key``, ``other``, ``shift``, ``low``, ``high``.
 
-    The words ``low`` to ``high`` begin fingerprints which are ``shift`` words further up in ``other``.
+    The lines ``low`` to ``high`` begin fingerprints which are ``shift`` lines further up in ``other``.
     """
     found = stored(docs.select("key", F.explode(fingerprints(F.col("text"))).alias("p")).select("key", "p.*"), "fingerprints")
     shift = (F.col("place") - F.col("first.place")).alias("shift")
@@ -108,67 +103,114 @@ def matches(docs: DataFrame) -> DataFrame:
              .where(F.col("last.to") != F.col("to"))
              .select("key", F.xxhash64("last.print", "print", F.col("place") - F.col("last.place")).alias("print"), "place"))
     linked = once.unionByName(first_places(stored(pairs, "fingerprint-pairs"))).where(F.col("first.key") != F.col("key"))
-    within = found.where(F.col("back") >= LEAST_WORDS).select("key", F.col("key").alias("other"), F.col("back").alias("shift"), "place")
+    within = found.where("back IS NOT NULL").select("key", F.col("key").alias("other"), F.col("back").alias("shift"), "place")
     return (linked.select("key", F.col("first.key").alias("other"), shift, "place").unionByName(within)
             .groupBy("key", "other", "shift").agg(F.min("place").alias("low"), F.max("place").alias("high")))
 
 
-def earlier_words(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """For each document (``key``) its matches: ``start``, a word's number, and the earlier ``words`` to compare from there on.
+def earlier_lines(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """For each document (``key``) its matches: ``start``, a line's number, and the earlier ``lines`` to compare from there on.
 
-    Matches within a document have no words but their ``shift`` and ``length``.
+    Matches within a document have no lines but their ``shift`` and ``length``.
     """
     low, high = F.col("low") - F.col("shift"), F.col("high") - F.col("shift")
     begin = F.greatest(F.lit(0), low - REACH)
-    placed = stored(found.select("key", "shift", F.struct("other", begin.alias("begin"), (high + HASHED_WORDS + REACH).alias("end")).alias("at")),
+    placed = stored(found.select("key", "shift", F.struct("other", begin.alias("begin"), (high + HASHED_LINES + REACH).alias("end")).alias("at")),
                     "passage-matches")
     across = placed.where(F.col("at.other") != F.col("key"))
     # Many documents may repeat one passage; it is read once.
     wanted = across.groupBy("at").agg(F.count(F.lit(1)).alias("n")).withColumn("key", F.col("at.other"))
-    passages = stored(docs.join(wanted, "key").select(
-        "at", "n", F.slice(words(F.col("text")), F.col("at.begin") + 1, F.col("at.end") - F.col("at.begin")).alias("words")), "first-passages")
     start, length = F.col("at.begin") + F.col("shift"), F.col("at.end") - F.col("at.begin")
+    passages = stored(docs.join(wanted, "key").select(
+        "at", "n", F.slice(lines(unwrapped(F.col("text"))), F.col("at.begin") + 1, length).alias("lines")), "first-passages")
     parts = attach(across, passages, "at", "n", "key").unionByName(
         placed.where(F.col("at.other") == F.col("key")), allowMissingColumns=True)
-    return parts.groupBy("key").agg(F.collect_list(F.struct(start.alias("start"), "shift", length.alias("length"), "words")).alias("matches"))
+    return parts.groupBy("key").agg(F.collect_list(F.struct(start.alias("start"), "shift", length.alias("length"), "lines")).alias("matches"))
+
+
+def equal_words(one: Column, other: Column, from_end: bool) -> Column:
+    """How many words two unwrapped lines share at their start or end. A line that isn't there shares none."""
 
+    def cut(line: Column) -> Column:
+        words = F.split(F.coalesce(line, F.lit("")), WORD_END)
+        return F.reverse(words) if from_end else words
 
-def repeated_words(own: Column, match: Column) -> Column:
-    """The numbers of a document's words (``own``) that repeat those of a match for long enough."""
-    start, there = match["start"], F.coalesce(match["words"], F.slice(own, match["start"] - match["shift"] + 1, match["length"]))
+    def compare(a: Column) -> Column:
+        return let(cut(other), lambda b: F.coalesce(F.get(F.filter(upto(F.size(a)), lambda k: ~F.coalesce(
+            F.get(a, k) == F.get(b, k), F.lit(False))), F.lit(0)), F.size(a)))
+
+    return F.when(one.isNull() | other.isNull(), 0).otherwise(let(cut(one), compare))
+
+
+def repeated_runs(own: Column, match: Column) -> Column:
+    """Runs of a document's unwrapped lines (``own``) that repeat those of a match for long enough.
+
+    Each is the first and last whole line, and how many words more are equal
+    in the line before (``tail``) and after it (``head``).
+    """
+    start = match["start"]
+    there = F.coalesce(match["lines"], F.slice(own, start - match["shift"] + 1, match["length"]))
+    apart = match["lines"].isNotNull() | (word_count(F.slice(own, start - match["shift"] + 1, match["shift"])) >= LEAST_WORDS)
 
     def runs(other: Column) -> Column:
         unlike = F.filter(upto(F.size(other)), lambda k: ~F.coalesce(F.get(own, start + k) == F.get(other, k), F.lit(False)))
         ends = F.concat(F.array(F.lit(-1)), unlike, F.array(F.size(other)))
-        return let(ends, lambda e: F.flatten(F.transform(
-            F.filter(upto(F.size(e) - 1), lambda k: F.get(e, k + 1) - F.get(e, k) > LEAST_WORDS),
-            lambda k: F.sequence(start + F.get(e, k) + 1, start + F.get(e, k + 1) - 1))))
 
-    return let(there, runs)
+        def run(low: Column, high: Column) -> Column:
+            return F.struct((start + low + 1).alias("first"), (start + high - 1).alias("last"),
+                            equal_words(F.get(own, start + low), F.get(other, low), True).alias("tail"),
+                            equal_words(F.get(own, start + high), F.get(other, high), False).alias("head"))
+
+        found = let(ends, lambda e: F.transform(F.filter(upto(F.size(e) - 1), lambda k: F.get(e, k + 1) - F.get(e, k) > 1),
+                                                lambda k: run(F.get(e, k), F.get(e, k + 1))))
+        return F.filter(found, lambda r: r["tail"] + r["head"] + word_count(
+            F.slice(own, r["first"] + 1, r["last"] - r["first"] + 1)) >= LEAST_WORDS)
+
+    return F.when(apart, let(there, runs)).otherwise(F.array())
+
+
+def without_runs(parts: Column, runs: Column) -> Column:
+    """The text of some lines with ``GONE`` in place of the repeated words. Line feeds stay."""
+
+    def gone(text: Column) -> Column:
+        return F.when(F.contains(text, F.lit("\n")), F.regexp_replace(text, "[^\n]+", GONE)).otherwise(F.lit(GONE))
+
+    def edge(k: Column) -> Column:
+        """A line of which only the ends may be repeated."""
+
+        def cut(words: Column, near: Column) -> Column:
+            head = F.coalesce(F.array_max(F.transform(near, lambda r: F.when(r["last"] == k - 1, r["head"]))), F.lit(0))
+            tail = F.coalesce(F.array_max(F.transform(near, lambda r: F.when(r["first"] == k + 1, r["tail"]))), F.lit(0))
+            return F.array_join(F.transform(words, lambda w, j: F.when((j < head) | (j >= F.size(words) - tail), gone(w)).otherwise(w)), "")
+
+        near = F.filter(runs, lambda r: (r["last"] == k - 1) | (r["first"] == k + 1))
+        return let(near, lambda n: F.when(F.size(n) == 0, F.get(parts, k)).otherwise(let(F.split(F.get(parts, k), WORD_END), lambda w: cut(w, n))))
+
+    def put_together(whole: Column) -> Column:
+        kept = F.transform(F.array_except(upto(F.size(parts)), whole), lambda k: F.struct(k.alias("k"), edge(k).alias("text")))
+        lost = F.transform(whole, lambda k: F.struct(k.alias("k"), gone(F.get(parts, k)).alias("text")))
+        return F.array_join(F.transform(F.array_sort(F.concat(kept, lost)), lambda x: x["text"]), "")
+
+    return let(F.array_distinct(F.flatten(F.transform(runs, lambda r: F.sequence(r["first"], r["last"])))), put_together)
 
 
 def without_repeats(text: Column, found: Column) -> Column:
-    """The text with ``GONE`` in place of each repeated word."""
+    """The text with ``GONE`` in place of its repeated words; null if nothing repeats for long enough."""
 
     def marked(parts: Column) -> Column:
-        own = F.filter(upto(F.size(parts)), lambda k: is_word(F.get(parts, k)))
-        repeated = let(F.filter(parts, is_word), lambda w: F.array_distinct(F.flatten(F.transform(found, lambda m: repeated_words(w, m)))))
-        gone = let(own, lambda o: F.transform(repeated, lambda k: F.get(o, k)))
-        return let(gone, lambda g: F.array_join(F.transform(F.array_sort(F.concat(
-            F.transform(F.array_except(upto(F.size(parts)), g), lambda k: F.struct(k.alias("k"), F.get(parts, k).alias("token"))),
-            F.transform(g, lambda k: F.struct(k.alias("k"), F.lit(GONE).alias("token"))))), lambda x: x["token"]), " "))
+        runs = let(F.transform(parts, unwrapped), lambda own: F.flatten(F.transform(found, lambda m: repeated_runs(own, m))))
+        return let(runs, lambda r: F.when(F.size(r) > 0, without_runs(parts, r)))
 
-    return F.replace(let(tokens(text), marked), F.lit(" \n "), F.lit("\n"))
+    return let(lines(text), lambda parts: F.regexp_replace(marked(parts), "^ ", ""))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the later repeats of passages deleted, and ``removed_lines``, how many lines lost text.
 
-    A passage of at least 50 words that occurs earlier, in a smaller id or
-    further up, is deleted, and so is a repeated line of at least 25; in rare
-    cases (one in some hundred at 50 words, fewer the longer it is) a passage
-    lacks a fingerprint and stays. Repeats under 25 words always stay. Words are
-    parted by blanks and line feeds; how a passage is wrapped does not matter.
+    A passage that occurs earlier, in a smaller id or further up, is deleted if
+    it has at least 25 words and seven whole lines (see above), as nearly all
+    of 50 words and more do. Shorter repeats stay. Words are parted by blanks
+    and line feeds; how a passage is wrapped does not matter.
     Text that repeats itself within 25 words, as a row of equal words does, is
     not a repeated passage.
 
@@ -180,19 +222,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     key = F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text_or_empty(F.col(f"`{text_col}`"))).alias("text"))
     texts = docs.select(key.alias("key"), F.col(f"`{text_col}`").alias("text"))
-    repeats = stored(earlier_words(texts.where("text <> ''").dropDuplicates(["key"]) if has_repeats(texts) else texts.where("text <> ''"),
-                                   matches(texts)), "earlier-words")
+    repeats = stored(earlier_lines(texts.where("text <> ''").dropDuplicates(["key"]) if has_repeats(texts) else texts.where("text <> ''"),
+                                   matches(texts)), "earlier-lines")
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "removed_lines"]
     rows = docs.select(key.alias("key"), F.struct(*kept).alias("row")).join(repeats, "key", "left")
     text = F.col("row").getField(text_col)
-    lines = F.split(F.when(F.col("matches").isNotNull(), without_repeats(text, F.col("matches"))), "\n")
+    rows = rows.withColumn("lines", F.split(F.when(F.col("matches").isNotNull(), without_repeats(text, F.col("matches"))), "\n"))
 
     def rest(line: Column) -> Column:
         """What stays of a line; null if nothing does."""
-        left = F.array_join(F.filter(F.split(line, " "), lambda t: t != GONE), " ")
-        return F.when(~F.contains(line, F.lit(GONE)), line).when(F.btrim(left) != "", left)
+        left = F.btrim(F.replace(line, F.lit(GONE), F.lit("")))
+        return F.when(~F.contains(line, F.lit(GONE)), line).when(left != "", left)
 
-    rows = rows.withColumn("lines", lines)
     clean = F.coalesce(F.array_join(F.transform("lines", rest), "\n"), text)
     removed = F.coalesce(F.size(F.filter("lines", lambda line: F.contains(line, F.lit(GONE)))), F.lit(0))
     return rows.select(*[clean.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != "removed_lines"],
