@@ -31,7 +31,7 @@ WINDOW = 5
 REACH = 40
 #: A line ends at a blank or line feed after one of these: characters whose code is divisible by three, and all beyond Latin-1.
 LAST = "".join(f"\\x{c:02x}" for c in range(0x21, 0x100, 3))
-LINE_END = rf"(?<=[{LAST}\x{{100}}-\x{{10ffff}}])(?=[ \n])"
+LINE_END = rf"(?=[ \n])(?<=[{LAST}\x{{100}}-\x{{10ffff}}])"
 WORD_END = r"(?=[ \n])"
 #: Takes the place of deleted words until their line is put together; not a character of any text.
 GONE = "\uffff\ufffe"
@@ -67,8 +67,10 @@ def fingerprints(text: Column) -> Column:
     def chosen(hashes: Column) -> Column:
         found = F.transform(upto(F.greatest(F.size(hashes) - HASHED_LINES + 1, F.lit(1))), lambda k: F.struct(
             F.xxhash64(F.slice(hashes, k + 1, F.lit(HASHED_LINES))).alias("print"), k.alias("place")))
-        return let(found, lambda x: F.array_sort(F.array_distinct(F.transform(
-            upto(F.greatest(F.size(x) - WINDOW + 1, F.lit(1))), lambda k: F.array_min(F.slice(x, k + 1, F.lit(WINDOW)))))))
+        least = let(found, lambda x: F.transform(upto(F.greatest(F.size(x) - WINDOW + 1, F.lit(1))),
+                                                 lambda k: F.array_min(F.slice(x, k + 1, F.lit(WINDOW)))))
+        # Windows that choose the same line follow each other.
+        return let(least, lambda m: F.sort_array(F.filter(m, lambda x, k: ~F.get(m, k - 1)["place"].eqNullSafe(x["place"]))))
 
     def with_back(found: Column) -> Column:
         def one(x: Column, k: Column) -> Column:
@@ -189,7 +191,7 @@ def without_runs(parts: Column, runs: Column) -> Column:
     def put_together(whole: Column) -> Column:
         kept = F.transform(F.array_except(upto(F.size(parts)), whole), lambda k: F.struct(k.alias("k"), edge(k).alias("text")))
         lost = F.transform(whole, lambda k: F.struct(k.alias("k"), gone(F.get(parts, k)).alias("text")))
-        return F.array_join(F.transform(F.array_sort(F.concat(kept, lost)), lambda x: x["text"]), "")
+        return F.array_join(F.transform(F.sort_array(F.concat(kept, lost)), lambda x: x["text"]), "")
 
     return let(F.array_distinct(F.flatten(F.transform(runs, lambda r: F.sequence(r["first"], r["last"])))), put_together)
 
