@@ -110,6 +110,21 @@ def matches(docs: DataFrame) -> DataFrame:
             .groupBy("key", "other", "shift").agg(F.min("place").alias("low"), F.max("place").alias("high")))
 
 
+def probable(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` with ``probable``, false only if ``wanted`` lacks their ``key``; so most other texts needn't be moved.
+
+    The keys' hashes are broadcast as a bitmap of at most 8 MB, whatever their number.
+    """
+    place = F.pmod(F.xxhash64("key"), F.lit(1 << 26))
+    bits = (wanted.select(F.shiftright(place, 15).alias("_part"), place.bitwiseAND(F.lit(32767)).alias("_bit"))
+            .groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    bit = place.bitwiseAND(F.lit(32767))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_part", F.shiftright(place, 15)).join(F.broadcast(bits), "_part", "left")
+    held = F.coalesce(F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1, F.lit(False))
+    return found.withColumn("probable", held).drop("_part", "_bits")
+
+
 def earlier_lines(docs: DataFrame, found: DataFrame) -> DataFrame:
     """For each document (``key``) its matches: ``start``, a line's number, and the earlier ``lines`` to compare from there on.
 
@@ -123,7 +138,7 @@ def earlier_lines(docs: DataFrame, found: DataFrame) -> DataFrame:
     # Many documents may repeat one passage; it is read once.
     wanted = across.groupBy("at").agg(F.count(F.lit(1)).alias("n")).withColumn("key", F.col("at.other"))
     start, length = F.col("at.begin") + F.col("shift"), F.col("at.end") - F.col("at.begin")
-    passages = stored(docs.join(wanted, "key").select(
+    passages = stored(probable(docs, wanted).where("probable").join(wanted, "key").select(
         "at", "n", F.slice(lines(unwrapped(F.col("text"))), F.col("at.begin") + 1, length).alias("lines")), "first-passages")
     parts = attach(across, passages, "at", "n", "key").unionByName(
         placed.where(F.col("at.other") == F.col("key")), allowMissingColumns=True)
@@ -222,12 +237,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeat: their texts are told apart, and rows equal in both are kept alike.
     Texts of any length are compared whole.
     """
-    key = F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text_or_empty(F.col(f"`{text_col}`"))).alias("text"))
-    texts = docs.select(key.alias("key"), F.col(f"`{text_col}`").alias("text"))
-    repeats = stored(earlier_lines(texts.where("text <> ''").dropDuplicates(["key"]) if has_repeats(texts) else texts.where("text <> ''"),
-                                   matches(texts)), "earlier-lines")
+    repeated = not docs.groupBy(F.col(f"`{id_col}`").alias("id")).count().where("count > 1").isEmpty()
+    own = F.xxhash64(text_or_empty(F.col(f"`{text_col}`"))) if repeated else F.lit(0).cast("bigint")
+    key = F.struct(F.col(f"`{id_col}`").alias("id"), own.alias("text"))
+    texts = docs.select(key.alias("key"), F.col(f"`{text_col}`").alias("text")).where("text <> ''")
+    texts = texts.dropDuplicates(["key"]) if repeated else texts
+    repeats = stored(earlier_lines(texts, matches(texts)), "earlier-lines")
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "removed_lines"]
-    rows = docs.select(key.alias("key"), F.struct(*kept).alias("row")).join(repeats, "key", "left")
+    rows = probable(docs.select(key.alias("key"), F.struct(*kept).alias("row")), repeats)
+    rows = rows.where("probable").join(repeats, "key", "left").unionByName(rows.where("NOT probable"), allowMissingColumns=True)
     text = F.col("row").getField(text_col)
     rows = rows.withColumn("lines", F.split(F.when(F.col("matches").isNotNull(), without_repeats(text, F.col("matches"))), "\n"))
 
@@ -240,7 +258,3 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     removed = F.coalesce(F.size(F.filter("lines", lambda line: F.contains(line, F.lit(GONE)))), F.lit(0))
     return rows.select(*[clean.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != "removed_lines"],
                        F.when(F.col("lines").isNull(), 0).otherwise(removed).alias("removed_lines"))
-
-
-def has_repeats(texts: DataFrame) -> bool:
-    return not texts.groupBy("key").count().where("count > 1").isEmpty()
