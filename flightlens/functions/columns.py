@@ -125,9 +125,14 @@ def lookback_flags(df: DataFrame, date: ColumnOrName, periods: dict[str, tuple[s
     return df.withColumns(flags)
 
 
+def clock_time(time: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text as a time on the clock, free of time zones; null if invalid."""
+    return F.when(time.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), time.try_cast("timestamp_ntz"))
+
+
 def clock_seconds(time: Column) -> Column:
-    """Seconds on the clock since 1970 of ``yyyy-MM-dd HH:mm:ss`` text, free of time zones; null if invalid."""
-    t = F.when(time.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), time.try_cast("timestamp_ntz"))
+    """Seconds on the clock since 1970 of ``yyyy-MM-dd HH:mm:ss`` text; null if invalid."""
+    t = clock_time(time)
     return F.unix_date(t.cast("date")).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
 

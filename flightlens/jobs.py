@@ -18,7 +18,7 @@ from flightlens.functions.columns import past_months
 from flightlens.operators import profiling as pf
 from flightlens.operators import quality as qa
 from flightlens.operators.relational import dedup_by_key, sample_rows
-from flightlens.plans import batch, booking_store, history, journeys, network, passengers, roundtrip
+from flightlens.plans import batch, booking_store, demand, history, journeys, network, passengers, roundtrip, timetable
 from flightlens.plans import deliveries as dl
 from flightlens.plans import features as ft
 from flightlens.plans import reports as rp
@@ -619,3 +619,19 @@ def time_to_next_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations by their weight in the network of journeys."""
     return network.station_importance(origin_destination_demand(spark, data_dir))
+
+
+def earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest arrival between all stations on each day of the reporting month, connections included."""
+    month = past_months(DEFAULTS.as_of, 1)[0]
+    return timetable.earliest_arrival(timetable.departures(read_table(spark, data_dir, "leg_snapshot_log"), *month))
+
+
+def unconstrained_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers who would have flown per route and month, had full flights had more seats."""
+    return demand.unconstrained_demand(_tables(spark, data_dir).flight_leg_snapshot)
+
+
+def delivery_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bursts in which each delivered file's lines arrived, from lines read as a stream."""
+    return st.delivery_bursts(spark, table_path(data_dir, "feed_lines"))

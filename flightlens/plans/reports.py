@@ -166,13 +166,18 @@ def monthly_station_punctuality(legs: DataFrame, settings: Settings = DEFAULTS)
     return out.withColumn("on_time_share", 1.0 - _ratio(F.col("n_late"), F.col("n_legs")))
 
 
-def load_factor_by_route_month(legs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Passengers over seats per route and month on operated legs."""
+def operated_loads(legs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Route, month, passengers and seats of the legs operated up to the as-of date, where both numbers are known."""
     d = parse_date("flt_leg_dprt_dt")
     keep = (_flown_by(d, settings) & ~F.coalesce(F.col("cnxl_ind") == 1, F.lit(False))
             & F.col("pax_cnt").isNotNull() & F.col("seat_cnt").isNotNull())
-    out = (legs.filter(keep)
-           .groupBy("sch_leg_orig_cd", "sch_leg_dest_cd", F.date_format(d, "yyyy-MM").alias("month"))
+    return legs.filter(keep).select("sch_leg_orig_cd", "sch_leg_dest_cd", F.date_format(d, "yyyy-MM").alias("month"),
+                                    "pax_cnt", "seat_cnt")
+
+
+def load_factor_by_route_month(legs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Passengers over seats per route and month on operated legs."""
+    out = (operated_loads(legs, settings).groupBy("sch_leg_orig_cd", "sch_leg_dest_cd", "month")
            .agg(F.count(F.lit(1)).alias("n_legs"), F.sum("pax_cnt").alias("pax"),
                 F.sum("seat_cnt").alias("seats")))
     return out.withColumn("load_factor", _ratio(F.col("pax"), F.col("seats")))
