@@ -130,3 +130,24 @@ def test_no_rows_give_no_segments(spark):
     assert sg.kmeans_segments(empty, ["a", "b"]).columns == ["cust_id", "a", "b", "prediction"]
     assert sg.kmeans_segments(empty, ["a", "b"]).count() == 0
     assert sg.pca_kmeans_segments(empty, ["a", "b"]).count() == 0
+
+
+def test_fits_share_their_passes_over_the_points(spark):
+    rows = [([float(i % 12), float(i * i % 31)],) for i in range(200)]
+    df = spark.createDataFrame(rows, "features array<double>").repartition(3)
+
+    def next_job() -> int:  # job numbers are given in sequence
+        group = f"numbered-{np.random.default_rng().integers(1 << 60)}"
+        spark.sparkContext.setJobGroup(group, "find the next job number")
+        spark.sparkContext.parallelize([0], 1).count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    before = next_job()
+    fits = sg.fit_kmeans_each(df, "features", range(2, 9))
+    assert next_job() - before < 100
+    x = np.array([r[0] for r in rows])
+    for k, fit in zip(range(2, 9), fits):
+        centres = np.array(fit.centres)
+        apart = ((x[:, None] - centres) ** 2).sum(-1)
+        assert np.allclose(centres, [x[apart.argmin(1) == j].mean(0) for j in range(k)])
+        assert fit.cost == pytest.approx(apart.min(1).sum()) and fit.cost <= 1.05 * best_of_ten(x, k)
