@@ -101,8 +101,8 @@ def customer_revenue_share(travel: DataFrame) -> DataFrame:
     rows = travel.filter(F.col("cmsum_rev_tvl_p1y").isNotNull()).select(
         "cust_id", F.col("cmsum_rev_tvl_p1y").alias("rev"))
     ranked = global_rank(rows, [F.col("rev").desc(), F.col("cust_id").asc()], "r")
-    # Row count and revenue total come from one scalar subquery.
-    stats = rows.agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum("rev").alias("total"))).scalar()
+    # Row count and revenue total come from the ranked rows, which are stored, so the features are worked out once.
+    stats = ranked.agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum("rev").alias("total"))).scalar()
     n, total = stats["n"], stats["total"]
     decile = F.ceil(F.lit(10.0) * F.col("r") / n).cast("int")
     out = ranked.groupBy(decile.alias("decile")).agg(
