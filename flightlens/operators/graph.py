@@ -43,8 +43,11 @@ def connected_components(edges: DataFrame, member: str, group: Sequence[str]) ->
     for g in gkeys:
         has_group = has_group & F.col(g).isNotNull()
     e = links.filter(has_group).distinct().checkpoint()
+    # A group with one member links nobody, so only the others take part in the rounds.
+    shared = e.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(*gkeys)
+    e = e.join(shared, gkeys, "left_semi").checkpoint()
 
-    labels = links.select("_m").distinct().withColumn("_label", F.col("_m")).checkpoint()
+    labels = e.select("_m").distinct().withColumn("_label", F.col("_m")).checkpoint()
     for round_no in count(1):  # labels only ever fall, so the rounds come to an end
         group_label = e.join(labels, "_m").groupBy(*gkeys).agg(F.min("_label").alias("_glabel"))
         member_label = (e.join(group_label, gkeys).groupBy("_m")
@@ -60,7 +63,8 @@ def connected_components(edges: DataFrame, member: str, group: Sequence[str]) ->
         log.info("connected components: round %d, labels %s", round_no, "changed" if changed else "stable")
         if changed == 0:
             break
-    return labels.select(F.col("_m").alias(member), F.col("_label").alias("component"))
+    found = links.select("_m").distinct().join(labels, "_m", "left").checkpoint()
+    return found.select(F.col("_m").alias(member), F.coalesce("_label", "_m").alias("component"))
 
 
 def component_sizes(components: DataFrame, member: str, component: str = "component") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from flightlens.operators.graph import connected_components
 from flightlens.plans import reports
 
 
@@ -16,3 +17,12 @@ def test_revenue_share_works_out_the_travel_features_once(spark, capsys):
     assert len(found) == 10
     assert found[1] == (2, 37.0, 37.0 / 190.0)
     assert found[10] == (2, 1.0, 1.0 / 190.0)
+
+
+def test_components_keep_members_of_groups_of_one(spark):
+    links = [("a", "p"), ("b", "p"), ("b", "q"), ("c", "q"), ("d", "r"), ("d", "r"), ("e", None), (None, "r"), ("c", "s")]
+    edges = spark.createDataFrame(links, "member string, team string")
+    found = {r.member: r.component for r in connected_components(edges, "member", ["team"]).collect()}
+    assert found == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e"}
+    alone = connected_components(edges.where("member = 'd'"), "member", ["team"])
+    assert [tuple(r) for r in alone.collect()] == [("d", "d")]
