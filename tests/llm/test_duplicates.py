@@ -112,6 +112,14 @@ def test_signature_estimates_overlap():
     assert max(errors) < 0.12
 
 
+def test_memory_for_words_is_bounded():
+    shingles = near.Shingler(5)
+    for part in range(4):
+        text = " ".join(f"w{part}x{k}" for k in range(60_000))
+        assert (shingles(text) == near.Shingler(5)(text)).all()
+    assert len(shingles.known) <= 100_000 and any(word.startswith("w0x") for word in shingles.known)
+
+
 def passage(name, words):
     return " ".join(f"{name}{k}" for k in range(words))
 
