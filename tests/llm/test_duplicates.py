@@ -8,10 +8,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flightlens.llm import near_duplicates as near
 from flightlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from flightlens.llm.line_dedup import drop_repeated_lines
+from flightlens.llm.line_dedup import drop_repeated_lines, lines, unwrapped, unwrapped_lines
 from flightlens.llm.mixing import take_mix
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -135,6 +136,12 @@ def test_repeated_passages_go_and_short_ones_stay(make_docs):
     assert drop_repeated_lines(make_docs([])).count() == 0
 
 
+def test_unwrapped_text_is_cut_into_the_same_lines(make_docs):
+    rows = ["", " ", "\n", "a b c d", " a\n\nb  c\n", "x\ny z", "Ā é\n\u4e00 \U0001f600 a ", *ODD]
+    found = make_docs(rows).select(unwrapped_lines(F.col("text")).alias("one"), F.transform(lines(F.col("text")), unwrapped).alias("other"))
+    assert all(r["one"] == r["other"] for r in found.collect())
+
+
 def test_a_run_goes_whole_if_its_middle_occurred_before(make_docs):
     run = [passage("h", 15), passage("m", 30), passage("t", 15)]
     rows = [f"{run[1]}\none", "\n".join(["two", *run]), "\n".join(["three", *run, "end"])]
